@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 PADDING = r"\p{IsWhite_Space}*+"
 _UNPADDED = r"(?s)\P{IsWhite_Space}(?:.*\P{IsWhite_Space})?"
 
+BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+
 # The only spellings of an inactive account.
 FALSE_TOKENS = ("false", "0")
 
@@ -57,4 +59,4 @@ def is_null_token(text: Column | str) -> Column:
 
 
 def without_byte_order_mark(text: Column) -> Column:
-    return F.when(text.startswith("\N{BYTE ORDER MARK}"), F.substr(text, F.lit(2))).otherwise(text)
+    return F.when(text.startswith(BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)

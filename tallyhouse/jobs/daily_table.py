@@ -10,35 +10,30 @@ from tallyhouse.plans.changes import daily_movements, figures_after, move_daily_
 from tallyhouse.plans.views import daily_figures
 from tallyhouse.schemas import ORDERS
 from tallyhouse.sources.folders import materialize
-from tallyhouse.sources.store import Change, Snapshot
+from tallyhouse.sources.store import Snapshot
 
 # The table's name. The mark of that name lists the folders of orders that the table sums up.
 DAILY_METRICS = "daily_metrics"
 
 
-def save_daily_metrics(warehouse: Warehouse) -> None:
-    """Compute the table from all stored orders."""
-    with warehouse.change() as change:
-        _commit_figures(change, daily_figures(change.base[ORDERS.name]))
-
-
 def refresh_daily_metrics(warehouse: Warehouse) -> DataFrame:
-    """Bring the saved table up to date, and return the old and new figures of the dates that changed."""
+    """Bring the saved table up to date, creating it on the first call.
+
+    Returns the old and new figures of the dates that changed. Dates left without orders are removed from the table.
+    """
     with warehouse.change() as change:
-        moved = materialize(move_daily_figures(change.base[DAILY_METRICS], _movements(change.base)), "days")
-        _commit_figures(change, figures_after(moved))
+        state = change.base
+        saved = state[DAILY_METRICS] if DAILY_METRICS in state else daily_figures(state.read(ORDERS.name, []))
+        moved = materialize(move_daily_figures(saved, _movements(state)), "days")
+        change.replace(DAILY_METRICS, figures_after(moved))
+        change.marks[DAILY_METRICS] = list(state.tables[ORDERS.name].folders)
+        change.commit()
     return moved.where("old_count != new_count OR old_revenue != new_revenue")
 
 
-def _commit_figures(change: Change, figures: DataFrame) -> None:
-    change.replace(DAILY_METRICS, figures)
-    change.marks[DAILY_METRICS] = list(change.tables[ORDERS.name].folders)
-    change.commit()
-
-
 def _movements(state: Snapshot) -> DataFrame:
     """What happened to the orders since the table was saved, from the cheapest source that tells it all."""
-    summed, present = state.marks[DAILY_METRICS], list(state.tables[ORDERS.name].folders)
+    summed, present = state.marks.get(DAILY_METRICS, []), list(state.tables[ORDERS.name].folders)
     if set(summed) <= set(present):
         return daily_movements(state.read(ORDERS.name, [folder for folder in present if folder not in summed]))
     if state.marks.get(changes_table(ORDERS)) == {"before": summed, "after": present}:

@@ -7,25 +7,24 @@ decision to publish depends on earlier days, and that needs no more than which d
 from __future__ import annotations
 
 import logging
-from collections import Counter
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.times import utc_now
+from tallyhouse.jobs.load import LoadReport
+from tallyhouse.jobs.staging import Staging
 from tallyhouse.jobs.warehouse import Warehouse
-from tallyhouse.operators.frames import cached, summary_frame, union_all
+from tallyhouse.operators.frames import summary_frame, union_all
 from tallyhouse.operators.joins import matching
 from tallyhouse.plans.integrity import CONSTRAINTS, audit_tables
-from tallyhouse.plans.validation import DEFAULTS, Options, validate_entity
-from tallyhouse.schemas import ENTITIES, MALFORMED, REASON, SOURCE_FILE, WAREHOUSE_SCHEMAS, Tables
+from tallyhouse.plans.validation import DEFAULTS, Options
+from tallyhouse.schemas import ENTITIES, SOURCE_FILE, Tables
 from tallyhouse.session import in_parallel
 from tallyhouse.sources.landing import known_files, landed_records
-from tallyhouse.sources.store import Change
+from tallyhouse.sources.store import Change, Snapshot
 
 log = logging.getLogger(__name__)
 
@@ -79,7 +78,8 @@ def delivery_ledger(spark: SparkSession, deliveries: dict[date, Delivery]) -> Da
         for entity in ENTITIES:
             clean, quarantined = map(delivery.rows_offered.get, (entity.name, entity.quarantine_table))
             read = clean + quarantined if delivery.rows_offered else None
-            lines.append((day, entity.name, delivery.outcome, read, clean, quarantined, delivery.rows_stored[entity.name]))
+            stored = delivery.rows_stored[entity.name]
+            lines.append((day, entity.name, delivery.outcome, read, clean, quarantined, stored))
     counts = "rows_in bigint, rows_clean bigint, rows_quarantined bigint, rows_stored bigint"
     return summary_frame(spark, lines, f"{DAY} date, entity string, outcome string, {counts}")
 
@@ -87,78 +87,48 @@ def delivery_ledger(spark: SparkSession, deliveries: dict[date, Delivery]) -> Da
 def _load_days(
     change: Change, files: DataFrame, days: Sequence[date], incomplete: set[date], options: Options
 ) -> dict[date, Delivery]:
-    staged, offered, damaged = _stage(change, files, options)
+    staging = Staging(change, options, scope=[DAY])
+    for entity in ENTITIES:
+        staging.validate(entity, landed_records(files, entity).withColumnRenamed("file_path", SOURCE_FILE))
     bits = {day: _STORED_BIT << place for place, day in enumerate(days, start=1)}
-    violations = audit_tables(staged, [DAY]).where("violations > 0").select(DAY)
-    violating, overlaps, rows_stored = in_parallel(
-        files.sparkSession,
+    tally, violating, overlaps, rows_stored, _ = in_parallel(
+        staging.spark,
         [
-            lambda: {row[DAY] for row in violations.collect()},
-            lambda: _overlaps(staged, change.base, bits),
-            lambda: {e.name: change.base[e.name].count() if change.base else 0 for e in ENTITIES},
+            lambda: staging.tally().collect(),
+            lambda: {row[DAY] for row in audit_tables(staging.tables, [DAY]).collect() if row.violations},
+            lambda: _overlaps(staging.tables, change.base, bits),
+            lambda: {entity.name: change.base[entity.name].count() for entity in ENTITIES},
+            staging.write_quarantine,
         ],
     )
 
     outcomes, loaded = {}, _STORED_BIT
     for day in days:
-        rows_offered = {table: offered[day, table] for table in WAREHOUSE_SCHEMAS}
-        if day in incomplete or day in damaged:
+        report = LoadReport.from_tally(line for line in tally if line[DAY] == day)
+        if day in incomplete or report.breaches:
             outcomes[day] = Delivery("unreadable", {}, rows_stored)
         elif day in violating:
-            outcomes[day] = Delivery("violation", rows_offered, rows_stored)
+            outcomes[day] = Delivery("violation", report.rows_offered, rows_stored)
         elif overlaps[day] & loaded:
-            outcomes[day] = Delivery("conflict", rows_offered, rows_stored)
+            outcomes[day] = Delivery("conflict", report.rows_offered, rows_stored)
         else:
             loaded |= bits[day]
-            rows_stored = {name: rows + rows_offered[name] for name, rows in rows_stored.items()}
-            outcomes[day] = Delivery("loaded", rows_offered, rows_stored)
-            _admit(change, day, outcomes[day])
+            rows_stored = {name: rows + report.rows_offered[name] for name, rows in rows_stored.items()}
+            outcomes[day] = Delivery("loaded", report.rows_offered, rows_stored)
+            staging.admit(day)
+            change.marks.setdefault(_LOADED, {})[str(day)] = asdict(outcomes[day])
         log.info("Delivery of %s: %s", day, outcomes[day].outcome)
     return outcomes
 
 
-def _admit(change: Change, day: date, delivery: Delivery) -> None:
-    for table, schema in WAREHOUSE_SCHEMAS.items():
-        if delivery.rows_offered[table]:
-            change.attach(table, schema, change.folder / f"{table}/{DAY}={day}")
-    change.marks.setdefault(_LOADED, {})[str(day)] = asdict(delivery)
-
-
-def _stage(change: Change, files: DataFrame, options: Options) -> tuple[Tables, Counter, set[date]]:
-    """Write the six tables with one folder per day.
-
-    Returns the clean tables, the row count of each (day, table), and the days with a malformed record.
-    """
-    spark, ingested_at = files.sparkSession, utc_now()
-    staged, offered, damaged = {}, Counter(), set()
-    for entity in ENTITIES:
-        records = landed_records(files, entity).withColumnRenamed("file_path", SOURCE_FILE)
-        verdicts = validate_entity(entity, records, staged, options, scope=[DAY])
-        clean, quarantined = verdicts.clean(DAY), verdicts.quarantined(DAY, ingested_at=ingested_at)
-        table = F.when(F.col(REASON).isNull(), entity.name).otherwise(entity.quarantine_table)
-        with cached(verdicts.rows) as rows:
-            counts, *_ = in_parallel(
-                spark,
-                [
-                    rows.groupBy(DAY, table).agg(F.count("*"), F.max(MALFORMED)).collect,
-                    partial(clean.write.partitionBy(DAY).parquet, change.folder / entity.name),
-                    partial(quarantined.write.partitionBy(DAY).parquet, change.folder / entity.quarantine_table),
-                ],
-            )
-        staged[entity.name] = spark.read.schema(clean.schema).parquet(change.folder / entity.name)
-        offered.update({(day, name): count for day, name, count, _ in counts})
-        damaged.update(day for day, _, _, malformed in counts if malformed)
-    return staged, offered, damaged
-
-
-def _overlaps(staged: Tables, stored: Tables, bits: dict[date, int]) -> dict[date, int]:
+def _overlaps(staged: Tables, stored: Snapshot, bits: dict[date, int]) -> dict[date, int]:
     """For each day, the bits of all days with which it shares a unique key, and of the warehouse if it has one."""
     day_bit = F.coalesce(*[F.when(F.col(DAY) == day, bit) for day, bit in bits.items()]).cast("bigint")
     shared = []
     for table, rules in CONSTRAINTS.items():
         for key in rules.keys.values():
             holders = staged[table].select(*key, day_bit.alias("holders"))
-            if stored:
+            if not stored.is_empty:
                 taken = matching(staged[table], stored[table], key)
                 holders = holders.union(taken.select(*key, F.lit(_STORED_BIT)))
             shared.append(holders.groupBy(*key).agg(F.bit_or("holders").alias("holders")).select("holders"))

@@ -11,7 +11,7 @@ from tallyhouse.operators.frames import conform
 from tallyhouse.plans.adhoc import register, relation, run_sql
 from tallyhouse.schemas import WAREHOUSE_SCHEMAS, Tables
 from tallyhouse.sources.folders import Folder
-from tallyhouse.sources.store import Change, Snapshot, TableStore
+from tallyhouse.sources.store import Snapshot, Table, TableStore
 
 # The session setting that names the warehouse behind the session's SQL views.
 _REGISTERED = "spark.tallyhouse.registeredWarehouse"
@@ -22,13 +22,12 @@ class ConfirmationRequired(RuntimeError):
 
 
 class Warehouse(TableStore):
-    """A table store that always has the six warehouse tables once anything is committed."""
+    """A table store that always has the six warehouse tables."""
 
-    def change(self) -> Change:
-        change = super().change()
-        for name, schema in WAREHOUSE_SCHEMAS.items():
-            change.attach(name, schema)
-        return change
+    def snapshot(self) -> Snapshot:
+        snapshot = super().snapshot()
+        snapshot.tables = {name: Table(schema) for name, schema in WAREHOUSE_SCHEMAS.items()} | snapshot.tables
+        return snapshot
 
     def publish(self, snapshot: Snapshot) -> bool:
         published = super().publish(snapshot)
@@ -43,7 +42,7 @@ class Warehouse(TableStore):
         """
         self.spark.conf.set(_REGISTERED, self.location)
         with self.change() as change:
-            if change.tables == change.base.tables:
+            if change.base.version:
                 register(six_tables(change.base))
             else:
                 change.commit()

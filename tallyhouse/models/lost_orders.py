@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -14,7 +14,7 @@ from tallyhouse.functions.text import strip_lower
 from tallyhouse.functions.times import SECONDS_PER_DAY, utc_date
 from tallyhouse.operators.joins import lookup
 from tallyhouse.schemas import LOST_STATUSES
-from tallyhouse.sources.folders import materialize
+from tallyhouse.sources.folders import materialize, scratch_path
 
 # Categories and traits are hashed, so neither an order's summary nor the model grows with the data.
 CATEGORY_SLOTS = 63
@@ -39,9 +39,8 @@ def order_features(customers: DataFrame, orders: DataFrame, items: DataFrame) ->
         "hour": F.floor(F.pmod(F.unix_seconds("order_ts"), F.lit(SECONDS_PER_DAY)) / 3600),
         "account_age": F.floor(F.log2(account_days + 1)),
     }
-    categories = F.expr(
-        f"transform(filter(sequence(0, {CATEGORY_SLOTS - 1}), slot -> getbit(slots, slot) = 1), slot -> 'category=' || slot)"
-    )
+    slots_used = f"filter(sequence(0, {CATEGORY_SLOTS - 1}), slot -> getbit(slots, slot) = 1)"
+    categories = F.expr(f"transform({slots_used}, slot -> 'category=' || slot)")
     return known.select(
         "order_id",
         "order_ts",
@@ -52,18 +51,31 @@ def order_features(customers: DataFrame, orders: DataFrame, items: DataFrame) ->
     )
 
 
+def train(features: DataFrame, path: str) -> None:
+    """Fit a logistic regression to rows of `order_features` and save it."""
+    examples = _vectorized(features).withColumn("label", F.col("lost").cast("double"))
+    LogisticRegression(regParam=0.01, maxIter=20, tol=1e-4).fit(examples).save(path)
+
+
+def score(features: DataFrame, path: str) -> DataFrame:
+    """Each order's true label `lost` and its `risk` under a saved model."""
+    scored = LogisticRegressionModel.load(path).transform(_vectorized(features))
+    return scored.select("order_id", "lost", vector_to_array(F.col("probability"))[1].alias("risk"))
+
+
 def predict_lost_orders(customers: DataFrame, orders: DataFrame, items: DataFrame, cutoff: datetime) -> DataFrame:
-    """Learn from the orders before `cutoff`, and give each later one its true label `lost` and its `risk`."""
+    """Learn from the orders before `cutoff`, and score the others."""
     features = materialize(order_features(customers, orders, items), "features")
-    is_past = F.col("order_ts") < cutoff
-    examples, losses = features.where(is_past).agg(F.count("*"), F.count_if("lost")).first()
+    past, later = features.where(F.col("order_ts") < cutoff), features.where(F.col("order_ts") >= cutoff)
+    examples, losses = past.agg(F.count("*"), F.count_if("lost")).first()
     if losses in (0, examples):
         # With only one outcome to learn from, the smoothed share of losses is all that can be said.
-        return features.where(~is_past).select("order_id", "lost", F.lit((losses + 1) / (examples + 2)).alias("risk"))
+        return later.select("order_id", "lost", F.lit((losses + 1) / (examples + 2)).alias("risk"))
+    path = scratch_path(orders.sparkSession, "model")
+    train(past, path)
+    return score(later, path)
 
+
+def _vectorized(features: DataFrame) -> DataFrame:
     hashed = HashingTF(inputCol="traits", outputCol="hashed", numFeatures=TRAIT_SLOTS).transform(features)
-    vectors = VectorAssembler(inputCols=["log_amount", "log_lines", "hashed"], outputCol="features").transform(hashed)
-    past = vectors.where(is_past).withColumn("label", F.col("lost").cast("double"))
-    model = LogisticRegression(regParam=0.01, maxIter=20, tol=1e-4).fit(past)
-    scored = model.transform(vectors.where(~is_past))
-    return scored.select("order_id", "lost", vector_to_array(F.col("probability"))[1].alias("risk"))
+    return VectorAssembler(inputCols=["log_amount", "log_lines", "hashed"], outputCol="features").transform(hashed)

@@ -27,22 +27,19 @@ def frequent_pairs(members: DataFrame, min_baskets: int, big_basket: int = BIG_B
     both items (`together`) and with each (`baskets_a`, `baskets_b`).
     """
     big = members.groupBy("basket").agg(F.count("*").alias("size")).where(F.col("size") > big_basket)
-    sized = lookup(members, big, ["basket"], "left")
-    in_big = sized.where("size IS NOT NULL")
+    sized = lookup(members, materialize(big, "big"), ["basket"], "left")
+    in_big = materialize(sized.where("size IS NOT NULL"), "members")
     items = materialize(_frequent_items(members, in_big, min_baskets), "items")
+    taking_part = lookup(sized, items, ["item"]).where("NOT array_contains(skipped, basket)")
 
-    taking_part = lookup(sized, items.drop("baskets"), ["item"]).where("NOT array_contains(skipped, basket)")
-    found = _count_pairs(taking_part, big_basket)
+    # An item that skipped nothing is in no big basket, so its pairs are fully counted already.
+    found = _count_pairs(taking_part.withColumn("skips", F.size("skipped") > 0), big_basket)
+    hopeful = materialize(found.where(F.col("both_skip") | (F.col("together") >= min_baskets)), "pairs")
     for side in "ab":
-        found = lookup(found, items.toDF(*[f"{name}_{side}" for name in items.columns]), [f"item_{side}"])
+        hopeful = lookup(hopeful, items.toDF(*[f"{name}_{side}" for name in items.columns]), [f"item_{side}"])
 
-    # An item that skipped nothing is in no big basket, so its pairs are fully counted already.
-    unseen = F.expr("IF(size(skipped_a) * size(skipped_b) > 0, array_union(skipped_a, skipped_b), array())")
     pair = ["item_a", "item_b", "baskets_a", "baskets_b"]
-    hopeful = found.select(*pair, "together", unseen.alias("unseen")).where(f"together + size(unseen) >= {min_baskets}")
-    hopeful = materialize(hopeful, "pairs")
-
-    probes = hopeful.select(*pair, F.explode("unseen").alias("basket"))
+    probes = hopeful.where("both_skip").selectExpr(*pair, "explode(array_union(skipped_a, skipped_b)) AS basket")
     for item in ("item_a", "item_b"):
         probes = lookup(probes, in_big.select("basket", F.col("item").alias(item)), ["basket", item], "left_semi")
     return (
@@ -69,14 +66,15 @@ def _frequent_items(members: DataFrame, in_big: DataFrame, min_baskets: int) ->
 
 def _count_pairs(members: DataFrame, block_size: int) -> DataFrame:
     """Count pairs by tile: one block of a basket against one other, so that no task pairs off a whole big basket."""
-    blocked = members.selectExpr(
-        "basket", "item", f"least(ceil(coalesce(size, 1) / {block_size}), {MAX_BLOCKS}) AS blocks"
-    ).selectExpr("basket", "item", "pmod(xxhash64(item), blocks) AS own", "explode(sequence(0, blocks - 1)) AS other")
-    firsts = blocked.toDF("basket", "item_a", "block_a", "block_b")
-    seconds = blocked.toDF("basket", "item_b", "block_b", "block_a")
+    blocks = F.least(F.ceil(F.coalesce("size", F.lit(1)) / block_size), F.lit(MAX_BLOCKS))
+    tiled = members.withColumn("blocks", blocks).selectExpr(
+        "basket", "item", "skips", "pmod(xxhash64(item), blocks) AS own", "explode(sequence(0, blocks - 1)) AS other"
+    )
+    firsts = tiled.toDF("basket", "item_a", "skips_a", "block_a", "block_b")
+    seconds = tiled.toDF("basket", "item_b", "skips_b", "block_b", "block_a")
     return (
         firsts.join(seconds, ["basket", "block_a", "block_b"])
         .where("item_a < item_b")
-        .groupBy("item_a", "item_b")
+        .groupBy("item_a", "item_b", (F.col("skips_a") & F.col("skips_b")).alias("both_skip"))
         .agg(F.count("*").alias("together"))
     )

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.sizing import is_small
+
 # Keys are weighed in this many hash buckets, which bounds the rows of the broadcast table of hot buckets.
 KEY_BUCKETS = 8192
 
@@ -14,17 +16,6 @@ KEY_BUCKETS = 8192
 BUCKETS_PER_SALT = 4
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether everything that `rows` reads fits under `spark.sql.autoBroadcastJoinThreshold`.
-
-    Sources are measured rather than the result, whose estimate after a join is the product of both sides.
-    A filled cache counts as a source, and a source of unknown size is not small.
-    """
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    sources = rows._jdf.queryExecution().withCachedData().collectLeaves()
-    return sum(int(str(sources.apply(i).stats().sizeInBytes())) for i in range(sources.size())) <= limit
-
-
 def lookup(facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join `facts` to a `dimension` that has at most one row per key.
 

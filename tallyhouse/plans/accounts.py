@@ -65,15 +65,13 @@ def link_accounts(*sightings: DataFrame) -> DataFrame:
     used = materialize(used.where("customer_id IS NOT NULL").distinct(), "emails")
 
     well_formed = used.where("email IS NOT NULL")
-    first_users = well_formed.groupBy("email").agg(F.min("customer_id").alias("first_user"), F.count("*").alias("users"))
-    edges = lookup(well_formed, first_users.where("users > 1"), ["email"])
+    users = well_formed.groupBy("email").agg(F.min("customer_id").alias("first_user"), F.count("*").alias("users"))
+    edges = lookup(well_formed, users.where("users > 1"), ["email"])
     members = connected_components(edges, "customer_id", "first_user").toDF("customer_id", "group_id")
 
     sizes = members.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))
     linked = lookup(members, sizes, ["group_id"]).unionByName(sizes.withColumn("customer_id", F.col("group_id")))
-    return (
-        used.select("customer_id")
-        .distinct()
-        .join(linked, "customer_id", "left")
-        .selectExpr("customer_id", "coalesce(group_id, customer_id) AS group_id", "coalesce(group_size, 1) AS group_size")
+    everyone = used.select("customer_id").distinct().join(linked, "customer_id", "left")
+    return everyone.selectExpr(
+        "customer_id", "coalesce(group_id, customer_id) AS group_id", "coalesce(group_size, 1) AS group_size"
     )

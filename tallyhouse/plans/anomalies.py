@@ -18,7 +18,7 @@ def reconcile_order_totals(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Orders whose total is not the sum of their lines, orders without lines, and lines without an order."""
     lines = items.groupBy("order_id").agg(F.count("*").alias("lines"), F.sum(line_value()).alias("value"))
     total, value = F.col("total_amount"), F.col("value")
-    finding = F.when(total.isNull(), "no_order").when(F.col("lines").isNull(), "no_lines").when(total != value, "mismatch")
+    finding = F.when(total.isNull(), "no_order").when(value.isNull(), "no_lines").when(total != value, "mismatch")
     return (
         orders.select("order_id", "total_amount")
         .join(lines, "order_id", "full")

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import strip
@@ -49,7 +49,9 @@ ZONE_OFFSETS = {
     "WAT": "+01:00",
 }
 
+# Captures hour, minute, second, the a or p of am and pm, and the zone.
 _TIME = r"(?i)(?<![\d:+])(\d\d?)[:h](\d\d)(?::(\d\d(?:\.\d{1,6})?)\d*)?\s*(?:([ap])\.?m\b\.?)?\s*([a-z+-][\w/:+-]*)?"
+_OFFSET = r"\A(?:UTC|GMT)?[+-](?:\d|(?:0\d|1[0-7])(?::?[0-5]\d)?)\z"
 
 # Day 0 of the serial numbers that spreadsheets write in place of dates.
 _SPREADSHEET_EPOCH = "1899-12-30"
@@ -68,11 +70,9 @@ def guess_times(rows: DataFrame, column: str) -> DataFrame:
             "_counted": _counted_time(text),
         }
     )
-    written = F.struct(
-        F.col("_date.form").alias("form"),
-        F.concat_ws("-", "_date.y", "_date.m", "_date.d").try_cast("date").alias("guessed_date"),
-        F.try_make_timestamp("_date.y", "_date.m", "_date.d", *_clock(F.col("_time"))).alias("guessed_ts"),
-    )
+    date = ["_date.y", "_date.m", "_date.d"]
+    instant = F.try_make_timestamp(*date, *_clock(F.col("_time")), _zone(rows.sparkSession, F.col("_time")[4]))
+    written = _guess(F.col("_date.form"), F.concat_ws("-", *date).try_cast("date"), instant)
     guess = parts.withColumn("_guess", F.coalesce("_counted", F.when(F.col("_date").isNotNull(), written)))
     found = F.col("_guess.guessed_ts").isNotNull()
     return guess.withColumn("_guess", F.when(found, F.col("_guess"))).select(*rows.columns, "_guess.*")
@@ -96,17 +96,22 @@ def _date_parts(text: Column, form: str, pattern: str, order: str) -> Column:
 
 
 def _clock(time: Column) -> list[Column]:
-    """Hour, minute, second and zone from the groups of `_TIME`; midnight UTC if there is no time."""
+    """Hour, minute and second from the groups of `_TIME`; midnight if there is no time."""
     hour, minute, second = (F.concat(F.lit("0"), time[group]) for group in range(3))
-    hour, half, zone = hour.cast("int"), F.lower(time[3]), time[4]
-    offsets = F.map_from_arrays(F.lit(list(ZONE_OFFSETS)), F.lit(list(ZONE_OFFSETS.values())))
-    zone_id = F.when(zone == "", "UTC").when(zone.contains("/"), zone).otherwise(F.upper(zone))
-    return [
-        F.when(half == "a", hour % 12).when(half == "p", hour % 12 + 12).otherwise(hour),
-        minute.cast("int"),
-        second.cast("decimal(16,6)"),
-        F.coalesce(F.try_element_at(offsets, F.upper(zone)), zone_id),
-    ]
+    hour, half = hour.cast("int"), F.lower(time[3])
+    hour = F.when(half == "a", hour % 12).when(half == "p", hour % 12 + 12).otherwise(hour)
+    return [hour, minute.cast("int"), second.cast("decimal(16,6)")]
+
+
+def _zone(spark: SparkSession, written: Column) -> Column:
+    """A zone that Spark is sure to accept, or null: even its `try_` functions fail on an unknown one."""
+    regions = spark.sparkContext._jvm.String.join(",", spark.sparkContext._jvm.java.time.ZoneId.getAvailableZoneIds())
+    abbreviations = F.map_from_arrays(F.lit(list(ZONE_OFFSETS)), F.lit(list(ZONE_OFFSETS.values())))
+    return (
+        F.when(F.upper(written).isin("", "Z", "UTC", "GMT"), "UTC")
+        .when(written.rlike(_OFFSET) | (F.find_in_set(written, F.lit(regions)) > 0), written)
+        .otherwise(F.try_element_at(abbreviations, F.upper(written)))
+    )
 
 
 def _counted_time(text: Column) -> Column:
@@ -116,12 +121,12 @@ def _counted_time(text: Column) -> Column:
         "epoch_seconds": (10, F.timestamp_seconds(text.cast("bigint"))),
         "epoch_millis": (13, F.timestamp_millis(text.cast("bigint"))),
     }
-    return F.coalesce(
-        *[
-            F.when(
-                text.rlike(rf"\A\d{{{digits}}}\z"),
-                F.struct(F.lit(form).alias("form"), utc_date(instant).alias("guessed_date"), instant.alias("guessed_ts")),
-            )
-            for form, (digits, instant) in forms.items()
-        ]
-    )
+    guesses = [
+        F.when(text.rlike(rf"\A\d{{{digits}}}\z"), _guess(F.lit(form), utc_date(instant), instant))
+        for form, (digits, instant) in forms.items()
+    ]
+    return F.coalesce(*guesses)
+
+
+def _guess(form: Column, date: Column, instant: Column) -> Column:
+    return F.struct(form.alias("form"), date.alias("guessed_date"), instant.alias("guessed_ts"))

@@ -98,8 +98,7 @@ def sku_pairs(items: DataFrame, min_orders: int = 3) -> DataFrame:
     """SKUs bought together in at least `min_orders` orders. `lift` is how much more often than by chance."""
     members = materialize(items.selectExpr("order_id AS basket", "sku AS item").distinct(), "baskets")
     all_orders = members.agg(F.count_distinct("basket")).scalar()
-    pairs = frequent_pairs(members, min_orders).selectExpr(
-        "item_a AS sku_a", "item_b AS sku_b", "together AS orders_both", "baskets_a AS orders_a", "baskets_b AS orders_b"
-    )
+    pairs = frequent_pairs(members, min_orders).select("item_a", "item_b", "together", "baskets_a", "baskets_b")
+    pairs = pairs.toDF("sku_a", "sku_b", "orders_both", "orders_a", "orders_b")
     by_chance = F.col("orders_a").cast("double") * F.col("orders_b")
     return pairs.withColumn("lift", F.col("orders_both").cast("double") * all_orders / by_chance)

@@ -21,6 +21,7 @@ from tallyhouse.operators.dedup import flag_first
 from tallyhouse.operators.frames import stack
 from tallyhouse.operators.joins import flag_matching
 from tallyhouse.operators.quarantine import Rule, first_failure, stamp
+from tallyhouse.operators.sizing import spread_for_parsing
 from tallyhouse.schemas import (
     CUSTOMERS,
     ENTITIES,
@@ -65,6 +66,11 @@ class Verdicts:
     def reasons(self) -> list[str]:
         return [rule.reason for rule in self.rules]
 
+    @property
+    def source(self) -> Column:
+        """The file that a row came from: the entity's export file, unless the rows name one."""
+        return F.col(SOURCE_FILE) if SOURCE_FILE in self.typed.columns else F.lit(self.entity.export_file)
+
     def also(self, *rules: Rule) -> Verdicts:
         """The same rows under further rules, which come last."""
         return Verdicts(self.entity, self.typed, [*self.rules, *rules])
@@ -76,10 +82,9 @@ class Verdicts:
         """The failing rows as they arrived, with their reason."""
         return self.rows.where(F.col(REASON).isNotNull()).select(f"{RAW}.*", REASON, *extra)
 
-    def quarantined(self, *extra: str, ingested_at: datetime | None = None) -> DataFrame:
-        """The failing rows in the shape of the quarantine table. The source is the export file unless rows name one."""
-        source = F.col(SOURCE_FILE) if SOURCE_FILE in self.typed.columns else F.lit(self.entity.export_file)
-        return stamp(self.rejected(source.alias(SOURCE_FILE), *extra), ingested_at)
+    def quarantined(self, ingested_at: datetime | None = None) -> DataFrame:
+        """The failing rows in the shape of the quarantine table."""
+        return stamp(self.rejected(self.source.alias(SOURCE_FILE)), ingested_at)
 
 
 def type_customers(raw: DataFrame) -> DataFrame:
@@ -101,7 +106,7 @@ def _convert(raw: DataFrame, entity: Entity, conversions: dict[str, Column]) ->
     """Columns that are typed already, like the ids in change messages, are left as they are."""
     typed = {name for name, data_type in raw.dtypes if data_type != "string"}
     needed = {name: conversion for name, conversion in conversions.items() if name not in typed}
-    return raw.withColumns({RAW: F.struct(*entity.columns), **needed})
+    return spread_for_parsing(raw).withColumns({RAW: F.struct(*entity.columns), **needed})
 
 
 @cache
@@ -142,12 +147,6 @@ def _item_conversions() -> dict[str, Column]:
     }
 
 
-def signup_order() -> list[Column]:
-    """The order in which accounts compete for an email. The raw text makes it independent of the input order."""
-    columns = ["signup_date", "customer_id", *[f"{RAW}.{name}" for name in CUSTOMERS.columns]]
-    return [F.asc_nulls_last(name) for name in columns]
-
-
 def screen_customers(raw: DataFrame, options: Options = DEFAULTS) -> Verdicts:
     """The customer rules that look at one row at a time."""
     rules = [
@@ -166,7 +165,9 @@ def validate_customers(raw: DataFrame, options: Options = DEFAULTS, scope: Seque
     """
     screened = screen_customers(raw, options)
     passed = first_failure(screened.rules).isNull()
-    rows = flag_first(screened.typed, [*scope, "email"], signup_order(), "holds_email", among=passed)
+    # Ties go down to the raw text and its file, so that the winner never depends on the input order.
+    queue = ["signup_date", "customer_id", *[f"{RAW}.{name}" for name in CUSTOMERS.columns], screened.source]
+    rows = flag_first(screened.typed, [*scope, "email"], [*map(F.asc_nulls_last, queue)], "holds_email", among=passed)
     return Verdicts(CUSTOMERS, rows, [*screened.rules, Rule("duplicate_email", F.col("holds_email"))])
 
 

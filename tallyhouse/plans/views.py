@@ -89,7 +89,8 @@ def top_skus(items: DataFrame, places: int = TOP_PLACES) -> DataFrame:
     )
     revenue_rank = F.array_position(F.sort_array(leaders["revenue"], asc=False), F.col("revenue"))
     return (
-        standings.select("pair.*", "revenue", "units_sold", "order_count", revenue_rank.alias("revenue_rank"), "units_rank")
+        standings.withColumn("revenue_rank", revenue_rank)
+        .select("pair.*", "revenue", "units_sold", "order_count", "revenue_rank", "units_rank")
         .orderBy(*order)
         .limit(places)
     )

@@ -68,10 +68,6 @@ class Database:
             raise ValueError(f"No column types are known for {vendor}; supported are {', '.join(DIALECTS)}.")
         return DIALECTS[vendor]
 
-    def query(self, spark: SparkSession, sql: str) -> DataFrame:
-        """The result of a query that the database itself runs."""
-        return spark.read.format("jdbc").options(url=self.url, query=sql, **self.options).load()
-
 
 class Transaction:
     """Statements on one open JDBC connection."""

@@ -47,6 +47,10 @@ class Snapshot(Mapping[str, DataFrame]):
         self.tables = tables
         self.marks = marks
 
+    @property
+    def is_empty(self) -> bool:
+        return not any(table.folders for table in self.tables.values())
+
     def read(self, name: str, folders: Sequence[str]) -> DataFrame:
         """The rows in some of a table's folders."""
         schema = self.tables[name].schema
@@ -96,8 +100,10 @@ class Change:
     def __enter__(self) -> Change:
         return self
 
-    def __exit__(self, *error: object) -> None:
-        if not self._maybe_visible:
+    def __exit__(self, error_type: type[BaseException] | None, *details: object) -> None:
+        # An interrupted process should end at once. What it leaves behind is listed by `unused_folders`.
+        interrupted = error_type is not None and not issubclass(error_type, Exception)
+        if not self._maybe_visible and not interrupted:
             self.folder.discard()
 
     def attach(self, name: str, schema: StructType, *folders: str) -> None:

@@ -6,6 +6,7 @@ from collections.abc import Iterator, Mapping
 from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tallyhouse.schemas import CUSTOMERS, ENTITIES, LANDING_FILES_SCHEMA, ORDERS, Tables
 
@@ -40,11 +41,14 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def stream_parquet(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """The Parquet files in a folder, present and future, as a stream."""
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", BYTES_PER_BATCH).parquet(folder)
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table as a stream of its files, present and future."""
     # A file stream takes a folder or a pattern; the braces let it take a single file too.
-    pattern = table_path(data_dir, "{" + name + "}")
-    return spark.readStream.schema(INPUT_SCHEMAS[name]).option("maxBytesPerTrigger", BYTES_PER_BATCH).parquet(pattern)
+    return stream_parquet(spark, table_path(data_dir, "{" + name + "}"), INPUT_SCHEMAS[name])
 
 
 class InputTables(Mapping[str, DataFrame]):

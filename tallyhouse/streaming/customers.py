@@ -46,7 +46,8 @@ def track_earliest_signups(
             F.count_if(F.col("kind") == "message").alias("message_count"),
             F.count_if(F.col("kind") == "account").alias("account_count"),
         )
-        .select("email", "winner.customer_id", "winner.signup_date", "winner.message_id", "message_count", "account_count")
+        .select("*", "winner.*")
+        .select("email", "customer_id", "signup_date", "message_id", "message_count", "account_count")
     )
     return start_stream(
         emails, store, "earliest_signups", lambda batch, change: EARLIEST_SIGNUPS.upsert(change, batch), every, "update"
@@ -91,7 +92,7 @@ def await_customers(
     customers. So held orders stay in a table and are judged again whenever their customer is heard of.
     """
     columns = ["customer_id", "sent_at"]
-    both = stack({"order": order_feed.select("message_id", "order_id", *columns), "customer": customer_feed.select(*columns)}, "kind")
+    feeds = {"order": order_feed.select("message_id", "order_id", *columns), "customer": customer_feed.select(*columns)}
 
     def hold(batch: DataFrame, change: Change) -> None:
         with cached(orphans(batch, stored_customers, ["customer_id"])) as unknown:
@@ -105,7 +106,7 @@ def await_customers(
             FIRST_HEARD.upsert(change, first_heard.where("customer_id IS NOT NULL"))
             HELD_ORDERS.upsert(change, _judge_wait(orders.distinct(), first_heard, patience))
 
-    return start_stream(both, store, "await_customers", hold, every)
+    return start_stream(stack(feeds, "kind"), store, "await_customers", hold, every)
 
 
 def _judge_wait(orders: DataFrame, first_heard: DataFrame, patience: timedelta) -> DataFrame:
@@ -113,7 +114,8 @@ def _judge_wait(orders: DataFrame, first_heard: DataFrame, patience: timedelta)
     wait = micros_between("sent_at", "heard_at")
     in_time = wait <= to_micros(patience)
     outcome = F.when(wait <= 0, "known").when(in_time, "awaited").otherwise("missing_customer_fk")
-    return paired.select(*orders.columns, outcome.alias("outcome"), F.when(in_time, F.col("heard_at")).alias("customer_sent_at"))
+    heard_at = F.when(in_time, F.col("heard_at"))
+    return paired.select(*orders.columns, outcome.alias("outcome"), heard_at.alias("customer_sent_at"))
 
 
 def held_orders(snapshot: Snapshot) -> DataFrame:

@@ -35,9 +35,10 @@ def _stage_batch(files: DataFrame, change: Change) -> None:
         files = orphans(files, change.base[LEDGER], ["file_path"])
     with ExitStack() as caches:
         records = {staging_table(e): caches.enter_context(cached(landed_records(files, e))) for e in ENTITIES}
-        ledger = change.append(LEDGER, _ledger(files, union_all(r.select("file_path", MALFORMED) for r in records.values())))
-        damaged = ledger.rows.where("malformed_count > 0")
-        change.append_all({table: orphans(rows, damaged, ["file_path"]).drop(MALFORMED) for table, rows in records.items()})
+        flags = union_all(rows.select("file_path", MALFORMED) for rows in records.values())
+        damaged = change.append(LEDGER, _ledger(files, flags)).rows.where("malformed_count > 0")
+        sound = {table: orphans(rows, damaged, ["file_path"]).drop(MALFORMED) for table, rows in records.items()}
+        change.append_all(sound)
 
 
 def _ledger(files: DataFrame, records: DataFrame) -> DataFrame:

@@ -35,7 +35,8 @@ def route_messages(
     def route(batch: DataFrame, change: Change) -> None:
         verdicts = validate_orders(batch, customers, options)
         with cached(verdicts.rows):
-            change.append_all({CLEAN_MESSAGES: verdicts.clean(*ENVELOPE), REJECTED_MESSAGES: verdicts.rejected(*ENVELOPE)})
+            clean, rejected = verdicts.clean(*ENVELOPE), verdicts.rejected(*ENVELOPE)
+            change.append_all({CLEAN_MESSAGES: clean, REJECTED_MESSAGES: rejected})
 
     return start_stream(feed.dropDuplicates(["message_id"]), store, "route_messages", route, every)
 
@@ -54,7 +55,8 @@ def track_orders(
     """Keep each order's newest usable version, and the daily figures of those versions, in step."""
 
     def track(batch: DataFrame, change: Change) -> None:
-        versions = judge_order_messages(batch, customers, options).clean(*ENVELOPE).withColumn("version_count", F.lit(1))
+        usable = judge_order_messages(batch, customers, options).clean(*ENVELOPE)
+        versions = usable.withColumn("version_count", F.lit(1))
         known = versions.limit(0)
         if CURRENT_ORDERS.name in change.base:
             known = CURRENT_ORDERS.read(change.base, batch.select(*ORDERS.key))

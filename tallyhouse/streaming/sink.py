@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,9 @@ from tallyhouse.sources.store import Change, Snapshot, TableStore
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+# Starting a stream briefly changes a session setting, so streams start one at a time.
+_STARTING = Lock()
+
 _COMMIT = "_commit"
 
 # A keyed table is compacted at the latest when it has this many folders.
@@ -55,7 +59,7 @@ def start_stream(
 
     writer = rows.writeStream.outputMode(output_mode).option("checkpointLocation", store.folder / f"streams/{name}")
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _state_on_disk(rows.sparkSession):
+    with _STARTING, _state_on_disk(rows.sparkSession):
         return writer.foreachBatch(on_batch).start()
 
 

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import os
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date, datetime, timezone
 from decimal import Decimal
 from pathlib import Path
@@ -21,6 +22,21 @@ from tallyhouse.queries.duckdb_sql import duckdb_sql
 from tallyhouse.schemas import CUSTOMERS, INGESTED_AT, ORDER_ITEMS, ORDERS
 from tallyhouse.sources.tables import INPUT_SCHEMAS, table_path
 
+# Under these settings tiny tables take the paths meant for huge ones: salted joins and windows in many slices.
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
+
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
 
 def data_folder(scale: str) -> str:
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
@@ -80,8 +96,8 @@ def write_tables(folder: Path, **rows: Iterable[Sequence]) -> str:
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """Plain tuples in the result's order, with lists as tuples and instants in UTC."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
-    columns = [[tuple(value) if isinstance(value, list) else value for value in col.to_pylist()] for col in table.columns]
-    return list(zip(*columns))
+    rows = zip(*[column.to_pylist() for column in table.columns])
+    return [tuple(tuple(value) if isinstance(value, list) else value for value in row) for row in rows]
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: Iterable[tuple]) -> None:
@@ -95,7 +111,7 @@ def run_duckdb(folder: str, sql: str) -> pa.Table:
         connection.execute("SET TimeZone = 'UTC'")
         for name in INPUT_SCHEMAS:
             connection.execute(f"CREATE VIEW {name} AS FROM '{table_path(folder, name)}'")
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def assert_matches_sql(result: DataFrame, name: str, folder: str, ordered: bool = False) -> None:
