@@ -64,10 +64,7 @@ def load_deliveries(files: DataFrame, warehouse: Warehouse, options: Options = D
     for start in range(0, len(pending), DAYS_PER_PASS):
         days = pending[start : start + DAYS_PER_PASS]
         with warehouse.change() as change:
-            outcomes = _load_days(change, files.where(F.col(DAY).isin(days)), days, incomplete, options)
-            if any(delivery.outcome == "loaded" for delivery in outcomes.values()):
-                change.commit()
-        deliveries |= outcomes
+            deliveries |= _load_days(change, files.where(F.col(DAY).isin(days)), days, incomplete, options)
     return dict(sorted(deliveries.items()))
 
 
@@ -118,6 +115,8 @@ def _load_days(
             staging.admit(day)
             change.marks.setdefault(_LOADED, {})[str(day)] = asdict(outcomes[day])
         log.info("Delivery of %s: %s", day, outcomes[day].outcome)
+    if loaded != _STORED_BIT:
+        staging.commit()
     return outcomes
 
 

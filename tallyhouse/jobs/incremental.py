@@ -9,7 +9,7 @@ from datetime import date, datetime, time, timedelta, timezone
 from decimal import Decimal
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import or_zero
@@ -53,13 +53,13 @@ def load_new_orders(
             read, newest = taken.agg(F.count_distinct("message_id"), F.unix_micros(F.max("sent_at"))).first()
             if not read:
                 return None
-            revenue, stored = Observation(), change.base[ORDERS.name]
+            stored = change.base[ORDERS.name]
             unknown = orphans(latest_usable(messages).drop(*ENVELOPE), stored, ORDERS.key)
-            unknown = unknown.observe(revenue, or_zero(F.sum("total_amount")).alias("added"))
-            added, rows_before, _ = in_parallel(
+            sums = [F.count("*"), or_zero(F.sum("total_amount"))]
+            (added, revenue), rows_before, _ = in_parallel(
                 feed.sparkSession,
                 [
-                    lambda: change.append(ORDERS.name, unknown).count,
+                    lambda: change.append(ORDERS.name, unknown).agg(*sums).first(),
                     stored.count,
                     lambda: set_aside(change, ORDERS, messages.rejected(*ENVELOPE)),
                 ],
@@ -68,7 +68,7 @@ def load_new_orders(
         last_loaded_at = EPOCH + timedelta(microseconds=newest)
         change.marks[HIGH_WATER_MARK] = last_loaded_at.isoformat()
         change.commit()
-    return Increment(read, added, revenue.get["added"], rows_before + added, last_loaded_at)
+    return Increment(read, added, revenue, rows_before + added, last_loaded_at)
 
 
 def catch_up_by_week(feed: DataFrame, warehouse: Warehouse, options: Options = DEFAULTS) -> dict[date, Increment]:

@@ -64,10 +64,10 @@ def _merge(change: Change, entity: Entity, incoming: DataFrame) -> None:
     """Rewrite only the folders that hold an updated row; those of settled, older loads stay as they are."""
     name, key, before = entity.name, entity.key, change.tables[entity.name].folders
     changes = change.replace(changes_table(entity), find_changes(change.base[name], incoming, key))
-    if changes.count:
-        touched = change.base.folders_holding(name, changes.rows.where("change = 'updated'").select(*key))
+    if not changes.isEmpty():
+        touched = change.base.folders_holding(name, changes.where("change = 'updated'").select(*key))
         change.detach(name, touched)
-        change.append(name, apply_changes(change.base.read(name, touched), changes.rows, key))
+        change.append(name, apply_changes(change.base.read(name, touched), changes, key))
     change.marks[changes_table(entity)] = {"before": list(before), "after": list(change.tables[name].folders)}
 
 

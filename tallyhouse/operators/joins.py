@@ -30,7 +30,7 @@ def lookup(facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str =
     if is_small(dimension):
         return facts.join(F.broadcast(dimension), on, how)
     if is_small(facts):
-        wanted = dimension.join(F.broadcast(facts.select(*on)), on, "left_semi")
+        wanted = dimension.join(F.broadcast(distinct_keys(facts, on)), on, "left_semi")
         return facts.join(F.broadcast(wanted), on, how)
     return _salted_join(facts, dimension, on, how)
 
@@ -44,9 +44,14 @@ def _salted_join(facts: DataFrame, dimension: DataFrame, on: list[str], how: str
     if facts.select(*on).dtypes != dimension.select(*on).dtypes:
         raise TypeError(f"The join keys {on} must have the same types on both sides.")
     bucket = F.pmod(F.xxhash64(*on), F.lit(KEY_BUCKETS))
-    weights = facts.groupBy(bucket.alias("_bucket")).count()
-    rows_per_salt = weights.agg(F.sum("count") * BUCKETS_PER_SALT / KEY_BUCKETS + 1).scalar()
-    hot = weights.select("_bucket", F.ceil(F.col("count") / rows_per_salt).alias("_salts")).where("_salts > 1")
+    hot = (
+        facts.groupBy(bucket.alias("_bucket"))
+        .agg(F.count("*").alias("weight"))
+        .selectExpr("sum(weight) AS total", "collect_list(struct(_bucket, weight)) AS buckets")
+        .selectExpr("total", "inline(buckets)")
+        .selectExpr("_bucket", f"ceil(weight / (total * {BUCKETS_PER_SALT} / {KEY_BUCKETS} + 1)) AS _salts")
+        .where("_salts > 1")
+    )
 
     def weighed(side: DataFrame) -> DataFrame:
         return side.withColumn("_bucket", bucket).join(F.broadcast(hot), "_bucket", "left")

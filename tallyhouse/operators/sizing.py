@@ -4,11 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-# Compressed input of this size keeps one core parsing for about as long as a shuffle takes to set up.
-PARSE_BYTES_PER_TASK = 256 * 2**10
-
-# From this size on, Spark's own file splits occupy enough cores.
-SPLIT_BY_SPARK_BYTES = 32 * 2**20
+# A file in this range takes longer to parse than to shuffle, yet Spark splits it into few tasks or none.
+UNSPLIT_FILE_BYTES = range(2**20, 2**24)
+MAX_PARSING_TASKS = 16
 
 
 def source_bytes(rows: DataFrame) -> int:
@@ -26,7 +24,8 @@ def is_small(rows: DataFrame) -> bool:
 
 
 def spread_for_parsing(rows: DataFrame) -> DataFrame:
-    """Share out a few megabytes of input that one task would otherwise parse alone. Larger inputs stay put."""
-    size = 0 if rows.isStreaming else source_bytes(rows)
-    tasks = min(size // PARSE_BYTES_PER_TASK, rows.sparkSession.sparkContext.defaultParallelism)
-    return rows.repartition(tasks, rows.columns[0]) if tasks > 3 and size < SPLIT_BY_SPARK_BYTES else rows
+    """Deal out a single file of a few megabytes, which one task would parse alone. Larger inputs are not shuffled."""
+    size = source_bytes(rows)
+    if size not in UNSPLIT_FILE_BYTES or len(rows.inputFiles()) != 1:
+        return rows
+    return rows.repartition(min(rows.sparkSession.sparkContext.defaultParallelism, MAX_PARSING_TASKS))

@@ -12,6 +12,7 @@ from tallyhouse.functions.times import MICROS_PER_SECOND, micros_between, to_mic
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.windows import SlicedWindow, group_sum, previous_row, running_sum
 from tallyhouse.schemas import MONEY_TOTAL
+from tallyhouse.sources.folders import materialize
 
 
 def reconcile_order_totals(orders: DataFrame, items: DataFrame) -> DataFrame:
@@ -68,7 +69,7 @@ def price_outliers(items: DataFrame, factor: int = 5) -> DataFrame:
     priced = items.where("unit_price > 0").select("order_id", "line_no", "sku", "unit_price")
     price, median = F.col("unit_price"), F.col("median_price")
     return (
-        lookup(priced, median_prices(priced), ["sku"])
+        lookup(priced, materialize(median_prices(priced), "medians"), ["sku"])
         .where((price >= median * factor) | (price * factor <= median))
         .select(*priced.columns, "median_price")
     )

@@ -21,7 +21,6 @@ from tallyhouse.operators.dedup import flag_first
 from tallyhouse.operators.frames import stack
 from tallyhouse.operators.joins import flag_matching
 from tallyhouse.operators.quarantine import Rule, first_failure, stamp
-from tallyhouse.operators.sizing import spread_for_parsing
 from tallyhouse.schemas import (
     CUSTOMERS,
     ENTITIES,
@@ -60,7 +59,8 @@ class Verdicts:
     @cached_property
     def rows(self) -> DataFrame:
         """Every row with its first failed rule, which is null for clean rows."""
-        return self.typed.withColumn(REASON, first_failure(self.rules))
+        # Filters are not pushed through a generator. Otherwise one on the reason would parse every field again.
+        return self.typed.withColumn(REASON, F.explode(F.array(first_failure(self.rules))))
 
     @property
     def reasons(self) -> list[str]:
@@ -106,13 +106,19 @@ def _convert(raw: DataFrame, entity: Entity, conversions: dict[str, Column]) ->
     """Columns that are typed already, like the ids in change messages, are left as they are."""
     typed = {name for name, data_type in raw.dtypes if data_type != "string"}
     needed = {name: conversion for name, conversion in conversions.items() if name not in typed}
-    return spread_for_parsing(raw).withColumns({RAW: F.struct(*entity.columns), **needed})
+    return raw.withColumns({RAW: F.struct(*entity.columns), **needed})
+
+
+# Building these expressions takes hundreds of calls into the JVM, so each is built once.
+@cache
+def _id(column: str) -> Column:
+    return parse_id(F.col(column))
 
 
 @cache
 def _customer_conversions() -> dict[str, Column]:
     return {
-        "customer_id": parse_id(F.col("customer_id")),
+        "customer_id": _id("customer_id"),
         "email": strip_lower("email"),
         "signup_date": parse_date(F.col("signup_date")),
         "country_code": empty_to_null(strip_upper("country_code")),
@@ -124,8 +130,8 @@ def _customer_conversions() -> dict[str, Column]:
 def _order_conversions(default_currency: str) -> dict[str, Column]:
     total = parse_number(F.col("total_amount"))
     return {
-        "order_id": parse_id(F.col("order_id")),
-        "customer_id": parse_id(F.col("customer_id")),
+        "order_id": _id("order_id"),
+        "customer_id": _id("customer_id"),
         "order_ts": parse_instant(F.col("order_ts")),
         "status": strip_lower("status"),
         "total_amount": to_total(total),
@@ -138,8 +144,8 @@ def _order_conversions(default_currency: str) -> dict[str, Column]:
 def _item_conversions() -> dict[str, Column]:
     quantity, price = parse_number(F.col("quantity")), parse_number(F.col("unit_price"))
     return {
-        "order_id": parse_id(F.col("order_id")),
-        "line_no": parse_id(F.col("line_no")).try_cast("int"),
+        "order_id": _id("order_id"),
+        "line_no": _id("line_no").try_cast("int"),
         "quantity": to_quantity(quantity),
         "quantity_positive": quantity > 0,
         "unit_price": to_price(price),
@@ -175,7 +181,7 @@ def validate_orders(
     raw: DataFrame, customers: DataFrame, options: Options = DEFAULTS, scope: Sequence[str] = ()
 ) -> Verdicts:
     """Validate orders against the given clean customers."""
-    rows = flag_matching(type_orders(raw, options), customers, [*scope, "customer_id"], "has_customer")
+    rows = type_orders(_flag_parent(raw, customers, "customer_id", scope, "has_customer"), options)
     rules = [
         Rule("invalid_order_ts", F.col("order_ts").isNotNull()),
         Rule("invalid_status", F.col("status").isin(*ORDER_STATUSES)),
@@ -187,7 +193,7 @@ def validate_orders(
 
 def validate_order_items(raw: DataFrame, orders: DataFrame, scope: Sequence[str] = ()) -> Verdicts:
     """Validate order lines against the given clean orders."""
-    rows = flag_matching(type_order_items(raw), orders, [*scope, "order_id"], "has_order")
+    rows = type_order_items(_flag_parent(raw, orders, "order_id", scope, "has_order"))
     rules = [
         Rule("non_positive_quantity", F.col("quantity_positive")),
         Rule("non_positive_unit_price", F.col("price_positive")),
@@ -196,6 +202,13 @@ def validate_order_items(raw: DataFrame, orders: DataFrame, scope: Sequence[str]
     return Verdicts(ORDER_ITEMS, rows, rules)
 
 
+def _flag_parent(raw: DataFrame, parents: DataFrame, key: str, scope: Sequence[str], flag: str) -> DataFrame:
+    """Only the key is converted before the join, so a shuffle carries each record once, not as text and as values."""
+    parent_id = _id(key) if dict(raw.dtypes)[key] == "string" else F.col(key).cast("bigint")
+    parents = parents.select(*scope, F.col(key).cast("bigint").alias("_parent"))
+    return flag_matching(raw.withColumn("_parent", parent_id), parents, [*scope, "_parent"], flag).drop("_parent")
+
+
 def validate_entity(
     entity: Entity, raw: DataFrame, clean: Tables, options: Options = DEFAULTS, scope: Sequence[str] = ()
 ) -> Verdicts:

@@ -20,5 +20,10 @@ def catalogue() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         name: function
         for module in (intake, validation, loads, views, analytics, changes, streams, models)
         for name, function in vars(module).items()
-        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
+        if inspect.isfunction(function) and function.__module__ == module.__name__ and _is_query(function)
     }
+
+
+def _is_query(function: Callable) -> bool:
+    parameters = list(inspect.signature(function).parameters)
+    return parameters[:2] == ["spark", "data_dir"] and not function.__name__.startswith("_")

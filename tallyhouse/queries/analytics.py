@@ -73,7 +73,7 @@ def shared_email_holders(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_monthly_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save a mergeable summary of each month's buyers, and estimate from those the buyers per month and so far."""
     sketches = estimates.monthly_buyer_sketches(read_table(spark, data_dir, "stored_orders"))
-    return estimates.monthly_buyers(empty_store(spark).save("monthly_buyers", sketches).rows)
+    return estimates.monthly_buyers(empty_store(spark).save("monthly_buyers", sketches))
 
 
 def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager, suppress
 from uuid import uuid4
@@ -40,8 +39,9 @@ def target_database(spark: SparkSession) -> Iterator[Database]:
         return
     if spark.sparkContext.master.partition("[")[0] != "local":
         raise ValueError(f"Set {SETTINGS_PREFIX}url to a database that all executors can reach.")
-    log_file = f"{tempfile.gettempdir()}/tallyhouse-derby.log"
-    spark.sparkContext._jvm.System.getProperties().putIfAbsent("derby.stream.error.file", log_file)
+    # Derby would otherwise leave a log file in the working directory.
+    properties = spark.sparkContext._jvm.System.getProperties()
+    properties.putIfAbsent("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
     url = f"jdbc:derby:memory:tallyhouse_{uuid4().hex}"
     try:
         yield Database(f"{url};create=true")

@@ -9,7 +9,7 @@ from tallyhouse.functions.times import utc_date
 from tallyhouse.jobs import publish
 from tallyhouse.plans import questions, reports, views
 from tallyhouse.plans.adhoc import relation, run_sql
-from tallyhouse.plans.integrity import audit_tables
+from tallyhouse.plans.integrity import audit_tables, offending_keys
 from tallyhouse.queries.scratch import empty_store
 from tallyhouse.sources.folders import scratch_path
 from tallyhouse.sources.tables import stored_tables
@@ -70,6 +70,11 @@ def warehouse_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_tables(stored_tables(spark, data_dir))
 
 
+def warehouse_offenders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keys of the stored rows that break each constraint: the work list behind `warehouse_audit`."""
+    return offending_keys(stored_tables(spark, data_dir))
+
+
 def warehouse_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row with the clean and quarantined row counts, and total revenue."""
     return views.warehouse_totals(stored_tables(spark, data_dir))

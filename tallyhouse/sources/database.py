@@ -6,7 +6,7 @@ tables, and one transaction then moves each row from there exactly once.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import partial
@@ -19,7 +19,6 @@ from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from tallyhouse.operators.constraints import Constraints
 from tallyhouse.session import in_parallel
-from tallyhouse.sources.store import Written
 
 SETTINGS_PREFIX = "spark.tallyhouse.jdbc."
 
@@ -28,18 +27,18 @@ WRITE_OPTIONS = {"numPartitions": "16", "batchsize": "10000"}
 
 
 class Dialect(NamedTuple):
-    """Column types for free text, for text that constraints compare, and for instants."""
+    """How a database stores free text, text that constraints compare, and instants."""
 
     free_text: str
     comparable_text: str
-    instant: str
+    has_zones: bool = True
     units_per_character: int = 1
 
 
-POSTGRESQL = Dialect("TEXT", "TEXT", "TIMESTAMP WITH TIME ZONE")
+POSTGRESQL = Dialect("TEXT", "TEXT")
 
 # Derby has no zoned type, so it is given UTC wall-clock times. It measures text in UTF-16 units.
-DERBY = Dialect("CLOB", "VARCHAR(32672)", "TIMESTAMP", units_per_character=2)
+DERBY = Dialect("CLOB", "VARCHAR(32672)", has_zones=False, units_per_character=2)
 
 DIALECTS = {"postgresql": POSTGRESQL, "derby": DERBY}
 
@@ -121,7 +120,7 @@ def transaction(spark: SparkSession, database: Database) -> Iterator[Transaction
 
 def column_type(column: StructField, dialect: Dialect, constraints: Constraints | None = None) -> str:
     if isinstance(column.dataType, TimestampType):
-        return dialect.instant
+        return "TIMESTAMP WITH TIME ZONE" if dialect.has_zones else "TIMESTAMP"
     if not isinstance(column.dataType, StringType):
         return column.dataType.simpleString().upper()
     if constraints and column.name in constraints.code_lengths:
@@ -149,26 +148,33 @@ def create_table_sql(table: str, schema: StructType, constraints: Constraints, d
 def bulk_load(
     spark: SparkSession,
     database: Database,
-    tables: Mapping[str, Written],
+    tables: Mapping[str, DataFrame],
     constraints: Mapping[str, Constraints],
     replace: bool = False,
 ) -> None:
-    """Add written Parquet tables to existing database tables, or `replace` their rows: all of them or none.
+    """Add rows read from Parquet to existing database tables, or `replace` their rows: in all tables or in none.
 
     `tables` lists parents before their children.
     """
     run = uuid4().hex[:12]
     staging = {table: f"staging_{run}_{table}" for table in tables}
     with transaction(spark, database) as session:
-        for table, written in tables.items():
-            session.run(_staging_table_sql(staging[table], written.rows.schema, database.dialect))
+        for table, rows in tables.items():
+            session.run(_staging_table_sql(staging[table], rows.schema, database.dialect))
     try:
-        in_parallel(spark, [partial(stage_rows, tables[table].rows, database, name) for table, name in staging.items()])
+        copies = [
+            partial(stage_rows, rows, constraints[table].primary_key, database, staging[table])
+            for table, rows in tables.items()
+        ]
+        counts = dict(zip(tables, in_parallel(spark, copies)))
         with transaction(spark, database) as session:
-            for table in reversed(list(tables)) if replace else ():
-                session.run(f"DELETE FROM {table}")
-            for table, written in tables.items():
-                _move_rows(session, staging[table], table, written, constraints[table], database.dialect)
+            for table in reversed(list(tables)):
+                session.run(f"LOCK TABLE {table} IN EXCLUSIVE MODE")
+                if replace:
+                    session.run(f"DELETE FROM {table}")
+            for table, rows in tables.items():
+                insert = _insert_sql(table, rows.schema, constraints[table], database.dialect)
+                _move_rows(session, insert, staging[table], counts[table])
     finally:
         with transaction(spark, database) as session:
             for name in staging.values():
@@ -181,24 +187,31 @@ def _staging_table_sql(name: str, schema: StructType, dialect: Dialect) -> str:
     return f"CREATE TABLE {name} ({columns}, {origin})"
 
 
-def stage_rows(rows: DataFrame, database: Database, staging_table: str) -> None:
-    """Copy rows with their place in their Parquet file, which tells a rewritten row from a true repeat."""
-    rows = rows.selectExpr("*", "xxhash64(_metadata.file_path) AS file_hash", "_metadata.row_index")
-    if "ZONE" not in database.dialect.instant:
+def stage_rows(rows: DataFrame, key: Sequence[str], database: Database, staging_table: str) -> int:
+    """Copy rows into a staging table and return their number.
+
+    Each goes with its place in its Parquet file, which tells a rewritten row from a true repeat. They go in key order,
+    in which the database builds its indexes fastest.
+    """
+    placed = rows.selectExpr("*", "xxhash64(_metadata.file_path) AS file_hash", "_metadata.row_index")
+    if not database.dialect.has_zones:
         instants = [column.name for column in rows.schema if isinstance(column.dataType, TimestampType)]
         since_epoch = "TIMESTAMP_NTZ '1970-01-01 00:00:00' + unix_micros({}) * INTERVAL '0.000001' SECOND"
-        rows = rows.withColumns({name: F.expr(since_epoch.format(name)) for name in instants})
-    rows.write.jdbc(database.url, staging_table, mode="append", properties=WRITE_OPTIONS | dict(database.options))
+        placed = placed.withColumns({name: F.expr(since_epoch.format(name)) for name in instants})
+    writer = (placed.orderBy(*key) if key else placed).write
+    writer.jdbc(database.url, staging_table, mode="append", properties=WRITE_OPTIONS | dict(database.options))
+    return rows.count()
 
 
-def _move_rows(
-    session: Transaction, staging: str, table: str, written: Written, constraints: Constraints, dialect: Dialect
-) -> None:
-    schema = written.rows.schema
+def _insert_sql(table: str, schema: StructType, constraints: Constraints, dialect: Dialect) -> str:
     values = ", ".join(f"CAST({column.name} AS {column_type(column, dialect, constraints)})" for column in schema)
-    insert = f"INSERT INTO {table} ({', '.join(schema.fieldNames())}) SELECT {values} FROM {staging}"
-    if session.count(staging) > written.count:
+    return f"INSERT INTO {table} ({', '.join(schema.fieldNames())}) SELECT {values}"
+
+
+def _move_rows(session: Transaction, insert: str, staging: str, expected: int) -> None:
+    source = staging
+    if session.count(staging) > expected:
         first_arrivals = f"SELECT MIN(arrival) AS first_arrival FROM {staging} GROUP BY file_hash, row_index"
-        insert += f" JOIN ({first_arrivals}) AS firsts ON arrival = first_arrival"
-    if (moved := session.run(insert)) != written.count:
-        raise RuntimeError(f"{table} would get {moved} rows instead of {written.count}.")
+        source += f" JOIN ({first_arrivals}) AS firsts ON arrival = first_arrival"
+    if (moved := session.run(f"{insert} FROM {source}")) != expected:
+        raise RuntimeError(f"{staging} gave {moved} rows instead of {expected}.")

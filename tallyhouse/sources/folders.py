@@ -70,8 +70,8 @@ class OwnFolder(Folder):
         self.name = f"{label}-{uuid4().hex}"
         super().__init__(spark, f"{parent}/{self.name}")
 
-    def discard(self) -> None:
-        self._files.delete(self._locate(""), True)
+    def discard(self, subfolder: str = "") -> None:
+        self._files.delete(self._locate(subfolder), True)
 
     def discard_at_exit(self) -> None:
         self._files.mkdirs(self._locate(""))

@@ -13,21 +13,29 @@ system whose rename refuses to overwrite, such as HDFS; elsewhere, run one write
 from __future__ import annotations
 
 import json
+from bisect import bisect_left
 from collections.abc import Iterator, Mapping, Sequence
 from copy import deepcopy
 from functools import partial
 from typing import Any, NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.operators.frames import summary_frame
 from tallyhouse.operators.joins import matching
+from tallyhouse.operators.sizing import source_bytes
 from tallyhouse.session import in_parallel
 from tallyhouse.sources.folders import Folder, OwnFolder
 
+# `compact` leaves a table alone until it has more folders than this.
+MAX_FOLDERS = 200
+
+# In a manifest this stands for the store's own location, so that a store can be moved or copied.
+_HERE = "./"
+
 
 class ConcurrentChange(RuntimeError):
     """Another writer committed first, so whatever this one checked may no longer hold."""
@@ -79,13 +87,6 @@ class Snapshot(Mapping[str, DataFrame]):
         return len(self.tables)
 
 
-class Written(NamedTuple):
-    """Rows that a change has written, as read back from their new folder."""
-
-    rows: DataFrame
-    count: int
-
-
 class Change:
     """The next state of a store, invisible until `commit`. Leaving its `with` block uncommitted discards it."""
 
@@ -127,23 +128,23 @@ class Change:
         self.tables = {name: Table(table.schema) for name, table in self.tables.items()}
         self.marks = {}
 
-    def append(self, name: str, rows: DataFrame) -> Written:
-        """Write rows for a table. A change writes each table at most once."""
-        path, counter = self.folder / name, Observation()
+    def append(self, name: str, rows: DataFrame) -> DataFrame:
+        """Write rows for a table and return them as read back. A change writes each table at most once."""
+        path = self.folder / name
         self.attach(name, rows.schema, path)
-        rows.observe(counter, F.count("*").alias("rows")).write.parquet(path)
-        return Written(rows.sparkSession.read.schema(rows.schema).parquet(path), counter.get["rows"])
+        rows.write.parquet(path)
+        return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
-    def replace(self, name: str, rows: DataFrame) -> Written:
+    def replace(self, name: str, rows: DataFrame) -> DataFrame:
         self.clear(name)
         return self.append(name, rows)
 
-    def append_all(self, frames: Mapping[str, DataFrame]) -> dict[str, Written]:
+    def append_all(self, frames: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Write several tables side by side."""
         writes = [partial(self.append, name, rows) for name, rows in frames.items()]
         return dict(zip(frames, in_parallel(self._store.spark, writes)))
 
-    def replace_all(self, frames: Mapping[str, DataFrame]) -> dict[str, Written]:
+    def replace_all(self, frames: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         for name in frames:
             self.clear(name)
         return self.append_all(frames)
@@ -168,36 +169,67 @@ class TableStore:
 
     def snapshot(self) -> Snapshot:
         """The newest committed state. It stays readable whatever is committed later."""
-        manifests = [name for name in self.folder.names("commits") if name.endswith(".json")]
-        if not manifests:
+        if not (version := self._newest_version()):
             return Snapshot(self.spark, 0, {}, {})
-        manifest = json.loads(self.folder.read_text(f"commits/{manifests[-1]}"))
+        manifest = json.loads(self.folder.read_text(_manifest_name(version)))
         tables = {
-            name: Table(StructType.fromJson(table["schema"]), tuple(table["folders"]))
+            name: Table(StructType.fromJson(table["schema"]), _rebased(table["folders"], _HERE, self.folder / ""))
             for name, table in manifest["tables"].items()
         }
-        return Snapshot(self.spark, manifest["version"], tables, manifest["marks"])
+        return Snapshot(self.spark, version, tables, manifest["marks"])
 
     def change(self) -> Change:
         return Change(self)
 
-    def save(self, name: str, rows: DataFrame, append: bool = False) -> Written:
-        """Replace or extend one table in a commit of its own."""
+    def save(self, name: str, rows: DataFrame, append: bool = False) -> DataFrame:
+        """Replace or extend one table in a commit of its own, and return the new rows as read back."""
         with self.change() as change:
             written = change.append(name, rows) if append else change.replace(name, rows)
             change.commit()
         return written
 
+    def compact(self, max_folders: int = MAX_FOLDERS) -> None:
+        """Merge the smaller half of the folders of each table that has too many. No row changes."""
+        with self.change() as change:
+            state = change.base
+            for name, (_, folders) in state.tables.items():
+                if len(folders) > max_folders:
+                    sizes = {folder: source_bytes(state.read(name, [folder])) for folder in folders}
+                    smaller = sorted(folders, key=sizes.get)[: len(folders) // 2 + 1]
+                    change.detach(name, smaller)
+                    change.append(name, state.read(name, smaller).hint("rebalance"))
+            if change.tables != state.tables:
+                change.commit()
+
     def publish(self, snapshot: Snapshot) -> bool:
         """Write the snapshot's manifest, unless its version is taken."""
         tables = {
-            name: {"schema": table.schema.jsonValue(), "folders": table.folders}
+            name: {"schema": table.schema.jsonValue(), "folders": _rebased(table.folders, self.folder / "", _HERE)}
             for name, table in snapshot.tables.items()
         }
-        manifest = {"version": snapshot.version, "tables": tables, "marks": snapshot.marks}
-        return self.folder.publish_text(f"commits/{snapshot.version:010d}.json", json.dumps(manifest))
+        manifest = json.dumps({"tables": tables, "marks": snapshot.marks})
+        return self.folder.publish_text(_manifest_name(snapshot.version), manifest)
 
     def unused_folders(self) -> list[str]:
-        """Folders of replaced tables and stopped or still running jobs, for an operator to review and clear."""
+        """Folders of replaced tables and stopped or still running jobs, for an operator to look over and clear."""
         used = {part for table in self.snapshot().tables.values() for path in table.folders for part in path.split("/")}
         return [self.folder / f"data/{name}" for name in self.folder.names("data") if name not in used]
+
+    def _newest_version(self) -> int:
+        """Versions have no gaps, so a few probes find the last one without listing a stream's many commits."""
+
+        def is_missing(version: int) -> bool:
+            return not self.folder.exists(_manifest_name(version))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
+
+
+def _manifest_name(version: int) -> str:
+    return f"commits/{version:010d}.json"
+
+
+def _rebased(folders: Sequence[str], old: str, new: str) -> tuple[str, ...]:
+    return tuple(new + folder.removeprefix(old) if folder.startswith(old) else folder for folder in folders)

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tallyhouse.operators.sizing import spread_for_parsing
 from tallyhouse.schemas import CUSTOMERS, ENTITIES, LANDING_FILES_SCHEMA, ORDERS, Tables
 
 INPUT_SCHEMAS = {
@@ -54,9 +55,9 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 class InputTables(Mapping[str, DataFrame]):
     """Input tables under other names. Each is listed on first use, and keeps the files that it had then."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, inputs: Mapping[str, str]):
+    def __init__(self, inputs: Mapping[str, str], read: Callable[[str], DataFrame]):
         self._inputs = inputs
-        self._read = cache(partial(read_table, spark, data_dir))
+        self._read = cache(read)
 
     def __getitem__(self, name: str) -> DataFrame:
         return self._read(self._inputs[name])
@@ -70,9 +71,10 @@ class InputTables(Mapping[str, DataFrame]):
 
 def raw_tables(spark: SparkSession, data_dir: str) -> Tables:
     """The unvalidated export, by entity name."""
-    return InputTables(spark, data_dir, {entity.name: f"raw_{entity.name}" for entity in ENTITIES})
+    inputs = {entity.name: f"raw_{entity.name}" for entity in ENTITIES}
+    return InputTables(inputs, lambda name: spread_for_parsing(read_table(spark, data_dir, name)))
 
 
 def stored_tables(spark: SparkSession, data_dir: str) -> Tables:
     """What earlier loads left, under the names of the six warehouse tables."""
-    return InputTables(spark, data_dir, STORED_AS)
+    return InputTables(STORED_AS, partial(read_table, spark, data_dir))

@@ -36,7 +36,7 @@ def _stage_batch(files: DataFrame, change: Change) -> None:
     with ExitStack() as caches:
         records = {staging_table(e): caches.enter_context(cached(landed_records(files, e))) for e in ENTITIES}
         flags = union_all(rows.select("file_path", MALFORMED) for rows in records.values())
-        damaged = change.append(LEDGER, _ledger(files, flags)).rows.where("malformed_count > 0")
+        damaged = change.append(LEDGER, _ledger(files, flags)).where("malformed_count > 0")
         sound = {table: orphans(rows, damaged, ["file_path"]).drop(MALFORMED) for table, rows in records.items()}
         change.append_all(sound)
 

@@ -28,9 +28,6 @@ _STARTING = Lock()
 
 _COMMIT = "_commit"
 
-# A keyed table is compacted at the latest when it has this many folders.
-MAX_FOLDERS = 200
-
 
 def start_stream(
     rows: DataFrame,
@@ -56,6 +53,7 @@ def start_stream(
                 apply(spooled, change)
                 change.marks[mark] = number
                 change.commit()
+        store.compact()
 
     writer = rows.writeStream.outputMode(output_mode).option("checkpointLocation", store.folder / f"streams/{name}")
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
@@ -94,8 +92,8 @@ def _state_on_disk(spark: SparkSession) -> Iterator[None]:
 class KeyedTable:
     """A table with one current row per key, updated without rewriting it for every batch.
 
-    New rows are appended with their commit's number, and readers take each key's newest. The table is compacted when
-    it has doubled, so every row is rewritten only a few times on average.
+    New rows are appended with their commit's number, and readers take each key's newest. Superseded rows are dropped
+    when the table has doubled, so every row is rewritten only a few times on average.
     """
 
     name: str
@@ -110,12 +108,12 @@ class KeyedTable:
         rows = rows.withColumn(_COMMIT, F.lit(change.base.version + 1).cast("bigint"))
         size = change.marks.setdefault(f"size_of_{self.name}", {"compacted": 0, "appended": 0})
         if self.name not in change.base:
-            size.update(compacted=change.append(self.name, rows).count)
-        elif size["appended"] > size["compacted"] or len(change.tables[self.name].folders) >= MAX_FOLDERS:
+            size.update(compacted=change.append(self.name, rows).count())
+        elif size["appended"] > size["compacted"]:
             merged = self._newest(change.base[self.name].unionByName(rows))
-            size.update(compacted=change.replace(self.name, merged).count, appended=0)
+            size.update(compacted=change.replace(self.name, merged).count(), appended=0)
         else:
-            size["appended"] += change.append(self.name, rows).count
+            size["appended"] += change.append(self.name, rows).count()
 
     def _newest(self, rows: DataFrame, keys: DataFrame | None = None) -> DataFrame:
         return first_per_key(rows if keys is None else matching(rows, keys, keys.columns), self.key, [F.desc(_COMMIT)])

@@ -23,7 +23,6 @@ def spark(tmp_path_factory):
             # The suite is thousands of tiny jobs, which never repay the optimising JIT compiler.
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-            "spark.sql.codegen.cache.maxEntries": "5000",
         },
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -49,9 +49,11 @@ def test_numbers(spark, ansi):
         assert_reads(parse_number, {text: Decimal(value) for text, value in numbers.items()}, unreadable)
 
 
-def test_ids_are_whole_and_fit_64_bits():
-    ids = {"007": 7, "7.0": 7, "1e2": 100, str(2**63 - 1): 2**63 - 1, str(-(2**63)): -(2**63)}
-    assert_reads(parse_id, ids, ["7.5", str(2**63), "#REF"])
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_ids_are_whole_and_fit_64_bits(spark, ansi):
+    ids = {"007": 7, "7.0": 7, "-0.0": 0, "1e2": 100, str(2**63 - 1): 2**63 - 1, str(-(2**63)): -(2**63)}
+    with settings(spark, {"spark.sql.ansi.enabled": ansi}):
+        assert_reads(parse_id, ids, ["7.5", "1e-17", "1e-18", str(2**63), "#REF"])
 
 
 def test_quantities_are_cut_toward_zero():
@@ -133,7 +135,7 @@ def test_guesses_recover_what_other_formats_wrote():
         "4.5.2025": at("2025-05-04"),
         "Sept 1 2025 12:05 am": at("2025-09-01T00:05"),
     }
-    expected |= dict.fromkeys([None, "", "soon", "31/02/2025", "0000-00-00", "2025-03-25 14:30 XYZ", "2025-03-25 25:61"])
+    expected |= dict.fromkeys([None, "", "soon", "31/02/2025", "0000-00-00", "2025-3-5 14:30 XYZ", "2025-3-5 25:61"])
     guesses = guess_times(frame([(text,) for text in expected], "text string"), "text")
     assert dict(rows_of(guesses.select("text", "guessed_ts"))) == expected
 

@@ -129,7 +129,7 @@ def read_back(spark, database, table):
 
 def test_values_reach_the_database_unchanged_and_once_even_if_written_twice(spark, database, monkeypatch):
     stage_rows = sink.stage_rows
-    monkeypatch.setattr(sink, "stage_rows", lambda *arguments: [stage_rows(*arguments) for _ in range(2)])
+    monkeypatch.setattr(sink, "stage_rows", lambda *arguments: max(stage_rows(*arguments) for _ in range(2)))
     name = "Ж😀'\n" * 20_000
     sources = export(
         [customer(name=name, country=None)],

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from tallyhouse.models import categories, forecast, lost_orders, segments
 from tallyhouse.plans import estimates
 from tallyhouse.queries import analytics, models
-from tallyhouse.schemas import CUSTOMERS, ORDER_ITEMS, ORDERS
-from tallyhouse.sources.tables import read_table, read_tables
+from tallyhouse.schemas import CUSTOMERS, ENTITIES, ORDER_ITEMS, ORDERS
+from tallyhouse.sources.tables import read_table, stored_tables
 from tests.support import (
     assert_same_rows,
     at,
@@ -48,7 +48,8 @@ def test_segments_explain_most_of_the_variance(spark):
 def test_segments_of_fewer_customers_than_segments(totals, expected):
     customers = frame([stored_customer(n) for n in range(4)], CUSTOMERS.schema)
     orders = frame([stored_order(n, n, total=total) for n, total in enumerate(totals)], ORDERS.schema)
-    assert_same_rows(segments.segment_customers(customers, orders).select("customer_id", "segment"), enumerate(expected))
+    segmented = segments.segment_customers(customers, orders)
+    assert_same_rows(segmented.select("customer_id", "segment"), enumerate(expected))
 
 
 def test_risk_ranks_and_matches_later_losses(spark):
@@ -60,7 +61,7 @@ def test_risk_ranks_and_matches_later_losses(spark):
 
 
 def test_risk_ignores_the_status_of_scored_orders(spark, awkward_folder):
-    customers, orders, items = read_tables(spark, awkward_folder, "stored_customers", "stored_orders", "stored_order_items")
+    customers, orders, items = (stored_tables(spark, awkward_folder)[entity.name] for entity in ENTITIES)
     cutoff = at("2025-03-03")
     later = F.col("order_ts") >= cutoff
     flipped = orders.withColumn("status", F.when(later, "refunded").otherwise(F.col("status")))
@@ -101,7 +102,7 @@ def test_most_known_categories_are_predicted(spark):
 
 def test_a_sku_never_votes_for_itself():
     def impute(*lines):
-        items = [stored_item(line_no=n, sku=sku, category=category, price="0") for n, (sku, category) in enumerate(lines)]
+        items = [stored_item(10, n, sku, price="0", category=category) for n, (sku, category) in enumerate(lines)]
         return categories.impute_sku_categories(frame(items, ORDER_ITEMS.schema))
 
     assert_same_rows(impute((" a-1", "Toys "), ("A-1", "toys"), ("A-1", "Home")), [("A-1", "toys", None)])

@@ -1,5 +1,6 @@
 """The general operators against brute force, with one key on a third of the rows."""
 
+import re
 from collections import Counter, defaultdict
 from itertools import accumulate, combinations, product
 from random import Random
@@ -11,11 +12,13 @@ from tallyhouse.operators import components, windows
 from tallyhouse.operators.baskets import frequent_pairs
 from tallyhouse.operators.dedup import flag_first
 from tallyhouse.operators.frames import conform
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import flag_matching, lookup
 from tallyhouse.operators.ranks import top_ranks
+from tallyhouse.operators.sizing import MAX_PARSING_TASKS, spread_for_parsing
 from tallyhouse.operators.typos import one_edit_pairs
 from tallyhouse.schemas import ORDER_ITEMS
-from tests.support import assert_same_rows, frame, rows_of, settings
+from tallyhouse.sources.tables import read_table
+from tests.support import assert_same_rows, data_folder, frame, rows_of, settings
 
 
 def largest_task_share(rows) -> float:
@@ -40,11 +43,20 @@ def test_salting_spreads_identical_rows_and_null_keys(spark, as_if_large):
     assert largest_task_share(lookup(facts, dimension, ["key"], "left")) < 1 / 4
 
 
-def test_small_facts_never_shuffle_a_large_dimension(spark):
-    dimension = spark.range(3_000_000).selectExpr("id AS key", "-id AS value")
-    joined = lookup(frame([(5,), (5,), (-1,)], "key bigint"), dimension, ["key"], "left")
-    assert_same_rows(joined, [(5, -5), (5, -5), (-1, None)])
-    assert "hashpartitioning" not in joined._jdf.queryExecution().executedPlan().toString()
+def test_small_facts_narrow_a_large_table_before_anything_is_shuffled(spark):
+    stored = spark.range(3_000_000).toDF("key")
+    flagged = flag_matching(frame([(5,), (5,), (-1,)], "key bigint"), stored, ["key"], "is_stored")
+    assert_same_rows(flagged, [(5, True), (5, True), (-1, False)])
+    plan = flagged._jdf.queryExecution().executedPlan().toString()
+    above_the_table = re.findall(r"BroadcastHashJoin|Exchange", plan[: plan.index("Range (")])
+    assert above_the_table[-1] == "BroadcastHashJoin"
+
+
+def test_a_lone_file_of_a_few_megabytes_is_dealt_out_evenly(spark):
+    tiny, lone = (read_table(spark, data_folder(scale), "raw_orders") for scale in ("sf0.001", "sf0.1"))
+    assert spread_for_parsing(tiny) is tiny
+    tasks = min(spark.sparkContext.defaultParallelism, MAX_PARSING_TASKS)
+    assert largest_task_share(spread_for_parsing(lone).select("currency")) < 1.1 / tasks
 
 
 def test_one_of_many_identical_rows_wins_and_none_pile_up(spark, as_if_large):
@@ -55,7 +67,8 @@ def test_one_of_many_identical_rows_wins_and_none_pile_up(spark, as_if_large):
 
 def test_sliced_windows_equal_whole_windows(as_if_large):
     random = Random(1)
-    rows = [(random.choice(["hot", "hot", None, f"k{random.randrange(20)}"]), n, random.randrange(9)) for n in range(200)]
+    keys = [random.choice(["hot", "hot", None, f"k{random.randrange(20)}"]) for _ in range(200)]
+    rows = [(key, n, random.randrange(9)) for n, key in enumerate(keys)]
     groups, expected = defaultdict(list), []
     for key, n, value in rows:
         groups[key].append((n, value))
@@ -73,7 +86,8 @@ def test_sliced_windows_equal_whole_windows(as_if_large):
         total=windows.group_sum("value"),
     )
     assert sliced.sliced.where("key = 'hot'").select("_slice").distinct().count() > 2
-    assert_same_rows(computed.rows.selectExpr("n", "before.n AS b", "after.n AS a", "so_far", "head.n AS h", "total"), expected)
+    flat = computed.rows.selectExpr("n", "before.n AS before", "after.n AS after", "so_far", "head.n AS head", "total")
+    assert_same_rows(flat, expected)
 
 
 def test_a_long_range_is_expanded_in_many_tasks(monkeypatch):
@@ -92,8 +106,9 @@ def test_top_ranks_keep_ties_and_leave_gaps():
 @pytest.mark.parametrize("links_per_contraction", [1, 10_000])
 def test_components_of_a_shuffled_chain_a_hub_and_a_cycle(spark, monkeypatch, links_per_contraction):
     chain = Random(2).sample(range(-20, 20), 40)
-    edges = [*zip(chain, chain[1:]), *[(150, n) for n in range(100, 130)], (201, 202), (202, 200), (200, 201), (7000, 7000)]
-    expected = [(n, -20) for n in range(-19, 20)] + [(n, 100) for n in [*range(101, 130), 150]] + [(201, 200), (202, 200)]
+    hub, cycle = [(130, n) for n in range(100, 130)], [(201, 202), (202, 200), (200, 201)]
+    edges = [*zip(chain, chain[1:]), *hub, *cycle, (7000, 7000)]
+    expected = [(n, root) for root, last in ((-20, 19), (100, 130), (200, 202)) for n in range(root + 1, last + 1)]
     monkeypatch.setattr(components, "BATCHES_PER_CONTRACTION", 1)
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": str(links_per_contraction)}):
         assert_same_rows(components.connected_components(frame(edges * 2, "a bigint, b bigint"), "a", "b"), expected)

@@ -26,7 +26,8 @@ def explain(spark, capsys):
     ["order_items_clean", "scan_customers_csv", "scan_orders_jsonl", "top_skus", "top_customers", "warehouse_totals"],
 )
 def test_no_python_and_no_cross_join(explain, name):
-    assert not re.search("EvalPython|InPandas|InArrow|Cartesian|NestedLoop", explain(name, session_settings=AS_IF_LARGE))
+    plan = explain(name, session_settings=AS_IF_LARGE)
+    assert not re.search("EvalPython|InPandas|InArrow|Cartesian|NestedLoop", plan)
 
 
 @pytest.mark.parametrize("name", ["top_skus", "top_customers", "sku_ranks", "customer_spend_ranks"])
@@ -53,6 +54,10 @@ def test_scans_read_only_the_columns_they_need(explain):
     assert set(re.findall("ReadSchema: (.*)", explain("approx_orphan_screen"))) == {"struct<order_id:string>"}
 
 
+def test_a_filter_on_the_reason_does_not_parse_again(explain):
+    assert explain("orders_clean").count("as timestamp)") == 1
+
+
 def test_rank_limits_apply_before_the_shuffle(explain):
     assert re.search(r"rank\(revenue#\d+\), 3, Partial", explain("top_skus_by_country"))
 
@@ -60,6 +65,7 @@ def test_rank_limits_apply_before_the_shuffle(explain):
 @pytest.mark.parametrize(
     "name", ["customers_clean", "orders_clean", "order_items_clean", "constraint_audit", "scan_orders_jsonl"]
 )
-def test_generated_parsing_code_is_small_enough_to_be_compiled(explain, name):
-    code = explain(name, "codegen", {"spark.sql.adaptive.enabled": "false"})
+@pytest.mark.parametrize("size", [{}, AS_IF_LARGE], ids=["small", "large"])
+def test_generated_parsing_code_is_small_enough_to_be_compiled(explain, name, size):
+    code = explain(name, "codegen", {"spark.sql.adaptive.enabled": "false", **size})
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < JIT_METHOD_LIMIT

@@ -53,6 +53,7 @@ JSON_LINES = [
     '{"total_amount": NaN}',
     '{"extra": [NaN], "order_id": 1}',
     '{"status": "a\tb"}',
+    '{"status": "a\t}',
 ]
 
 ENTITY_NAMED = {entity.name: entity for entity in ENTITIES}
@@ -61,7 +62,8 @@ ENTITY_NAMED = {entity.name: entity for entity in ENTITIES}
 @pytest.fixture(scope="module")
 def files():
     """The sample deliveries, and the awkward files above."""
-    contents = [("order_items", text) for text in CSV_FILES] + [("orders", MARK + "\n".join(JSON_LINES)), ("notes", "x")]
+    contents = [("order_items", text) for text in CSV_FILES]
+    contents += [("orders", MARK + "\n".join(JSON_LINES)), ("notes", "x")]
     awkward = [(f"awkward/{n}", date(2025, 1, 1), *content) for n, content in enumerate(contents)]
     return rows_of(run_duckdb(data_folder("sf0.01"), "FROM landing_files")) + awkward
 
@@ -102,7 +104,7 @@ def test_header_drift(spark, files, folder):
     for (name, header), days in deliveries.items():
         wanted = ENTITY_NAMED[name].columns
         missing, extra = tuple(sorted({*wanted} - {*header})), tuple(sorted({*header} - {*wanted}))
-        reordered = [column for column in header if column in wanted] != [column for column in wanted if column in header]
+        reordered = [one for one in header if one in wanted] != [one for one in wanted if one in header]
         expected.append((name, ",".join(header), len(days), min(days), missing, extra, reordered))
     assert_same_rows(intake.file_header_drift(spark, folder), expected)
 

@@ -1,11 +1,12 @@
 """Tables that change together, and the shared scratch folder."""
 
+import shutil
 from pathlib import Path
 
 import pytest
 
 from tallyhouse.sources import folders
-from tallyhouse.sources.store import ConcurrentChange
+from tallyhouse.sources.store import ConcurrentChange, TableStore
 from tallyhouse.streaming.sink import KeyedTable
 from tests.support import assert_same_rows, frame, rows_of
 
@@ -49,6 +50,28 @@ def test_a_table_keeps_its_schema(store):
         store.save("a", frame([("1",)], "n string"), append=True)
 
 
+def test_every_version_is_found(store):
+    for version in range(1, 19):
+        with store.change() as change:
+            change.commit()
+        assert store.snapshot().version == version
+
+
+def test_a_copied_store_reads_its_own_files(spark, store, tmp_path):
+    store.save("a", numbers(1))
+    copy = TableStore(spark, shutil.copytree(tmp_path / "store", tmp_path / "copy")).snapshot()["a"]
+    assert rows_of(copy) == [(1,)] and all("/copy/" in path for path in copy.inputFiles())
+
+
+def test_compacting_merges_the_small_folders(store):
+    for rows in (range(1000), [-1], [-1]):
+        store.save("a", numbers(*rows), append=True)
+    largest, *_ = store.snapshot().tables["a"].folders
+    store.compact(max_folders=2)
+    assert store.snapshot().tables["a"].folders[:-1] == (largest,)
+    assert_same_rows(store.snapshot()["a"], [(n,) for n in [-1, -1, *range(1000)]])
+
+
 def test_a_keyed_table_compacts_itself(store):
     table = KeyedTable("scores", ["key"])
     for value in range(5):

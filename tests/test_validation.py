@@ -6,7 +6,13 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.quarantine import Rule, quarantine_all, split, split_by_rules
-from tallyhouse.plans.validation import Options, validate_customers, validate_export, validate_order_items, validate_orders
+from tallyhouse.plans.validation import (
+    Options,
+    validate_customers,
+    validate_export,
+    validate_order_items,
+    validate_orders,
+)
 from tallyhouse.schemas import CUSTOMERS, ENTITIES, ORDER_ITEMS, ORDERS, REASON
 from tests.support import assert_same_rows, at, customer, export, frame, item, order, rows_of
 
@@ -128,7 +134,8 @@ def test_split_keeps_types_on_one_side_and_text_on_the_other():
     passed, quarantined = split(typed_rows(), F.col("active"), "inactive", "accounts")
     assert passed.schema == typed_rows().schema
     assert rows_of(passed) == [(1, 2.5, True)]
-    assert rows_of(quarantined) == [("2", None, "false", "inactive", "accounts"), ("3", "1.0", None, "inactive", "accounts")]
+    as_text = [("2", None, "false"), ("3", "1.0", None)]
+    assert rows_of(quarantined) == [(*row, "inactive", "accounts") for row in as_text]
 
 
 def test_split_where_all_pass_or_all_fail():
