@@ -6,6 +6,8 @@ in `<table>_changes`. All three are published together.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 
 from tallyhouse.jobs.warehouse import Warehouse
@@ -21,6 +23,7 @@ from tallyhouse.plans.changes import (
 )
 from tallyhouse.plans.validation import DEFAULTS, Options
 from tallyhouse.schemas import CUSTOMERS, ORDERS, Entity
+from tallyhouse.sources.folders import spooled
 from tallyhouse.sources.store import Change, Snapshot
 
 
@@ -48,7 +51,8 @@ def upsert_customers(feed: DataFrame, warehouse: Warehouse, options: Options = D
     with warehouse.change() as change:
         messages = judge_customer_messages(feed, options)
         claims = judge_email_claims(messages, change.base[CUSTOMERS.name])
-        with cached(claims.rows):
+        with spooled(claims.typed) as decided:
+            claims = replace(claims, typed=decided)
             set_aside(change, CUSTOMERS, messages.rejected(*ENVELOPE).union(claims.rejected(*ENVELOPE)))
             _merge(change, CUSTOMERS, claims.clean())
         return _labelled(change.commit(), CUSTOMERS)

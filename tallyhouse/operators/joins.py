@@ -7,12 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.sizing import is_small
+from tallyhouse.operators.sizing import is_small, shuffle_partitions
 
-# Keys are weighed in this many hash buckets, which bounds the rows of the broadcast table of hot buckets.
-KEY_BUCKETS = 8192
+# Keys are weighed in hash buckets: several per shuffle partition, within these bounds. The upper one also bounds the
+# rows of the broadcast table of hot buckets.
+MIN_BUCKETS, MAX_BUCKETS = 2**13, 2**20
 
-# A join task gets at most this many average buckets' worth of one key.
+# One salt takes this many average buckets' worth of a hot key, which is no more than an average partition.
 BUCKETS_PER_SALT = 4
 
 
@@ -43,13 +44,14 @@ def _salted_join(facts: DataFrame, dimension: DataFrame, on: list[str], how: str
     """
     if facts.select(*on).dtypes != dimension.select(*on).dtypes:
         raise TypeError(f"The join keys {on} must have the same types on both sides.")
-    bucket = F.pmod(F.xxhash64(*on), F.lit(KEY_BUCKETS))
+    buckets = min(max(BUCKETS_PER_SALT * shuffle_partitions(facts), MIN_BUCKETS), MAX_BUCKETS)
+    bucket = F.pmod(F.xxhash64(*on), F.lit(buckets))
     hot = (
         facts.groupBy(bucket.alias("_bucket"))
         .agg(F.count("*").alias("weight"))
         .selectExpr("sum(weight) AS total", "collect_list(struct(_bucket, weight)) AS buckets")
         .selectExpr("total", "inline(buckets)")
-        .selectExpr("_bucket", f"ceil(weight / (total * {BUCKETS_PER_SALT} / {KEY_BUCKETS} + 1)) AS _salts")
+        .selectExpr("_bucket", f"ceil(weight / (total * {BUCKETS_PER_SALT} / {buckets} + 1)) AS _salts")
         .where("_salts > 1")
     )
 

@@ -23,6 +23,10 @@ def is_small(rows: DataFrame) -> bool:
     return source_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread_for_parsing(rows: DataFrame) -> DataFrame:
     """Deal out a single file of a few megabytes, which one task would parse alone. Larger inputs are not shuffled."""
     size = source_bytes(rows)

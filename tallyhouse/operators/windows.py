@@ -14,6 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.sizing import shuffle_partitions
 from tallyhouse.sources.folders import materialize
 
 _GROUP, _SLICE = "_group", "_slice"
@@ -140,5 +141,5 @@ def expand_range(rows: DataFrame, first: Column, last: Column, name: str) -> Dat
     """Repeat each row once per whole number from `first` to `last`. A long range is shared out among tasks."""
     chunks = rows.where(first <= last).withColumn("_from", F.explode(F.sequence(first, last, F.lit(RANGE_CHUNK))))
     numbers = F.sequence("_from", F.least(F.col("_from") + (RANGE_CHUNK - 1), last))
-    spread = chunks.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *chunks.columns)
+    spread = chunks.repartition(shuffle_partitions(rows), *chunks.columns)
     return spread.withColumn(name, F.explode(numbers)).drop("_from")

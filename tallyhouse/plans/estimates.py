@@ -16,13 +16,18 @@ from tallyhouse.schemas import MONEY
 SKETCH_BITS = 14
 
 # A quantile's place is off by at most the number of rows over this.
-QUANTILE_ACCURACY = 10_000
+QUANTILE_ACCURACY = 4000
+
+# Each reading task makes a summary per group, and one task merges a group's summaries, so their number is bounded.
+MAX_READING_TASKS = 8192
 
 
 def monthly_buyer_sketches(orders: DataFrame) -> DataFrame:
     """Per UTC month, the number of orders and a HyperLogLog `sketch` of who placed them."""
-    return orders.groupBy(utc_month("order_ts").alias("month_start")).agg(
-        F.count("*").alias("orders_count"), F.hll_sketch_agg("customer_id", SKETCH_BITS).alias("sketch")
+    return (
+        orders.coalesce(MAX_READING_TASKS)
+        .groupBy(utc_month("order_ts").alias("month_start"))
+        .agg(F.count("*").alias("orders_count"), F.hll_sketch_agg("customer_id", SKETCH_BITS).alias("sketch"))
     )
 
 
@@ -46,10 +51,9 @@ def buyers_between(sketches: DataFrame, first_month: date, last_month: date) ->
 def order_value_quantiles(orders: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
     """Estimated quantiles of order value per currency. Each is a total that occurs, since whole cents are sketched."""
     cents = (F.col("total_amount") * 100).cast("bigint")
-    sketched = orders.groupBy("currency").agg(
-        F.count("*").alias("orders_count"),
-        F.percentile_approx(cents, [percent / 100 for percent in percents], QUANTILE_ACCURACY).alias("cents"),
-    )
+    estimate = F.percentile_approx(cents, [percent / 100 for percent in percents], QUANTILE_ACCURACY)
+    by_currency = orders.coalesce(MAX_READING_TASKS).groupBy("currency")
+    sketched = by_currency.agg(F.count("*").alias("orders_count"), estimate.alias("cents"))
     quantiles = F.inline(F.arrays_zip(F.lit(list(percents)).alias("percent"), "cents"))
     amount = (F.col("cents").cast("decimal(20,0)") / 100).cast(MONEY)
     return sketched.select("currency", "orders_count", quantiles).select(
@@ -64,7 +68,7 @@ def dominant_values(rows: DataFrame, column: str, percent: float = 1) -> DataFra
     so the column's distinct values are never shuffled.
     """
     values = rows.select(F.col(column).alias("value")).where("value IS NOT NULL")
-    candidates = values.freqItems(["value"], percent / 200).scalar()
+    candidates = values.coalesce(MAX_READING_TASKS).freqItems(["value"], percent / 200).scalar()
     candidate = F.when(F.array_contains(candidates, F.col("value")), F.col("value"))
     counts = values.select(candidate.alias("value")).groupBy("value").agg(F.count("*").alias("estimated_rows"))
     return (

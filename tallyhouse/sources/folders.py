@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import lru_cache
 from uuid import uuid4
 
@@ -80,25 +81,45 @@ class OwnFolder(Folder):
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new path that every executor can reach and that lasts until the application ends."""
+    return _scratch_root(spark) / f"{label}-{uuid4().hex}"
+
+
+def materialize(rows: DataFrame, label: str) -> DataFrame:
+    """Compute `rows` once into shared storage and read them back.
+
+    This cuts the lineage in a way that survives lost executors, and tells the optimizer the true size.
+    """
+    return write_and_read(rows, scratch_path(rows.sparkSession, label))
+
+
+@contextmanager
+def spooled(rows: DataFrame, reader: SparkSession | None = None) -> Iterator[DataFrame]:
+    """`materialize` for the time of a block only, as long-running jobs need it."""
+    spark = reader or rows.sparkSession
+    spool = OwnFolder(spark, _scratch_root(spark).path, "spool")
+    try:
+        yield write_and_read(rows, spool.path, reader=spark)
+    finally:
+        spool.discard()
+
+
+def write_and_read(
+    rows: DataFrame, path: str, partition_by: Sequence[str] = (), reader: SparkSession | None = None
+) -> DataFrame:
+    """Write `rows` to a new Parquet folder and read that, in their own session unless another `reader` is given."""
+    rows.write.partitionBy(*partition_by).parquet(path)
+    return (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)
+
+
+def _scratch_root(spark: SparkSession) -> Folder:
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not shared and not runs_on_one_machine(spark):
         raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
-    return _scratch_root(spark, shared or f"file:{tempfile.gettempdir()}") / f"{label}-{uuid4().hex[:12]}"
+    return _own_part_of(spark, shared or f"file:{tempfile.gettempdir()}")
 
 
 @lru_cache(maxsize=8)
-def _scratch_root(spark: SparkSession, shared: str) -> Folder:
+def _own_part_of(spark: SparkSession, shared: str) -> Folder:
     root = OwnFolder(spark, shared, "tallyhouse")
     root.discard_at_exit()
     return root
-
-
-def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute `rows` once into shared storage and read them back.
-
-    This cuts the lineage in a way that survives lost executors, and tells the optimizer the true size.
-    """
-    spark = rows.sparkSession
-    path = scratch_path(spark, label)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)

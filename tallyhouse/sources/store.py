@@ -28,7 +28,7 @@ from tallyhouse.operators.frames import summary_frame
 from tallyhouse.operators.joins import matching
 from tallyhouse.operators.sizing import source_bytes
 from tallyhouse.session import in_parallel
-from tallyhouse.sources.folders import Folder, OwnFolder
+from tallyhouse.sources.folders import Folder, OwnFolder, write_and_read
 
 # `compact` leaves a table alone until it has more folders than this.
 MAX_FOLDERS = 200
@@ -132,8 +132,7 @@ class Change:
         """Write rows for a table and return them as read back. A change writes each table at most once."""
         path = self.folder / name
         self.attach(name, rows.schema, path)
-        rows.write.parquet(path)
-        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+        return write_and_read(rows, path)
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         self.clear(name)

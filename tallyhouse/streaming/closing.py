@@ -22,6 +22,7 @@ from tallyhouse.plans.changes import ENVELOPE, judge_order_messages, latest
 from tallyhouse.plans.validation import DEFAULTS, Options
 from tallyhouse.plans.views import daily_figures
 from tallyhouse.schemas import ORDERS
+from tallyhouse.sources.folders import spooled
 from tallyhouse.sources.store import Change, Snapshot, TableStore
 from tallyhouse.streaming.sink import start_stream
 
@@ -57,7 +58,7 @@ def _close_batch(batch: DataFrame, change: Change, customers: DataFrame, grace:
     messages = judge_order_messages(batch, customers, options)
     closes = F.unix_micros(utc_midnight(utc_date("order_ts") + 1)) + to_micros(grace)
     usable = messages.clean(*ENVELOPE).withColumns({"closes": closes, "freezes": closes})
-    with cached(messages.rows), cached(_flag_late(usable, change.base)) as flagged:
+    with cached(messages.rows), spooled(_flag_late(usable, change.base)) as flagged:
         booked = latest(flagged.where("NOT late"), "order_id").select(*usable.columns)
         is_closed = F.col("closes") <= F.lit(change.marks.get(_CLOCK))
         change.clear(OPEN_ORDERS)

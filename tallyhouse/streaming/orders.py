@@ -18,6 +18,7 @@ from tallyhouse.plans.validation import DEFAULTS, Options, validate_orders
 from tallyhouse.plans.views import daily_figures
 from tallyhouse.schemas import ORDERS, REASON
 from tallyhouse.session import in_parallel
+from tallyhouse.sources.folders import spooled
 from tallyhouse.sources.store import Change, Snapshot, TableStore
 from tallyhouse.streaming.sink import KeyedTable, start_stream
 
@@ -60,7 +61,7 @@ def track_orders(
         known = versions.limit(0)
         if CURRENT_ORDERS.name in change.base:
             known = CURRENT_ORDERS.read(change.base, batch.select(*ORDERS.key))
-        with cached(_fold_versions(versions.unionByName(known))) as current:
+        with spooled(_fold_versions(versions.unionByName(known))) as current:
             steps = [partial(CURRENT_ORDERS.upsert, change, current), partial(_move_figures, change, current, known)]
             in_parallel(store.spark, steps)
 

@@ -17,13 +17,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.operators.dedup import first_per_key
 from tallyhouse.operators.joins import matching
-from tallyhouse.sources.folders import OwnFolder
+from tallyhouse.sources.folders import spooled
 from tallyhouse.sources.store import Change, Snapshot, TableStore
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# No message is dropped as late, so state outgrows the heap, and is too large to upload whole after each batch.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
-# Starting a stream briefly changes a session setting, so streams start one at a time.
+# Starting a stream briefly changes session settings, so streams start one at a time.
 _STARTING = Lock()
 
 _COMMIT = "_commit"
@@ -45,47 +50,35 @@ def start_stream(
     mark = f"last_batch_of_{name}"
 
     def on_batch(batch: DataFrame, number: int) -> None:
-        with _spooled(batch, store) as spooled, store.change() as change:
+        # Writing the batch out first runs stateful operators exactly once, as they must even for a replay. Reading it
+        # back in the caller's session gives the job adaptive execution and the batch's true size.
+        with spooled(batch, store.spark) as written, store.change() as change:
             last = change.marks.get(mark, -1)
             if number < last:
                 raise RuntimeError(f"The checkpoint of {name} is at batch {number}, but its tables hold batch {last}.")
             if number > last:
-                apply(spooled, change)
+                apply(written, change)
                 change.marks[mark] = number
                 change.commit()
         store.compact()
 
     writer = rows.writeStream.outputMode(output_mode).option("checkpointLocation", store.folder / f"streams/{name}")
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _STARTING, _state_on_disk(rows.sparkSession):
+    with _STARTING, _by_default(rows.sparkSession, STATE_SETTINGS):
         return writer.foreachBatch(on_batch).start()
 
 
 @contextmanager
-def _spooled(batch: DataFrame, store: TableStore) -> Iterator[DataFrame]:
-    """The batch as a written table for the time of the block.
-
-    Stateful operators then run exactly once per batch, as they must even for a replay, and joins know its size.
-    """
-    spool = OwnFolder(store.spark, store.folder / "data", "batch")
-    try:
-        batch.write.parquet(spool.path)
-        yield store.spark.read.schema(batch.schema).parquet(spool.path)
-    finally:
-        spool.discard()
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """No message is dropped as late, so state outgrows the heap. Use RocksDB unless the session names a store."""
-    if spark.conf.get(_STATE_STORE, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
+def _by_default(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Apply, for the time of the block, those settings that the session does not make itself."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
     try:
         yield
     finally:
-        spark.conf.unset(_STATE_STORE)
+        for name in unset:
+            spark.conf.unset(name)
 
 
 @dataclass(frozen=True)

@@ -48,7 +48,7 @@ def at(text: str) -> datetime:
 
 
 def frame(rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
-    return summary_frame(SparkSession.active(), rows, schema)
+    return summary_frame(SparkSession.builder.getOrCreate(), rows, schema)
 
 
 # The people and addresses in these rows, and in all tests, are made up.
@@ -100,6 +100,11 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     return [tuple(tuple(value) if isinstance(value, list) else value for value in row) for row in rows]
 
 
+def largest_task_share(rows: DataFrame) -> float:
+    sizes = Counter(task for task, *_ in rows_of(rows.selectExpr("spark_partition_id()", "*")))
+    return max(sizes.values()) / sizes.total()
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: Iterable[tuple]) -> None:
     found, wanted = Counter(rows_of(actual)), Counter(expected)
     surplus, missing = list((found - wanted).items()), list((wanted - found).items())

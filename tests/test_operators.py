@@ -18,12 +18,7 @@ from tallyhouse.operators.sizing import MAX_PARSING_TASKS, spread_for_parsing
 from tallyhouse.operators.typos import one_edit_pairs
 from tallyhouse.schemas import ORDER_ITEMS
 from tallyhouse.sources.tables import read_table
-from tests.support import assert_same_rows, data_folder, frame, rows_of, settings
-
-
-def largest_task_share(rows) -> float:
-    sizes = Counter(task for task, *_ in rows_of(rows.select(F.spark_partition_id(), "*")))
-    return max(sizes.values()) / sizes.total()
+from tests.support import assert_same_rows, data_folder, frame, largest_task_share, rows_of, settings
 
 
 def skewed_facts(spark):

@@ -8,12 +8,12 @@ import pytest
 
 from tallyhouse.queries import intake, streams
 from tallyhouse.schemas import CUSTOMERS, ENTITIES, ORDER_ITEMS, ORDERS
-from tallyhouse.sources.csv_records import read_csv
+from tallyhouse.sources.csv_records import parse_csv_files, read_csv
 from tallyhouse.sources.json_records import read_jsonl
 from tallyhouse.sources.landing import landed_records
 from tallyhouse.sources.tables import read_table
 from tests.plain_readers import csv_rows, records
-from tests.support import assert_same_rows, data_folder, rows_of, run_duckdb, write_tables
+from tests.support import assert_same_rows, data_folder, frame, largest_task_share, rows_of, run_duckdb, write_tables
 
 MARK = "\N{BYTE ORDER MARK}"
 
@@ -96,6 +96,11 @@ def test_json_numbers_keep_every_digit(spark, folder):
     assert_same_rows(orders.select("order_id", "customer_id", "total_amount"), expected)
 
 
+def test_a_very_long_file_is_parsed_by_many_tasks(as_if_large):
+    lines = parse_csv_files(frame([(CSV_FILES[-1],)], "content string"), ORDER_ITEMS.columns)
+    assert largest_task_share(lines) < 1 / 4
+
+
 def test_header_drift(spark, files, folder):
     deliveries, expected = defaultdict(list), []
     for _, day, name, text in files:
