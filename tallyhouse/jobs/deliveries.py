@@ -41,12 +41,14 @@ _STORED_BIT = 1
 class Delivery:
     """What became of one day: `loaded`, or refused as `unreadable`, `violation` or `conflict`.
 
-    `rows_offered` is by table and empty for an unreadable day. `rows_stored` is by entity, after this day.
+    `rows_offered` is by table and empty for an unreadable day. `rows_stored` is by entity, after this day. `causes`
+    tell whoever has to mend a refused day where to look.
     """
 
     outcome: str
     rows_offered: dict[str, int]
     rows_stored: dict[str, int]
+    causes: Sequence[str] = ()
 
 
 def load_deliveries(files: DataFrame, warehouse: Warehouse, options: Options = DEFAULTS) -> dict[date, Delivery]:
@@ -55,16 +57,14 @@ def load_deliveries(files: DataFrame, warehouse: Warehouse, options: Options = D
     Loaded days are recorded in the same commit as their rows, so another run skips them and reports what it recorded.
     Refused days are tried again, since their files may have been mended.
     """
-    entities_sent = dict(known_files(files).groupBy(DAY).agg(F.size(F.collect_set("entity"))).collect())
+    entities_sent = dict(known_files(files).groupBy(DAY).agg(F.collect_set("entity")).collect())
     recorded = warehouse.snapshot().marks.get(_LOADED, {})
     deliveries = {day: Delivery(**recorded[str(day)]) for day in entities_sent if str(day) in recorded}
     pending = sorted(entities_sent.keys() - deliveries.keys())
-    incomplete = {day for day in pending if entities_sent[day] < len(ENTITIES)}
-
     for start in range(0, len(pending), DAYS_PER_PASS):
-        days = pending[start : start + DAYS_PER_PASS]
+        days = {day: entities_sent[day] for day in pending[start : start + DAYS_PER_PASS]}
         with warehouse.change() as change:
-            deliveries |= _load_days(change, files.where(F.col(DAY).isin(days)), days, incomplete, options)
+            deliveries |= _load_days(change, files, days, options)
     return dict(sorted(deliveries.items()))
 
 
@@ -82,42 +82,48 @@ def delivery_ledger(spark: SparkSession, deliveries: dict[date, Delivery]) -> Da
 
 
 def _load_days(
-    change: Change, files: DataFrame, days: Sequence[date], incomplete: set[date], options: Options
+    change: Change, files: DataFrame, entities_sent: dict[date, list[str]], options: Options
 ) -> dict[date, Delivery]:
+    """Stage the days of `entities_sent` together, then decide on them in order."""
+    files = files.where(F.col(DAY).isin(list(entities_sent)))
     staging = Staging(change, options, scope=[DAY])
     for entity in ENTITIES:
         staging.validate(entity, landed_records(files, entity).withColumnRenamed("file_path", SOURCE_FILE))
-    bits = {day: _STORED_BIT << place for place, day in enumerate(days, start=1)}
-    tally, violating, overlaps, rows_stored, _ = in_parallel(
+    bits = {day: _STORED_BIT << place for place, day in enumerate(entities_sent, start=1)}
+    tally, findings, overlaps, rows_stored, _ = in_parallel(
         staging.spark,
         [
             lambda: staging.tally().collect(),
-            lambda: {row[DAY] for row in audit_tables(staging.tables, [DAY]).collect() if row.violations},
+            lambda: audit_tables(staging.tables, [DAY]).where("violations > 0").collect(),
             lambda: _overlaps(staging.tables, change.base, bits),
             lambda: {entity.name: change.base[entity.name].count() for entity in ENTITIES},
             staging.write_quarantine,
         ],
     )
 
-    outcomes, loaded = {}, _STORED_BIT
-    for day in days:
+    deliveries, loaded = {}, _STORED_BIT
+    for day, entities in entities_sent.items():
         report = LoadReport.from_tally(line for line in tally if line[DAY] == day)
-        if day in incomplete or report.breaches:
-            outcomes[day] = Delivery("unreadable", {}, rows_stored)
-        elif day in violating:
-            outcomes[day] = Delivery("violation", report.rows_offered, rows_stored)
-        elif overlaps[day] & loaded:
-            outcomes[day] = Delivery("conflict", report.rows_offered, rows_stored)
+        unsent = [f"{entity.name}: no file" for entity in ENTITIES if entity.name not in entities]
+        causes = {
+            "unreadable": unsent + [f"{breach.table}: malformed records" for breach in report.breaches],
+            "violation": sorted(f"{row.table_name}: {row.constraint_name}" for row in findings if row[DAY] == day),
+            "conflict": ["an id or email is stored already"] if overlaps[day] & loaded else [],
+        }
+        if refusal := next((outcome for outcome, found in causes.items() if found), None):
+            offered = {} if refusal == "unreadable" else report.rows_offered
+            deliveries[day] = Delivery(refusal, offered, rows_stored, causes[refusal])
+            staging.refuse(day)
+            log.warning("The delivery of %s is refused as %s: %s", day, refusal, causes[refusal])
         else:
             loaded |= bits[day]
             rows_stored = {name: rows + report.rows_offered[name] for name, rows in rows_stored.items()}
-            outcomes[day] = Delivery("loaded", report.rows_offered, rows_stored)
+            deliveries[day] = Delivery("loaded", report.rows_offered, rows_stored)
             staging.admit(day)
-            change.marks.setdefault(_LOADED, {})[str(day)] = asdict(outcomes[day])
-        log.info("Delivery of %s: %s", day, outcomes[day].outcome)
+            change.marks.setdefault(_LOADED, {})[str(day)] = asdict(deliveries[day])
     if loaded != _STORED_BIT:
         staging.commit()
-    return outcomes
+    return deliveries
 
 
 def _overlaps(staged: Tables, stored: Snapshot, bits: dict[date, int]) -> dict[date, int]:

@@ -43,7 +43,7 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
 
 
 def scrub_null_tokens(rows: DataFrame, columns: Sequence[str], count_as: str | None = None) -> DataFrame:
-    """Turn `nan`, `None` and the like into nulls in the given text columns, optionally counting them per row.
+    """Turn `nan`, `None` and the like into nulls in the given columns, optionally counting them per row.
 
     The columns are the caller's choice because `Nat` is also a first name.
     """

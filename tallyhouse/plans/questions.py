@@ -42,17 +42,22 @@ BEST_SELLING_SKU = """
     WHERE units_sold = (SELECT max(units_sold) FROM units)
 """
 
-# How much of the top customers' spend was cancelled or refunded after all?
-TOP_CUSTOMER_LOSSES = """
-    WITH losses AS (
-        SELECT customer_id, count(*) AS orders, sum(total_amount) AS spend
-        FROM orders
-        WHERE status IN ('cancelled', 'refunded')
-        GROUP BY customer_id
-    )
-    SELECT spend_rank, customer_id, email, lifetime_spend,
-           coalesce(losses.orders, 0) AS lost_orders,
-           CAST(coalesce(losses.spend, 0) AS DECIMAL(38, 2)) AS lost_spend
-    FROM v_top_customers LEFT JOIN losses USING (customer_id)
-    ORDER BY spend_rank, customer_id
+# How many quarantined rows belong to a record that has been stored since, and how many records are still missing?
+QUARANTINE_BACKLOG = """
+    WITH records (entity, id, line, held) AS (
+        SELECT 'customers', string(customer_id), '', false FROM customers
+        UNION ALL SELECT 'customers', trim(customer_id), '', true FROM quarantine_customers
+        UNION ALL SELECT 'orders', string(order_id), '', false FROM orders
+        UNION ALL SELECT 'orders', trim(order_id), '', true FROM quarantine_orders
+        UNION ALL SELECT 'order_items', string(order_id), string(line_no), false FROM order_items
+        UNION ALL SELECT 'order_items', trim(order_id), trim(line_no), true FROM quarantine_order_items
+    ),
+    keys AS (SELECT entity, count_if(held) AS held_rows, every(held) AS missing FROM records GROUP BY entity, id, line),
+    backlog AS (
+        SELECT entity, sum(IF(missing, 0, held_rows)) AS rows_stored_since, count_if(missing) AS keys_still_missing
+        FROM keys
+        GROUP BY entity
+    ),
+    rejected AS (SELECT entity, sum(rejected_rows) AS quarantined_rows FROM v_quarantine_summary GROUP BY entity)
+    SELECT * FROM rejected JOIN backlog USING (entity) ORDER BY entity
 """

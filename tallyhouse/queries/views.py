@@ -111,8 +111,8 @@ def refresh_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return views.table_sizes(published, DASHBOARD_MEASURES).toDF("dataset", "row_count", "measure")
 
 
-def adhoc_sql(spark: SparkSession, data_dir: str, text: str = questions.TOP_CUSTOMER_LOSSES) -> DataFrame:
-    """Answer read-only SQL over the tables and views; by default, what the top customers cancelled or sent back.
+def adhoc_sql(spark: SparkSession, data_dir: str, text: str = questions.QUARANTINE_BACKLOG) -> DataFrame:
+    """Answer read-only SQL over the tables and views; by default, how much of the quarantine still matters.
 
     `:today` stands for the UTC date of the latest order.
     """

@@ -11,23 +11,37 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
-# No result depends on these; they suit large loads and long-running streams.
-RECOMMENDED_SETTINGS = {
+# No result depends on any of these settings. The first ones are fixed when the session starts.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# These suit large loads, and yield to whatever the cluster or `spark-submit` sets.
+DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
-    """A session with the recommended settings. Without `master`, `spark-submit` decides where it runs."""
-    builder = SparkSession.builder.appName("tallyhouse").config(map=RECOMMENDED_SETTINGS | (settings or {}))
-    return (builder.master(master) if master else builder).getOrCreate()
+    """A session in which `settings` override all others. Without `master`, `spark-submit` decides where it runs."""
+    builder = SparkSession.builder.appName("tallyhouse").config(map=STARTUP_SETTINGS | (settings or {}))
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    set_if_unset(spark, DEFAULT_SETTINGS)
+    return spark
+
+
+def set_if_unset(spark: SparkSession, settings: dict[str, str]) -> list[str]:
+    """Apply those settings that the session does not make itself, and return their names."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    return unset
 
 
 def runs_on_one_machine(spark: SparkSession) -> bool:

@@ -24,7 +24,7 @@ from tallyhouse.plans.views import daily_figures
 from tallyhouse.schemas import ORDERS
 from tallyhouse.sources.folders import spooled
 from tallyhouse.sources.store import Change, Snapshot, TableStore
-from tallyhouse.streaming.sink import start_stream
+from tallyhouse.streaming.sink import Lookup, as_of_now, start_stream
 
 CLOSED_DAYS = "closed_days"
 CLOSED_ORDERS = "closed_orders"
@@ -40,7 +40,7 @@ _CLOCK = "closing_clock"
 
 def close_days(
     feed: DataFrame,
-    customers: DataFrame,
+    customers: Lookup,
     store: TableStore,
     grace: timedelta = GRACE,
     options: Options = DEFAULTS,
@@ -50,12 +50,12 @@ def close_days(
     return start_stream(feed.dropDuplicates(["message_id"]), store, "close_days", apply, every)
 
 
-def _close_batch(batch: DataFrame, change: Change, customers: DataFrame, grace: timedelta, options: Options) -> None:
+def _close_batch(batch: DataFrame, change: Change, customers: Lookup, grace: timedelta, options: Options) -> None:
     newest = batch.agg(F.unix_micros(F.max("sent_at"))).first()[0]
     if newest is not None:
         change.marks[_CLOCK] = max(newest, change.marks.get(_CLOCK, newest))
 
-    messages = judge_order_messages(batch, customers, options)
+    messages = judge_order_messages(batch, as_of_now(customers), options)
     closes = F.unix_micros(utc_midnight(utc_date("order_ts") + 1)) + to_micros(grace)
     usable = messages.clean(*ENVELOPE).withColumns({"closes": closes, "freezes": closes})
     with cached(messages.rows), spooled(_flag_late(usable, change.base)) as flagged:

@@ -14,7 +14,7 @@ from tallyhouse.operators.joins import lookup, orphans
 from tallyhouse.plans.validation import DEFAULTS, Options, screen_customers
 from tallyhouse.schemas import REASON
 from tallyhouse.sources.store import Change, Snapshot, TableStore
-from tallyhouse.streaming.sink import KeyedTable, start_stream
+from tallyhouse.streaming.sink import KeyedTable, Lookup, as_of_now, start_stream
 
 EARLIEST_SIGNUPS = KeyedTable("earliest_signups", ["email"])
 HOURLY_REJECTS = KeyedTable("hourly_rejects", ["hour_start"])
@@ -81,7 +81,7 @@ def watch_rejects(feed: DataFrame, store: TableStore, percent: int = 5, every: s
 def await_customers(
     order_feed: DataFrame,
     customer_feed: DataFrame,
-    stored_customers: DataFrame,
+    stored_customers: Lookup,
     store: TableStore,
     patience: timedelta = timedelta(hours=24),
     every: str | None = None,
@@ -95,7 +95,7 @@ def await_customers(
     feeds = {"order": order_feed.select("message_id", "order_id", *columns), "customer": customer_feed.select(*columns)}
 
     def hold(batch: DataFrame, change: Change) -> None:
-        with cached(orphans(batch, stored_customers, ["customer_id"])) as unknown:
+        with cached(orphans(batch, as_of_now(stored_customers), ["customer_id"])) as unknown:
             orders = unknown.where("kind = 'order'").select("message_id", "order_id", *columns)
             sightings = unknown.where("kind = 'customer'").select(*columns)
             if HELD_ORDERS.name in change.base:

@@ -20,7 +20,7 @@ from tallyhouse.schemas import ORDERS, REASON
 from tallyhouse.session import in_parallel
 from tallyhouse.sources.folders import spooled
 from tallyhouse.sources.store import Change, Snapshot, TableStore
-from tallyhouse.streaming.sink import KeyedTable, start_stream
+from tallyhouse.streaming.sink import KeyedTable, Lookup, as_of_now, start_stream
 
 CLEAN_MESSAGES = "clean_order_messages"
 REJECTED_MESSAGES = "rejected_order_messages"
@@ -29,12 +29,12 @@ DAILY_FIGURES = "daily_figures"
 
 
 def route_messages(
-    feed: DataFrame, customers: DataFrame, store: TableStore, options: Options = DEFAULTS, every: str | None = None
+    feed: DataFrame, customers: Lookup, store: TableStore, options: Options = DEFAULTS, every: str | None = None
 ) -> StreamingQuery:
     """Write each message once: typed if it passes validation, else as sent with its reason."""
 
     def route(batch: DataFrame, change: Change) -> None:
-        verdicts = validate_orders(batch, customers, options)
+        verdicts = validate_orders(batch, as_of_now(customers), options)
         with cached(verdicts.rows):
             clean, rejected = verdicts.clean(*ENVELOPE), verdicts.rejected(*ENVELOPE)
             change.append_all({CLEAN_MESSAGES: clean, REJECTED_MESSAGES: rejected})
@@ -51,12 +51,12 @@ def routed_messages(snapshot: Snapshot) -> DataFrame:
 
 
 def track_orders(
-    feed: DataFrame, customers: DataFrame, store: TableStore, options: Options = DEFAULTS, every: str | None = None
+    feed: DataFrame, customers: Lookup, store: TableStore, options: Options = DEFAULTS, every: str | None = None
 ) -> StreamingQuery:
     """Keep each order's newest usable version, and the daily figures of those versions, in step."""
 
     def track(batch: DataFrame, change: Change) -> None:
-        usable = judge_order_messages(batch, customers, options).clean(*ENVELOPE)
+        usable = judge_order_messages(batch, as_of_now(customers), options).clean(*ENVELOPE)
         versions = usable.withColumn("version_count", F.lit(1))
         known = versions.limit(0)
         if CURRENT_ORDERS.name in change.base:

@@ -17,9 +17,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.operators.dedup import first_per_key
 from tallyhouse.operators.joins import matching
+from tallyhouse.session import set_if_unset
 from tallyhouse.sources.folders import spooled
 from tallyhouse.sources.store import Change, Snapshot, TableStore
 
+# A table that batches are checked against: a fixed one, or a function that reads it anew for each batch.
+Lookup = DataFrame | Callable[[], DataFrame]
+
 # No message is dropped as late, so state outgrows the heap, and is too large to upload whole after each batch.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -64,20 +68,21 @@ def start_stream(
 
     writer = rows.writeStream.outputMode(output_mode).option("checkpointLocation", store.folder / f"streams/{name}")
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _STARTING, _by_default(rows.sparkSession, STATE_SETTINGS):
+    with _STARTING, _state_settings(rows.sparkSession):
         return writer.foreachBatch(on_batch).start()
 
 
+def as_of_now(table: Lookup) -> DataFrame:
+    return table() if callable(table) else table
+
+
 @contextmanager
-def _by_default(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply, for the time of the block, those settings that the session does not make itself."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    applied = set_if_unset(spark, STATE_SETTINGS)
     try:
         yield
     finally:
-        for name in unset:
+        for name in applied:
             spark.conf.unset(name)
 
 

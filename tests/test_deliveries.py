@@ -22,7 +22,7 @@ def delivery(day: int, customers=(), orders=(), items=()) -> list[tuple]:
 
 def outcomes(files, warehouse):
     days = deliveries.load_deliveries(frame(files, LANDING_FILES_SCHEMA), warehouse)
-    return [(result.outcome, result.rows_stored["customers"]) for result in days.values()]
+    return [(result.outcome, result.rows_stored["customers"], *result.causes) for result in days.values()]
 
 
 def test_days_are_judged_in_order_and_a_restart_loads_none_twice(warehouse, monkeypatch):
@@ -36,8 +36,15 @@ def test_days_are_judged_in_order_and_a_restart_loads_none_twice(warehouse, monk
         delivery(6, [customer("1", country="ZAF")]),
         delivery(7, [customer("7", email="USER2@shop.example")]),
     ]
-    refused = [("unreadable", 2), ("unreadable", 2), ("violation", 2), ("conflict", 2)]
-    assert outcomes(sum(days, []), warehouse) == [("loaded", 1), ("conflict", 1), ("loaded", 2), *refused]
+    assert outcomes(sum(days, []), warehouse) == [
+        ("loaded", 1),
+        ("conflict", 1, "an id or email is stored already"),
+        ("loaded", 2),
+        ("unreadable", 2, "customers: malformed records"),
+        ("unreadable", 2, "order_items: no file"),
+        ("violation", 2, "customers: code_length"),
+        ("conflict", 2, "an id or email is stored already"),
+    ]
 
     mended = days[0] + delivery(4, [customer("4")])
     assert outcomes(mended, warehouse) == [("loaded", 1), ("loaded", 3)]

@@ -130,14 +130,14 @@ def read_back(spark, database, table):
 def test_values_reach_the_database_unchanged_and_once_even_if_written_twice(spark, database, monkeypatch):
     stage_rows = sink.stage_rows
     monkeypatch.setattr(sink, "stage_rows", lambda *arguments: max(stage_rows(*arguments) for _ in range(2)))
-    name = "Ж😀'\n" * 20_000
+    long_texts = {"name": "Ж😀'\n" * 20_000, "email": "a" * 10_000 + "@shop.example"}
     sources = export(
-        [customer(name=name, country=None)],
+        [customer(country=None, **long_texts)],
         [order(ts="2025-03-01T01:00:00.000001+02:00", total="9999999999.99", currency="")],
         [item(category=None), item(quantity="", category=None), item(quantity="", category=None)],
     )
     assert export_to_database(spark, sources, database).committed
-    assert read_back(spark, database, "customers") == [stored_customer(name=name, country=None)]
+    assert read_back(spark, database, "customers") == [stored_customer(country=None, **long_texts)]
     placed = datetime(2025, 2, 28, 23, 0, 0, 1)
     assert read_back(spark, database, "orders") == [(10, 1, placed, "placed", Decimal("9999999999.99"), "")]
     rejected = [row[:7] for row in read_back(spark, database, "quarantine_order_items")]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators import components, windows
 from tallyhouse.operators.baskets import frequent_pairs
 from tallyhouse.operators.dedup import flag_first
-from tallyhouse.operators.frames import conform
+from tallyhouse.operators.frames import conform, scrub_null_tokens
 from tallyhouse.operators.joins import flag_matching, lookup
 from tallyhouse.operators.ranks import top_ranks
 from tallyhouse.operators.sizing import MAX_PARSING_TASKS, spread_for_parsing
@@ -141,6 +141,11 @@ def test_a_giant_basket_is_counted_without_being_paired_off(spark):
     assert rows_of(frequent_pairs(giant.union(small), 3)) == [(7, 8, 3, 3, 3)]
 
 
+def test_null_tokens_are_scrubbed_from_the_chosen_columns_only():
+    rows = frame([("Nat", "NONE", float("nan")), ("Nat", " nan", 1.5)], "name string, note string, amount double")
+    assert rows_of(scrub_null_tokens(rows, ["note", "amount"])) == [("Nat", None, None), ("Nat", " nan", 1.5)]
+
+
 def test_conform_reorders_drops_and_fills():
     rows = frame([("x", "MUG-1", 10)], "till string, sku string, order_id int")
     assert rows_of(conform(rows, ORDER_ITEMS.raw_schema)) == [("10", None, "MUG-1", None, None, None)]

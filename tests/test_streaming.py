@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 from tallyhouse.schemas import CUSTOMERS, ORDERS
 from tallyhouse.sources.landing import stream_landing_folder
 from tallyhouse.sources.store import TableStore
-from tallyhouse.sources.tables import INPUT_SCHEMAS, read_table, stream_parquet, table_path
+from tallyhouse.sources.tables import INPUT_SCHEMAS, read_table, stream_parquet, stream_table, table_path
 from tallyhouse.streaming import closing, customers, landing, orders
 from tests.support import (
     assert_matches_sql,
@@ -99,6 +99,31 @@ def test_awaiting_customers(run_in_batches, awkward_folder):
     assert_matches_sql(customers.held_orders(tables), "stream_await_customers", awkward_folder)
 
 
+def test_a_running_stream_sees_customers_stored_later(spark, store, warehouse, tmp_path):
+    feed = tmp_path / "feed"
+    feed.mkdir()
+    stream = stream_parquet(spark, str(feed), ORDERS.feed_schema)
+    running = orders.route_messages(stream, lambda: warehouse.read("customers"), store, every="100 milliseconds")
+    try:
+        for n in (1, 2):
+            warehouse.restore({"customers": frame([stored_customer(n)], CUSTOMERS.schema)})
+            write_parquet(tmp_path / "next", [(n, at("2025-03-01"), *order(n, 2))], ORDERS.feed_schema)
+            (tmp_path / "next").rename(feed / f"{n}.parquet")
+            running.processAllAvailable()
+    finally:
+        running.stop()
+    outcomes = orders.routed_messages(store.snapshot()).select("message_id", "outcome")
+    assert_same_rows(outcomes, [(1, "missing_customer_fk"), (2, "clean")])
+
+
+def test_a_lost_checkpoint_stops_the_stream_instead_of_skipping_batches(spark, store, awkward_folder):
+    with store.change() as change:
+        change.marks["last_batch_of_watch_rejects"] = 5
+        change.commit()
+    with pytest.raises(StreamingQueryException, match="tables hold batch 5"):
+        customers.watch_rejects(stream_table(spark, awkward_folder, "customer_feed"), store).awaitTermination()
+
+
 def test_a_day_is_published_once_and_later_messages_are_diverted(spark, store, tmp_path):
     feed, known = tmp_path / "feed", frame([stored_customer(1)], CUSTOMERS.schema)
     feed.mkdir()
