@@ -18,6 +18,8 @@ from tallyhouse.sources.store import TableStore
 TABLE = "orders_by_month"
 MONTH = "order_month"
 
+_ORDER = (MONTH, "customer_id", "order_ts", "order_id")
+
 
 def write_months(orders: DataFrame, store: TableStore, months: Sequence[str] | None = None) -> None:
     """Replace the whole layout, or only the given months (`YYYY-MM`), leaving the other months' files untouched."""
@@ -25,8 +27,8 @@ def write_months(orders: DataFrame, store: TableStore, months: Sequence[str] | N
     if months is not None:
         rows = rows.where(F.col(MONTH).isin(list(months)))
     with store.change() as change:
-        # Rebalancing, unlike repartitioning, splits a dominant month over several tasks and files.
-        laid_out = rows.hint("rebalance", MONTH).sortWithinPartitions(MONTH, "customer_id", "order_ts")
+        # Ranges split a dominant month or customer over several tasks, and give each file customers of its own.
+        laid_out = rows.repartitionByRange(*_ORDER).sortWithinPartitions(*_ORDER)
         laid_out.write.partitionBy(MONTH).parquet(change.folder / TABLE)
 
         change.attach(TABLE, ORDERS.schema)

@@ -18,6 +18,9 @@ MEASURES = ("recency_days", "order_count", "lifetime_spend")
 GOOD_ENOUGH = 0.35
 MAX_STARTS = 8
 
+POINTS_PER_TASK = 1_000_000
+MIN_TASKS = 8
+
 
 def buying_measures(customers: DataFrame, orders: DataFrame) -> DataFrame:
     """The three measures of each buying customer. Recency counts back from the last day with any order."""
@@ -44,7 +47,10 @@ def segment_customers(customers: DataFrame, orders: DataFrame, segments: int = 5
         return measures.withColumn("segment", F.lit(0))
 
     points = measures.withColumn("features", array_to_vector(F.array(*scores)))
-    model = _best_clustering(points.select("features"), segments, seed, GOOD_ENOUGH * count * len(scores))
+    # The first centres are drawn by position, so a fixed layout makes the segments independent of the input order.
+    tasks = max(MIN_TASKS, count // POINTS_PER_TASK)
+    laid_out = points.repartition(tasks, "customer_id").sortWithinPartitions("customer_id")
+    model = _best_clustering(laid_out.select("features"), segments, seed, GOOD_ENOUGH * count * len(scores))
     centres = model.clusterCenters()
     by_spend = sorted(range(len(centres)), key=lambda cluster: centres[cluster][-1])
     segment = F.array_position(F.lit(by_spend), F.col("prediction")) - 1

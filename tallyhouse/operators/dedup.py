@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -34,3 +36,20 @@ def flag_first(
         .withColumn(flag, wins)
         .drop("_heat")
     )
+
+
+def drop_repeats(stream: DataFrame, *key: str) -> DataFrame:
+    """`dropDuplicates` for a stream in which one row may come any number of times.
+
+    On a stream, Spark shuffles every copy to the task that holds its key's state. So copies are first dropped within
+    each Arrow batch, which leaves one in ten thousand of a hot row.
+    """
+    columns = list(key)
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = pa.table(batch.select(columns)).append_column("place", [np.arange(len(batch))])
+            firsts = keys.group_by(columns, use_threads=False).aggregate([("place", "min")])
+            yield batch.take(firsts["place_min"].combine_chunks())
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(columns)

@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.numbers import or_zero
 from tallyhouse.functions.times import to_micros, utc_date, utc_midnight
+from tallyhouse.operators.dedup import drop_repeats
 from tallyhouse.operators.frames import cached, stack
 from tallyhouse.operators.joins import flag_matching, lookup
 from tallyhouse.plans.changes import ENVELOPE, judge_order_messages, latest
@@ -47,7 +48,7 @@ def close_days(
     every: str | None = None,
 ) -> StreamingQuery:
     apply = partial(_close_batch, customers=customers, grace=grace, options=options)
-    return start_stream(feed.dropDuplicates(["message_id"]), store, "close_days", apply, every)
+    return start_stream(drop_repeats(feed, "message_id"), store, "close_days", apply, every)
 
 
 def _close_batch(batch: DataFrame, change: Change, customers: Lookup, grace: timedelta, options: Options) -> None:

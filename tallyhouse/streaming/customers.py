@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.times import micros_between, to_micros
+from tallyhouse.operators.dedup import drop_repeats
 from tallyhouse.operators.frames import cached, stack
 from tallyhouse.operators.joins import lookup, orphans
 from tallyhouse.plans.validation import DEFAULTS, Options, screen_customers
@@ -38,8 +39,7 @@ def track_earliest_signups(
         "stack(2, 'message', message_id, 'account', customer_id) AS (kind, token)",
     )
     emails = (
-        tokens.where("token IS NOT NULL")
-        .dropDuplicates(["email", "kind", "token"])
+        drop_repeats(tokens.where("token IS NOT NULL"), "email", "kind", "token")
         .groupBy("email")
         .agg(
             F.min("claim").alias("winner"),
@@ -56,10 +56,9 @@ def track_earliest_signups(
 
 def watch_rejects(feed: DataFrame, store: TableStore, percent: int = 5, every: str | None = None) -> StreamingQuery:
     """Keep each UTC hour's share of rejected messages, and log an hour whenever it changes and is above `percent`."""
+    verdicts = screen_customers(feed).rows.select("message_id", "sent_at", REASON)
     hours = (
-        screen_customers(feed)
-        .rows.select("message_id", "sent_at", REASON)
-        .dropDuplicates(["message_id"])
+        drop_repeats(verdicts, "message_id")
         .groupBy(F.window("sent_at", "1 hour"))
         .agg(
             F.count("*").alias("message_count"),

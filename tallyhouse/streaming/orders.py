@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyhouse.operators.dedup import drop_repeats
 from tallyhouse.operators.frames import cached, union_all
 from tallyhouse.plans.changes import ENVELOPE, daily_movements, figures_after, judge_order_messages, move_daily_figures
 from tallyhouse.plans.validation import DEFAULTS, Options, validate_orders
@@ -39,7 +40,7 @@ def route_messages(
             clean, rejected = verdicts.clean(*ENVELOPE), verdicts.rejected(*ENVELOPE)
             change.append_all({CLEAN_MESSAGES: clean, REJECTED_MESSAGES: rejected})
 
-    return start_stream(feed.dropDuplicates(["message_id"]), store, "route_messages", route, every)
+    return start_stream(drop_repeats(feed, "message_id"), store, "route_messages", route, every)
 
 
 def routed_messages(snapshot: Snapshot) -> DataFrame:
@@ -65,7 +66,7 @@ def track_orders(
             steps = [partial(CURRENT_ORDERS.upsert, change, current), partial(_move_figures, change, current, known)]
             in_parallel(store.spark, steps)
 
-    return start_stream(feed.dropDuplicates(["message_id"]), store, "track_orders", track, every)
+    return start_stream(drop_repeats(feed, "message_id"), store, "track_orders", track, every)
 
 
 def _fold_versions(versions: DataFrame) -> DataFrame:

@@ -51,7 +51,9 @@ def start_stream(
     The stream runs at the interval `every` (such as `1 minute`), or else stops once it has caught up. Its checkpoint
     lies in the store, so starting it again under the same name resumes it.
     """
-    mark = f"last_batch_of_{name}"
+    mark, checkpoint = f"last_batch_of_{name}", f"streams/{name}"
+    if mark in store.snapshot().marks and not store.folder.exists(checkpoint):
+        raise FileNotFoundError(f"The checkpoint of {name} is gone. Rebuild its tables in a new location.")
 
     def on_batch(batch: DataFrame, number: int) -> None:
         # Writing the batch out first runs stateful operators exactly once, as they must even for a replay. Reading it
@@ -66,7 +68,7 @@ def start_stream(
                 change.commit()
         store.compact()
 
-    writer = rows.writeStream.outputMode(output_mode).option("checkpointLocation", store.folder / f"streams/{name}")
+    writer = rows.writeStream.outputMode(output_mode).option("checkpointLocation", store.folder / checkpoint)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     with _STARTING, _state_settings(rows.sparkSession):
         return writer.foreachBatch(on_batch).start()

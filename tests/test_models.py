@@ -44,6 +44,13 @@ def test_segments_explain_most_of_the_variance(spark):
     assert set(table.segment) == set(range(5))
 
 
+def test_segments_do_not_depend_on_the_row_order(spark):
+    tables = stored_tables(spark, data_folder("sf0.001"))
+    as_stored = segments.segment_customers(tables["customers"], tables["orders"])
+    shuffled = segments.segment_customers(tables["customers"], tables["orders"].repartition(3, "total_amount"))
+    assert_same_rows(shuffled, rows_of(as_stored))
+
+
 @pytest.mark.parametrize(("totals", "expected"), [([], []), (["5", "5"], [0, 0]), (["900", "-1", "900"], [1, 0, 1])])
 def test_segments_of_fewer_customers_than_segments(totals, expected):
     customers = frame([stored_customer(n) for n in range(4)], CUSTOMERS.schema)

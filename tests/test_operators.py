@@ -60,6 +60,23 @@ def test_one_of_many_identical_rows_wins_and_none_pile_up(spark, as_if_large):
     assert largest_task_share(flagged.where("NOT first")) < 1 / 4
 
 
+def test_heats_and_salts_survive_the_loss_of_shuffle_output(spark, as_if_large):
+    facts = skewed_facts(spark).repartition(12)
+    joined = lookup(flag_first(facts, ["key"], ["key"], "first"), spark.range(6000).toDF("key"), ["key"])
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    outputs = environment.mapOutputTracker()
+    earlier = shuffle_ids(outputs)
+    before = Counter(joined.collect())
+    for shuffle in shuffle_ids(outputs) - earlier:
+        outputs.unregisterMapOutput(shuffle, 0, environment.blockManager().blockManagerId())
+    assert Counter(joined.collect()) == before
+    assert (before[0, True], before[0, False]) == (1, 1999)
+
+
+def shuffle_ids(map_outputs) -> set[int]:
+    return set(map(int, map_outputs.shuffleStatuses().keySet().mkString(" ").split()))
+
+
 def test_sliced_windows_equal_whole_windows(as_if_large):
     random = Random(1)
     keys = [random.choice(["hot", "hot", None, f"k{random.randrange(20)}"]) for _ in range(200)]

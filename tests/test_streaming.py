@@ -16,12 +16,14 @@ from tests.support import (
     assert_matches_sql,
     assert_same_rows,
     at,
+    customer,
     frame,
     order,
     rows_of,
     settings,
     stored_customer,
     write_parquet,
+    write_tables,
 )
 
 BATCHES = 3
@@ -99,6 +101,16 @@ def test_awaiting_customers(run_in_batches, awkward_folder):
     assert_matches_sql(customers.held_orders(tables), "stream_await_customers", awkward_folder)
 
 
+def test_a_flood_of_one_message_is_thinned_out_before_the_shuffle(spark, store, tmp_path):
+    flood = [(n % 3 and n, at("2025-03-01"), *customer(n % 3 and n)) for n in range(90_000)]
+    feed = stream_table(spark, write_tables(tmp_path, customer_feed=flood), "customer_feed")
+    stream = customers.watch_rejects(feed, store)
+    stream.awaitTermination()
+    assert rows_of(customers.HOURLY_REJECTS.read(store.snapshot()).select("message_count")) == [(60_001,)]
+    (state,) = [operator for operator in stream.lastProgress.stateOperators if operator.operatorName == "dedupe"]
+    assert state.customMetrics["numDroppedDuplicateRows"] < 10
+
+
 def test_a_running_stream_sees_customers_stored_later(spark, store, warehouse, tmp_path):
     feed = tmp_path / "feed"
     feed.mkdir()
@@ -116,12 +128,16 @@ def test_a_running_stream_sees_customers_stored_later(spark, store, warehouse, t
     assert_same_rows(outcomes, [(1, "missing_customer_fk"), (2, "clean")])
 
 
-def test_a_lost_checkpoint_stops_the_stream_instead_of_skipping_batches(spark, store, awkward_folder):
+def test_a_lost_or_stale_checkpoint_stops_the_stream(spark, store, awkward_folder):
+    feed = stream_table(spark, awkward_folder, "customer_feed")
     with store.change() as change:
         change.marks["last_batch_of_watch_rejects"] = 5
         change.commit()
+    with pytest.raises(FileNotFoundError, match="is gone"):
+        customers.watch_rejects(feed, store)
+    store.folder.write_text("streams/watch_rejects/leftover", [])
     with pytest.raises(StreamingQueryException, match="tables hold batch 5"):
-        customers.watch_rejects(stream_table(spark, awkward_folder, "customer_feed"), store).awaitTermination()
+        customers.watch_rejects(feed, store).awaitTermination()
 
 
 def test_a_day_is_published_once_and_later_messages_are_diverted(spark, store, tmp_path):
