@@ -15,8 +15,8 @@ _NUMBER = padded(rf"{_MANTISSA}(?:[eE][+-]?+\d++)?+")
 _PLAIN_DECIMAL = r"\A\d++\.?+\d*+\z"
 _PLAIN_INTEGER = r"\A\d{1,18}+\z"
 
-# How a whole decimal ends when it is cast to text. Without ANSI mode, zero is written 0E-18.
-_NO_FRACTION = r"(?:\.0++|(?<=\A0)E-\d++)\z"
+# A whole decimal as it is cast to text. Without ANSI mode, zero is written 0E-18.
+_WHOLE_DECIMAL = r"\A(-?\d++)(?:\.0++|(?<=\A0)E-\d++)?\z"
 
 # Zeros that a cast gets wrong: it calls 0e99 too large, and expands 1e-999999999 digit by digit.
 _AWKWARD_ZERO = padded(rf"[+-]?+(?:0++\.?+0*+|\.0++)[eE][+-]?+\d++|{_MANTISSA}[eE]-0*+\d{{6,}}+")
@@ -39,7 +39,7 @@ def parse_id(text: Column) -> Column:
 
 def to_id(number: Column) -> Column:
     """The number if it is whole and fits 64 bits. Going through text mentions, and so computes, it only once."""
-    return F.regexp_replace(number.cast("string"), _NO_FRACTION, "").try_cast("bigint")
+    return F.get(F.regexp_extract_all(number.cast("string"), F.lit(_WHOLE_DECIMAL)), 0).try_cast("bigint")
 
 
 def to_quantity(number: Column) -> Column:

@@ -7,7 +7,7 @@ may go on with `T` or a space, a time down to microseconds, and `Z` or an offset
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta, timezone
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -65,8 +65,8 @@ def _date_as_iso(text: Column) -> Column:
     )
 
 
-def utc_midnight(date: Column | str) -> Column:
-    return F.timestamp_seconds(F.unix_date(date).cast("bigint") * SECONDS_PER_DAY)
+def utc_midnight(day: Column | str) -> Column:
+    return F.timestamp_seconds(F.unix_date(day).cast("bigint") * SECONDS_PER_DAY)
 
 
 def utc_date(instant: Column | str) -> Column:
@@ -91,5 +91,10 @@ def to_micros(span: timedelta) -> int:
     return span // timedelta(microseconds=1)
 
 
+def time_literal(value: date | datetime) -> Column:
+    """A date or a zoned instant as a constant. `lit` goes through Java's Julian calendar and garbles early years."""
+    return F.lit(value.isoformat()).cast("timestamp" if isinstance(value, datetime) else "date")
+
+
 def utc_now() -> datetime:
     return datetime.now(timezone.utc)

@@ -14,6 +14,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.times import time_literal
 from tallyhouse.jobs.load import LoadReport
 from tallyhouse.jobs.staging import Staging
 from tallyhouse.jobs.warehouse import Warehouse
@@ -85,7 +86,7 @@ def _load_days(
     change: Change, files: DataFrame, entities_sent: dict[date, list[str]], options: Options
 ) -> dict[date, Delivery]:
     """Stage the days of `entities_sent` together, then decide on them in order."""
-    files = files.where(F.col(DAY).isin(list(entities_sent)))
+    files = files.where(F.col(DAY).isin(*map(time_literal, entities_sent)))
     staging = Staging(change, options, scope=[DAY])
     for entity in ENTITIES:
         staging.validate(entity, landed_records(files, entity).withColumnRenamed("file_path", SOURCE_FILE))
@@ -128,7 +129,7 @@ def _load_days(
 
 def _overlaps(staged: Tables, stored: Snapshot, bits: dict[date, int]) -> dict[date, int]:
     """For each day, the bits of all days with which it shares a unique key, and of the warehouse if it has one."""
-    day_bit = F.coalesce(*[F.when(F.col(DAY) == day, bit) for day, bit in bits.items()]).cast("bigint")
+    day_bit = F.coalesce(*[F.when(F.col(DAY) == time_literal(day), bit) for day, bit in bits.items()]).cast("bigint")
     shared = []
     for table, rules in CONSTRAINTS.items():
         for key in rules.keys.values():

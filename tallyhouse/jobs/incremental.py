@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import or_zero
-from tallyhouse.functions.times import EPOCH, utc_week
+from tallyhouse.functions.times import EPOCH, time_literal, utc_week
 from tallyhouse.jobs.merge import set_aside
 from tallyhouse.jobs.warehouse import Warehouse
 from tallyhouse.operators.frames import cached
@@ -44,9 +44,9 @@ def load_new_orders(
     """
     with warehouse.change() as change:
         if mark := change.marks.get(HIGH_WATER_MARK):
-            feed = feed.where(F.col("sent_at") > datetime.fromisoformat(mark))
+            feed = feed.where(F.col("sent_at") > time_literal(datetime.fromisoformat(mark)))
         if before:
-            feed = feed.where(F.col("sent_at") < before)
+            feed = feed.where(F.col("sent_at") < time_literal(before))
 
         messages = judge_order_messages(feed, change.base[CUSTOMERS.name], options)
         with cached(messages.rows) as taken:

@@ -78,14 +78,15 @@ def root_causes(export: Tables) -> DataFrame:
     customer_fates, orders = _customer_fates_and_orders(export)
     lacks_customer = F.col(REASON) == "missing_customer_fk"
     customer_cause = F.min(F.when(lacks_customer, _cause("customer_id", F.col("reason")))).alias("customer_cause")
-    orders = orders.select("order_id", "customer_id", REASON)
+    orders = materialize(orders.select("order_id", "customer_id", REASON), "verdicts")
     order_fates = _fates(lookup(orders, customer_fates, ["customer_id"], "left"), "order_id", customer_cause)
 
+    sound = F.col("quantity_positive") & F.col("price_positive")
     sound_lines = (
         type_order_items(export["order_items"])
-        .where("quantity_positive AND price_positive")
         .groupBy("order_id")
-        .agg(F.count("*").alias("lines"), F.sum(line_value()).alias("value"))
+        .agg(F.count_if(sound).alias("lines"), F.sum(F.when(sound, line_value())).alias("value"))
+        .where("lines > 0")
     )
     return (
         sound_lines.join(order_fates, "order_id", "left")

@@ -30,8 +30,8 @@ from tallyhouse.operators.sizing import source_bytes
 from tallyhouse.session import in_parallel
 from tallyhouse.sources.folders import Folder, OwnFolder, write_and_read
 
-# `compact` leaves a table alone until it has more folders than this.
-MAX_FOLDERS = 200
+# `compact` leaves a table alone up to this many folders, beyond which Spark starts a job just to list them.
+MAX_FOLDERS = 32
 
 # In a manifest this stands for the store's own location, so that a store can be moved or copied.
 _HERE = "./"
@@ -188,15 +188,14 @@ class TableStore:
         return written
 
     def compact(self, max_folders: int = MAX_FOLDERS) -> None:
-        """Merge the smaller half of the folders of each table that has too many. No row changes."""
+        """Merge the smallest folders of each table that has too many. No row changes."""
         with self.change() as change:
             state = change.base
             for name, (_, folders) in state.tables.items():
                 if len(folders) > max_folders:
-                    sizes = {folder: source_bytes(state.read(name, [folder])) for folder in folders}
-                    smaller = sorted(folders, key=sizes.get)[: len(folders) // 2 + 1]
-                    change.detach(name, smaller)
-                    change.append(name, state.read(name, smaller).hint("rebalance"))
+                    small = _worth_merging({folder: source_bytes(state.read(name, [folder])) for folder in folders})
+                    change.detach(name, small)
+                    change.append(name, state.read(name, small).hint("rebalance"))
             if change.tables != state.tables:
                 change.commit()
 
@@ -226,6 +225,17 @@ class TableStore:
         return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
 
 
+def _worth_merging(sizes: Mapping[str, int]) -> list[str]:
+    """The smallest folders, up to one that outweighs them all. A row is thus rewritten only as its folder doubles."""
+    chosen, total = [], 0
+    for folder in sorted(sizes, key=sizes.get):
+        if len(chosen) >= 2 and sizes[folder] > total:
+            break
+        chosen.append(folder)
+        total += sizes[folder]
+    return chosen
+
+
 def _manifest_name(version: int) -> str:
     return f"commits/{version:010d}.json"
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import money_mean, parse_id, parse_number, to_price, to_quantity, to_total
 from tallyhouse.functions.text import is_email, parse_flag, strip
-from tallyhouse.functions.times import parse_date, parse_instant, utc_date, utc_week
+from tallyhouse.functions.times import parse_date, parse_instant, time_literal, utc_date, utc_week
 from tallyhouse.plans.guessing import guess_times
 from tallyhouse.queries.intake import guess_free_form_times
 from tests.support import at, data_folder, frame, rows_of, settings
@@ -121,6 +121,11 @@ def test_calendar_is_utc():
     assert_reads(lambda text: utc_week(parse_instant(text)), {"2025-03-02T23:59:59Z": date(2025, 2, 24)})
 
 
+def test_time_literals_keep_early_years():
+    values = (date(1, 1, 1), date(1582, 10, 10), at("1582-10-10T05:00:00.000001"))
+    assert rows_of(frame([(1,)], "n int").select(*map(time_literal, values)).toDF("a", "b", "c")) == [values]
+
+
 def test_guesses_recover_what_other_formats_wrote():
     moment = at("2025-03-25T14:30")
     layouts = ["%d/%m/%Y %H:%M", "%d.%m.%Y %Hh%M", "%d-%b-%Y %I:%M %p", "%a, %d %b %Y %H:%M:%S GMT", "%Y%m%d %H:%M"]

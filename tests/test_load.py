@@ -3,6 +3,7 @@
 from datetime import date, datetime
 from decimal import Decimal
 
+import duckdb
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import ParseException
@@ -11,8 +12,9 @@ from tallyhouse.jobs.export import export_to_database
 from tallyhouse.jobs.load import Breach, load_export
 from tallyhouse.jobs.warehouse import ConfirmationRequired, Warehouse
 from tallyhouse.plans.adhoc import NotReadOnly
+from tallyhouse.plans.integrity import CONSTRAINTS
 from tallyhouse.queries.scratch import target_database
-from tallyhouse.schemas import CUSTOMERS, ORDERS
+from tallyhouse.schemas import CUSTOMERS, ENTITIES, ORDERS
 from tallyhouse.sources import database as sink
 from tests.support import assert_same_rows, customer, export, frame, item, order, rows_of, stored_customer, stored_order
 
@@ -117,6 +119,27 @@ def test_sql_is_read_only(filled, tmp_path):
     assert rows_of(filled.sql("SELECT 'drop', order_id FROM ORDERS WHERE status = :s;", s="Lost")) == [("drop", 95)]
 
 
+def test_the_postgresql_tables_enforce_the_constraints_in_duckdb():
+    with duckdb.connect() as connection:
+        for entity in ENTITIES:
+            connection.sql(sink.create_table_sql(entity.name, entity.schema, CONSTRAINTS[entity.name], sink.POSTGRESQL))
+
+        def insert(table, row):
+            connection.execute(f"INSERT INTO {table} VALUES (?, ?, ?, ?, ?, ?)", row)
+
+        insert("customers", stored_customer())
+        insert("orders", stored_order())
+        faults = {
+            "customers": [stored_customer(2, "user1@shop.example"), stored_customer(2, "UPPER@shop.example")],
+            "orders": [stored_order(), stored_order(11, customer_id=2), stored_order(11, status="lost")],
+            "order_items": [item(quantity="0"), item(price="0"), item(sku=None), item(order_id="11")],
+        }
+        for table, rows in faults.items():
+            for row in rows:
+                with pytest.raises(duckdb.ConstraintException):
+                    insert(table, row)
+
+
 @pytest.fixture
 def database(spark):
     with target_database(spark) as in_memory:
