@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.folders import materialize
 
 
@@ -19,8 +20,10 @@ def one_edit_pairs(rows: DataFrame, text: str, row_id: str) -> DataFrame:
     result, and the alphabet, not the table, bounds how many texts share a hash. Only hashes and ids are shuffled.
     """
     texts = materialize(rows.select(F.col(row_id).alias("id"), F.col(text).alias("text")), "texts")
-    hashes = texts.selectExpr("id", "text", "explode(sequence(0, length(text))) AS gap").selectExpr(
-        "id", "gap", "xxhash64(concat(left(text, gap - 1), substr(text, gap + 1))) AS hash"
+    hashes = (
+        _not_alone_in_length(texts)
+        .selectExpr("id", "text", "explode(sequence(0, length)) AS gap")
+        .selectExpr("id", "gap", "xxhash64(concat(left(text, gap - 1), substr(text, gap + 1))) AS hash")
     )
     same_hash = Window.partitionBy("hash")
     has_partner = F.min("id").over(same_hash) != F.max("id").over(same_hash)
@@ -35,7 +38,7 @@ def one_edit_pairs(rows: DataFrame, text: str, row_id: str) -> DataFrame:
     pairs = (
         candidates.join(texts, "id")
         .join(texts.toDF("other_id", "other_text"), "other_id")
-        .where(F.levenshtein("text", "other_text") == 1)
+        .where(F.levenshtein("text", "other_text", threshold=1) == 1)
     )
     sides = [F.struct("text", "id"), F.struct(F.col("other_text").alias("text"), F.col("other_id").alias("id"))]
     first, second = F.least(*sides), F.greatest(*sides)
@@ -45,3 +48,10 @@ def one_edit_pairs(rows: DataFrame, text: str, row_id: str) -> DataFrame:
         first["id"].alias(f"{row_id}_a"),
         second["id"].alias(f"{row_id}_b"),
     )
+
+
+def _not_alone_in_length(texts: DataFrame) -> DataFrame:
+    """The texts whose `length` is within one of another's. Hashing all gaps costs its square, so strays are spared."""
+    measured = texts.withColumn("length", F.length("text"))
+    nearby = measured.selectExpr("explode(array(length - 1, length, length + 1)) AS length").groupBy("length").count()
+    return lookup(measured, materialize(nearby.where("count > 1"), "lengths"), ["length"], "left_semi")

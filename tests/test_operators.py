@@ -130,12 +130,12 @@ def one_edit_apart(left: str, right: str) -> bool:
     short, long = sorted((left, right), key=len)
     if len(short) == len(long):
         return sum(a != b for a, b in zip(short, long)) == 1
-    return any(long[:cut] + long[cut + 1 :] == short for cut in range(len(long)))
+    return len(long) == len(short) + 1 and any(long[:cut] + long[cut + 1 :] == short for cut in range(len(long)))
 
 
-def test_one_edit_pairs_of_all_short_texts_and_two_long_ones():
+def test_one_edit_pairs_of_all_short_texts_and_some_long_ones():
     texts = ["".join(letters) for size in range(5) for letters in product("aé😀", repeat=size)]
-    texts = sorted([*texts, "x" * 2000 + "y", "x" * 2000 + "z"])
+    texts = sorted([*texts, "x" * 2000 + "y", "x" * 2000 + "z", "stray" * 1_000_000])
     pairs = one_edit_pairs(frame(enumerate(texts), "n bigint, word string"), "word", "n")
     expected = [(a, b, m, n) for (m, a), (n, b) in combinations(enumerate(texts), 2) if one_edit_apart(a, b)]
     assert_same_rows(pairs, expected)
