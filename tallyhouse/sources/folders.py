@@ -84,6 +84,16 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return _scratch_root(spark) / f"{label}-{uuid4().hex}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, label: str) -> Iterator[OwnFolder]:
+    """A new folder that every executor can reach and that is removed when the block ends."""
+    folder = OwnFolder(spark, _scratch_root(spark).path, label)
+    try:
+        yield folder
+    finally:
+        folder.discard()
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute `rows` once into shared storage and read them back.
 
@@ -96,11 +106,8 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 def spooled(rows: DataFrame, reader: SparkSession | None = None) -> Iterator[DataFrame]:
     """`materialize` for the time of a block only, as long-running jobs need it."""
     spark = reader or rows.sparkSession
-    spool = OwnFolder(spark, _scratch_root(spark).path, "spool")
-    try:
+    with scratch_folder(spark, "spool") as spool:
         yield write_and_read(rows, spool.path, reader=spark)
-    finally:
-        spool.discard()
 
 
 def write_and_read(
