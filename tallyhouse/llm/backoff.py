@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.arrays import Ragged, offsets_of, ranges, runs, slices
 from tallyhouse.llm.shingles import extend, word_hashes
 from tallyhouse.llm.storage import save_result, workspace
+from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.sizing import shuffle_partitions
 
 _PACKET_KEY = "n int, part int, block long"
@@ -46,7 +48,8 @@ def backoff_scores(docs: DataFrame, order: int = 3, factor: float = 0.4, block_w
         blocks = save(_blocks(docs, block_words), "blocks")
         corpus_words = blocks.agg(F.sum("words")).first()[0] or 0
         parts = max(corpus_words // block_words, shuffle_partitions(docs))
-        counts = save(_join_to_counts(_explode(blocks, order, parts)), "counts")
+        # One length after the other, so that only one length's shuffle files are on disk at a time.
+        counts = union_all(save(_join_to_counts(_explode(blocks, n, parts)), "counts") for n in range(1, order + 1))
         scores = _sum_per_document(blocks, counts, order, factor, corpus_words)
         mean = F.try_divide("log10_score", "n_words")
         return save_result(scores.withColumn("perplexity", F.pow(10, -mean)), "scores")
@@ -83,38 +86,32 @@ def _blocks(docs: DataFrame, block_words: int) -> DataFrame:
     return blocks.withColumn("block", F.monotonically_increasing_id())
 
 
-def _ngrams(block: dict, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each length from 1 to `order`: the words of a block at which an n-gram ends, and its hash."""
+def _ngrams(block: dict, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The words of a block at which an n-gram ends, and its hash."""
     words = _unpack(block["vocabulary"]).view(np.uint64)[_unpack(block["tokens"])]
-    context, hashes = np.minimum(ranges(0, _unpack(block["lengths"])), order).astype(np.int16), words
-    for n in range(1, order + 1):
-        hashes = extend(np.roll(hashes, 1), words) if n > 1 else words
-        ends = np.flatnonzero(context >= n - 1)
-        yield ends, hashes[ends]
+    ends = np.flatnonzero(ranges(0, _unpack(block["lengths"])) >= n - 1)
+    return ends, reduce(extend, (words[ends - back] for back in reversed(range(n))))
 
 
-def _explode(blocks: DataFrame, order: int, parts: int) -> DataFrame:
-    """A packet per block, n-gram length and hash partition: the sorted hashes as differences, and their counts."""
+def _explode(blocks: DataFrame, n: int, parts: int) -> DataFrame:
+    """A packet per block and hash partition: the sorted hashes of its n-grams as differences, and their counts."""
 
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(len(batch))):
-            for n, (_, hashes) in enumerate(_ngrams(block, order), 1):
-                hashes.sort()
-                firsts, counts = runs(hashes)
-                hashes = hashes[firsts]
-                part = ((hashes >> 32) * parts >> 32).astype(np.int32)
-                starts, lengths = runs(part)
-                cuts = [slice(start, start + length) for start, length in zip(starts, lengths)]
-                steps = np.diff(hashes, prepend=np.uint64(0))
-                steps[starts] = hashes[starts]
-                packets = {
-                    "n": np.full(len(cuts), n, np.int32),
-                    "part": part[starts],
-                    "block": np.full(len(cuts), block["block"]),
-                    "steps": pa.array([_pack(steps[cut]) for cut in cuts], pa.binary()),
-                    "counts": pa.array([_pack(counts[cut]) for cut in cuts], pa.binary()),
-                }
-                yield pa.record_batch(packets)
+            hashes, counts = np.unique(_ngrams(block, n)[1], return_counts=True)
+            part = ((hashes >> 32) * parts >> 32).astype(np.int32)
+            starts, lengths = runs(part)
+            cuts = [slice(start, start + length) for start, length in zip(starts, lengths)]
+            steps = np.diff(hashes, prepend=np.uint64(0))
+            steps[starts] = hashes[starts]
+            packets = {
+                "n": np.full(len(cuts), n, np.int32),
+                "part": part[starts],
+                "block": np.full(len(cuts), block["block"]),
+                "steps": pa.array([_pack(steps[cut]) for cut in cuts], pa.binary()),
+                "counts": pa.array([_pack(counts[cut]) for cut in cuts], pa.binary()),
+            }
+            yield pa.record_batch(packets)
 
     return blocks.drop("doc_ids").mapInArrow(explode, f"{_PACKET_KEY}, steps binary, counts binary")
 
@@ -146,7 +143,8 @@ def _sum_per_document(blocks: DataFrame, counts: DataFrame, order: int, factor:
 
         context_counts = np.maximum(corpus_words - lengths, 1)[owners]
         frequencies, backoffs = 1 / context_counts, np.zeros(len(owners), np.int16)
-        for ends, hashes in _ngrams(block, order):
+        for n in range(1, order + 1):
+            ends, hashes = _ngrams(block, n)
             elsewhere = np.zeros(len(owners), np.int64)
             elsewhere[ends], totals = _counts_elsewhere(hashes, owners[ends], totals)
             backoffs[ends] += 1
