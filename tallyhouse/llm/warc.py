@@ -30,6 +30,7 @@ from xxhash import xxh3_64_hexdigest
 from tallyhouse.llm.arrays import slices
 from tallyhouse.llm.storage import locate, save_result, workspace
 from tallyhouse.llm.warc_records import READ_BYTES, DamagedArchive, page_record, parse_record, stream_records
+from tallyhouse.operators.sizing import shuffle_partitions
 from tallyhouse.sources.folders import Folder
 
 INDEX_SUFFIX = ".idx"
@@ -130,8 +131,9 @@ def read_records(index: DataFrame, with_payload: bool = True) -> DataFrame:
                 yield pa.RecordBatch.from_pylist([_read_member(source, member) for member in wanted], schema)
 
     members = index.select("archive", "offset", "length", F.floor(F.col("offset") / STRETCH_BYTES).alias("stretch"))
-    in_order = members.repartition("archive", "stretch").sortWithinPartitions("archive", "offset")
-    return in_order.mapInArrow(read, from_arrow_schema(schema))
+    # Left to adaptive execution, tasks would be sized by the few bytes of the index, not by the records behind it.
+    dealt = members.repartition(shuffle_partitions(index), "archive", "stretch")
+    return dealt.sortWithinPartitions("archive", "offset").mapInArrow(read, from_arrow_schema(schema))
 
 
 def _identity() -> Column:
