@@ -13,6 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallyhouse.functions.text import is_null_token
+from tallyhouse.session import set_if_unset
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -63,6 +64,8 @@ def summary_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructT
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` for several actions. The lineage stays, so lost blocks are computed again."""
+    # Otherwise Spark would not split the hot partitions of a join that is being cached.
+    set_if_unset(rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"})
     rows.persist()
     try:
         yield rows

@@ -7,14 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.sizing import is_small, shuffle_partitions
-
-# Keys are weighed in hash buckets: several per shuffle partition, within these bounds. The upper one also bounds the
-# rows of the broadcast table of hot buckets.
-MIN_BUCKETS, MAX_BUCKETS = 2**13, 2**20
-
-# One salt takes this many average buckets' worth of a hot key, which is no more than an average partition.
-BUCKETS_PER_SALT = 4
+from tallyhouse.operators.sizing import is_small
 
 
 def lookup(facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -24,8 +17,7 @@ def lookup(facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str =
 
     - A small dimension is broadcast.
     - Small facts first narrow the dimension to their own keys, so a large stored table is never shuffled.
-    - Otherwise both sides are shuffled and hot keys are salted. Adaptive execution cannot be left to do this,
-      because it splits no partition of a join whose other side comes straight from an aggregation.
+    - Otherwise both sides are shuffled, and the facts of a hot key are split over several tasks.
     """
     on = list(on)
     if is_small(dimension):
@@ -33,36 +25,19 @@ def lookup(facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str =
     if is_small(facts):
         wanted = dimension.join(F.broadcast(distinct_keys(facts, on)), on, "left_semi")
         return facts.join(F.broadcast(wanted), on, how)
-    return _salted_join(facts, dimension, on, how)
+    return _splittable_join(facts, dimension, on, how)
 
 
-def _salted_join(facts: DataFrame, dimension: DataFrame, on: list[str], how: str) -> DataFrame:
-    """Spread each hot bucket of keys over as many salts as its share of the facts calls for.
+def _splittable_join(facts: DataFrame, dimension: DataFrame, on: list[str], how: str) -> DataFrame:
+    """A shuffled join whose hot partitions adaptive execution can always split, among identical rows too.
 
-    The shares are exact counts, so both sides and every retried task agree on them. Only dimension rows in hot
-    buckets are repeated, which adds about a quarter to the dimension at worst.
+    It splits none if a side comes straight from an aggregation on the key, or if a later step counts on the join's
+    partitioning. Joining on the key's hash as well rules out both, and still lets filters through to the scan.
     """
-    if facts.select(*on).dtypes != dimension.select(*on).dtypes:
-        raise TypeError(f"The join keys {on} must have the same types on both sides.")
-    buckets = min(max(BUCKETS_PER_SALT * shuffle_partitions(facts), MIN_BUCKETS), MAX_BUCKETS)
-    bucket = F.pmod(F.xxhash64(*on), F.lit(buckets))
-    hot = (
-        facts.groupBy(bucket.alias("_bucket"))
-        .agg(F.count("*").alias("weight"))
-        .selectExpr("sum(weight) AS total", "collect_list(struct(_bucket, weight)) AS buckets")
-        .selectExpr("total", "inline(buckets)")
-        .selectExpr("_bucket", f"ceil(weight / (total * {BUCKETS_PER_SALT} / {buckets} + 1)) AS _salts")
-        .where("_salts > 1")
-    )
-
-    def weighed(side: DataFrame) -> DataFrame:
-        return side.withColumn("_bucket", bucket).join(F.broadcast(hot), "_bucket", "left")
-
-    # The input partition is the salt: unlike a hash of the row, it also separates identical copies.
-    salts = F.coalesce("_salts", F.lit(1))
-    left = weighed(facts).withColumn("_salt", F.spark_partition_id() % salts).drop("_bucket", "_salts")
-    right = weighed(dimension).withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop("_bucket", "_salts")
-    return left.join(right, [*on, "_salt"], how).drop("_salt")
+    common = facts.select(*on).union(dimension.select(*on)).schema
+    digest = F.hash(*[F.col(key.name).cast(key.dataType) for key in common])
+    left, right = (side.withColumn("_digest", digest) for side in (facts, dimension))
+    return left.join(right, [*on, "_digest"], how).drop("_digest")
 
 
 def distinct_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
