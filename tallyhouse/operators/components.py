@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
-from tallyhouse.sources.folders import materialize
+from tallyhouse.sources.folders import new_scratch_folder, spooled, write_and_read
 
 # How many Arrow batches of edges (10,000 rows each by default) a task contracts at a time.
 BATCHES_PER_CONTRACTION = 200
@@ -24,9 +24,13 @@ BATCHES_PER_CONTRACTION = 200
 def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     """For each `node` that is not the smallest of its component, that smallest node as `root`. Nodes are bigints."""
     links = edges.select(F.greatest(left, right).alias("node"), F.least(left, right).alias("root"))
-    links = materialize(_contract_within_tasks(links.where("node != root").distinct()), "links")
+    home = new_scratch_folder(edges.sparkSession, "links")
+    links = write_and_read(_contract_within_tasks(links.where("node != root").distinct()), home.path)
     while not _only_stars(links):
-        links = materialize(_small_star(materialize(_large_star(links), "links")), "links")
+        outdated, home = home, new_scratch_folder(edges.sparkSession, "links")
+        with spooled(_large_star(links)) as halfway:
+            links = write_and_read(_small_star(halfway), home.path)
+        outdated.discard()
     return links
 
 

@@ -79,15 +79,20 @@ class OwnFolder(Folder):
         self._files.deleteOnExit(self._locate(""))
 
 
+def new_scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
+    """A new folder that every executor can reach and that lasts until it is discarded or the application ends."""
+    return OwnFolder(spark, _scratch_root(spark).path, label)
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A new path that every executor can reach and that lasts until the application ends."""
+    """The path of a `new_scratch_folder` that is never discarded."""
     return _scratch_root(spark) / f"{label}-{uuid4().hex}"
 
 
 @contextmanager
 def scratch_folder(spark: SparkSession, label: str) -> Iterator[OwnFolder]:
-    """A new folder that every executor can reach and that is removed when the block ends."""
-    folder = OwnFolder(spark, _scratch_root(spark).path, label)
+    """A `new_scratch_folder` that is removed when the block ends."""
+    folder = new_scratch_folder(spark, label)
     try:
         yield folder
     finally:
