@@ -4,10 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-# A file in this range takes longer to parse than to shuffle, yet Spark splits it into few tasks or none.
-UNSPLIT_FILE_BYTES = range(2**20, 2**24)
-MAX_PARSING_TASKS = 16
-
 
 def source_bytes(rows: DataFrame) -> int:
     """The size of everything that `rows` reads. A filled cache counts as a source; an unknown size counts as huge.
@@ -25,11 +21,3 @@ def is_small(rows: DataFrame) -> bool:
 
 def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
-def spread_for_parsing(rows: DataFrame) -> DataFrame:
-    """Deal out a single file of a few megabytes, which one task would parse alone. Larger inputs are not shuffled."""
-    size = source_bytes(rows)
-    if size not in UNSPLIT_FILE_BYTES or len(rows.inputFiles()) != 1:
-        return rows
-    return rows.repartition(min(rows.sparkSession.sparkContext.defaultParallelism, MAX_PARSING_TASKS))

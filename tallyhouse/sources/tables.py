@@ -8,11 +8,11 @@ from functools import cache, partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tallyhouse.operators.sizing import spread_for_parsing
 from tallyhouse.schemas import CUSTOMERS, ENTITIES, LANDING_FILES_SCHEMA, ORDERS, Tables
 
 INPUT_SCHEMAS = {
     **{f"raw_{entity.name}": entity.raw_schema for entity in ENTITIES},
+    **{f"manual_{entity.name}": entity.raw_schema for entity in (CUSTOMERS, ORDERS)},
     **{f"stored_{entity.name}": entity.schema for entity in ENTITIES},
     **{entity.quarantine_table: entity.quarantine_schema for entity in ENTITIES},
     "customer_feed": CUSTOMERS.feed_schema,
@@ -26,7 +26,7 @@ STORED_AS = {
     **{entity.quarantine_table: entity.quarantine_table for entity in ENTITIES},
 }
 
-# A stream works off a backlog in batches of about this size.
+# A stream works off a backlog in batches of about this size. No result depends on where it is cut.
 BYTES_PER_BATCH = 64 * 2**30
 
 
@@ -72,7 +72,7 @@ class InputTables(Mapping[str, DataFrame]):
 def raw_tables(spark: SparkSession, data_dir: str) -> Tables:
     """The unvalidated export, by entity name."""
     inputs = {entity.name: f"raw_{entity.name}" for entity in ENTITIES}
-    return InputTables(inputs, lambda name: spread_for_parsing(read_table(spark, data_dir, name)))
+    return InputTables(inputs, partial(read_table, spark, data_dir))
 
 
 def stored_tables(spark: SparkSession, data_dir: str) -> Tables:
