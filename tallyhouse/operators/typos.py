@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.folders import materialize
 
+# Texts are hashed as polynomials in this number, modulo 2**64. It is odd, so it has an inverse.
+_BASE = 0x9E3779B97F4A7C15
+
 
 def one_edit_pairs(rows: DataFrame, text: str, row_id: str) -> DataFrame:
     """Pairs in which one inserted, deleted or replaced code point turns one text into the other.
@@ -20,25 +26,23 @@ def one_edit_pairs(rows: DataFrame, text: str, row_id: str) -> DataFrame:
     result, and the alphabet, not the table, bounds how many texts share a hash. Only hashes and ids are shuffled.
     """
     texts = materialize(rows.select(F.col(row_id).alias("id"), F.col(text).alias("text")), "texts")
-    hashes = (
-        _not_alone_in_length(texts)
-        .selectExpr("id", "text", "explode(sequence(0, length)) AS gap")
-        .selectExpr("id", "gap", "xxhash64(concat(left(text, gap - 1), substr(text, gap + 1))) AS hash")
-    )
+    hashes = _gap_hashes(texts)
     same_hash = Window.partitionBy("hash")
     has_partner = F.min("id").over(same_hash) != F.max("id").over(same_hash)
     shared = materialize(hashes.withColumn("shared", has_partner).where("shared").drop("shared"), "hashes")
 
-    others = shared.withColumnRenamed("id", "other_id")
-    replaced = shared.join(others, ["hash", "gap"]).where("id < other_id")
-    inserted = shared.where("gap = 0").join(others.where("gap > 0"), "hash")
-    candidates = replaced.select("id", "other_id").union(inserted.select("id", "other_id")).distinct()
+    others = shared.toDF("other_id", "other_gap", "hash")
+    replaced = shared.join(others, "hash").where("gap = other_gap AND id < other_id")
+    inserted = shared.join(others, "hash").where("gap = 0 AND other_gap > 0")
+    gaps = F.min("gap").alias("gap"), F.min("other_gap").alias("other_gap")
+    candidates = replaced.union(inserted).groupBy("id", "other_id", "hash").agg(*gaps)
 
-    # Measuring the real distance rules out colliding hashes.
+    # Comparing the gapped texts themselves rules out colliding hashes.
+    gapped = "concat(left({0}text, {0}gap - 1), substr({0}text, {0}gap + 1))".format
     pairs = (
         candidates.join(texts, "id")
         .join(texts.toDF("other_id", "other_text"), "other_id")
-        .where(F.levenshtein("text", "other_text", threshold=1) == 1)
+        .where(f"{gapped('')} = {gapped('other_')}")
     )
     sides = [F.struct("text", "id"), F.struct(F.col("other_text").alias("text"), F.col("other_id").alias("id"))]
     first, second = F.least(*sides), F.greatest(*sides)
@@ -50,8 +54,24 @@ def one_edit_pairs(rows: DataFrame, text: str, row_id: str) -> DataFrame:
     )
 
 
-def _not_alone_in_length(texts: DataFrame) -> DataFrame:
-    """The texts whose `length` is within one of another's. Hashing all gaps costs its square, so strays are spared."""
-    measured = texts.withColumn("length", F.length("text"))
-    nearby = measured.selectExpr("explode(array(length - 1, length, length + 1)) AS length").groupBy("length").count()
-    return lookup(measured, materialize(nearby.where("count > 1"), "lengths"), ["length"], "left_semi")
+def _gap_hashes(texts: DataFrame) -> DataFrame:
+    """Each `id` with the `hash` of its text for every `gap`, from the sums before and after the gap: in linear time."""
+    base, inverse = _BASE, pow(_BASE, -1, 2**64)
+
+    def hash_gaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            # A leading zero stands for gap 0, and adds nothing to any sum.
+            padded = ["\0" + text for text in batch["text"].to_pylist()]
+            lengths = np.array([len(text) for text in padded])
+            rows, ends = np.repeat(np.arange(len(batch)), lengths), np.cumsum(lengths)
+            starts = (ends - lengths)[rows]
+            gaps = (np.arange(len(rows)) - starts).astype(np.int32)
+            points = np.frombuffer("".join(padded).encode("utf-32-le"), np.uint32) + (gaps > 0)
+            terms = points * np.cumprod(np.full(lengths.max(), base, np.uint64))[gaps]
+            sums = np.cumsum(terms)
+            before, after = sums - terms - sums[starts], sums[ends - 1][rows] - sums
+            hashes = before + np.where(gaps > 0, after * np.uint64(inverse), after)
+            yield pa.record_batch({"id": batch["id"].take(rows), "gap": gaps, "hash": hashes.view(np.int64)})
+
+    readable = texts.where("text IS NOT NULL").withColumn("text", F.make_valid_utf8("text"))
+    return readable.mapInArrow(hash_gaps, f"id {dict(texts.dtypes)['id']}, gap int, hash bigint")

@@ -3,10 +3,10 @@ from __future__ import annotations
 import pytest
 
 from tallyhouse.jobs.warehouse import Warehouse
-from tallyhouse.session import build_session
+from tallyhouse.session import build_session, overridden
 from tallyhouse.sources.store import TableStore
 from tests.awkward_tables import awkward_rows
-from tests.support import AS_IF_LARGE, settings, write_tables
+from tests.support import AS_IF_LARGE, write_tables
 
 
 @pytest.fixture(scope="session", autouse=True)
@@ -31,7 +31,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def as_if_large(spark):
-    with settings(spark, AS_IF_LARGE):
+    with overridden(spark, AS_IF_LARGE):
         yield
 
 

@@ -4,8 +4,7 @@ from __future__ import annotations
 
 import os
 from collections import Counter
-from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterable, Sequence
 from datetime import date, datetime, timezone
 from decimal import Decimal
 from pathlib import Path
@@ -20,25 +19,16 @@ from pyspark.sql.types import StructType
 from tallyhouse.operators.frames import summary_frame
 from tallyhouse.queries.duckdb_sql import duckdb_sql
 from tallyhouse.schemas import CUSTOMERS, INGESTED_AT, ORDER_ITEMS, ORDERS
+from tallyhouse.session import overridden
 from tallyhouse.sources.tables import INPUT_SCHEMAS, table_path
 
-# Under these settings tiny tables take the paths meant for huge ones: salted joins and windows in many slices.
+# Under these settings tiny tables take the paths meant for huge ones: shuffled joins and windows in many slices.
 AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
-@contextmanager
-def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
-
-
 def data_folder(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.")
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
 
 
@@ -105,6 +95,16 @@ def largest_task_share(rows: DataFrame) -> float:
     return max(sizes.values()) / sizes.total()
 
 
+def rows_scanned(rows: DataFrame) -> int:
+    """How many rows the Parquet readers deliver when `rows` is computed."""
+    with overridden(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        computed = rows.select("*")
+        computed.collect()
+    leaves = computed._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaf for leaf in map(leaves.apply, range(leaves.size())) if "parquet" in leaf.nodeName()]
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: Iterable[tuple]) -> None:
     found, wanted = Counter(rows_of(actual)), Counter(expected)
     surplus, missing = list((found - wanted).items()), list((wanted - found).items())

@@ -9,7 +9,8 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 from tallyhouse.queries import catalogue
-from tests.support import assert_matches_sql, settings
+from tallyhouse.session import overridden
+from tests.support import assert_matches_sql
 
 QUERIES_AT_ONCE = 4
 
@@ -27,7 +28,7 @@ ORDERED = {
 
 def check_query(spark: SparkSession, name: str, folder: str, session_settings: dict[str, str]) -> None:
     session = spark.newSession()
-    with settings(session, session_settings):
+    with overridden(session, session_settings):
         assert_matches_sql(catalogue()[name](session, folder), name, folder, ordered=name in ORDERED)
 
 

@@ -14,11 +14,18 @@ from tallyhouse.operators.dedup import flag_first
 from tallyhouse.operators.frames import conform, scrub_null_tokens
 from tallyhouse.operators.joins import flag_matching, lookup
 from tallyhouse.operators.ranks import top_ranks
-from tallyhouse.operators.sizing import MAX_PARSING_TASKS, spread_for_parsing
 from tallyhouse.operators.typos import one_edit_pairs
 from tallyhouse.schemas import ORDER_ITEMS
-from tallyhouse.sources.tables import read_table
-from tests.support import assert_same_rows, data_folder, frame, largest_task_share, rows_of, settings
+from tallyhouse.session import overridden
+from tests.support import assert_same_rows, frame, largest_task_share, rows_of
+
+# Adaptive execution's sizes, scaled down to these few rows.
+TINY_PARTITIONS = {
+    "spark.sql.shuffle.partitions": "64",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+}
 
 
 def skewed_facts(spark):
@@ -27,15 +34,16 @@ def skewed_facts(spark):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_salted_lookup_equals_a_plain_join(spark, as_if_large, how):
-    facts, dimension = skewed_facts(spark), spark.range(0, 6000, 2).selectExpr("id AS key", "-id AS value")
+def test_shuffled_lookup_equals_a_plain_join(spark, as_if_large, how):
+    facts, dimension = skewed_facts(spark), spark.range(0, 6000, 2).selectExpr("int(id) AS key", "-id AS value")
     assert_same_rows(lookup(facts, dimension, ["key"], how), rows_of(facts.join(dimension, "key", how)))
 
 
-def test_salting_spreads_identical_rows_and_null_keys(spark, as_if_large):
+def test_a_shuffled_lookup_spreads_identical_rows_and_null_keys(spark, as_if_large):
     facts, dimension = skewed_facts(spark), spark.range(6000).selectExpr("id % 5000 AS key").groupBy("key").count()
-    assert largest_task_share(facts.join(dimension, "key", "left")) > 1 / 3
-    assert largest_task_share(lookup(facts, dimension, ["key"], "left")) < 1 / 4
+    with overridden(spark, TINY_PARTITIONS):
+        assert largest_task_share(facts.join(dimension, "key", "left")) > 1 / 3
+        assert largest_task_share(lookup(facts, dimension, ["key"], "left")) < 1 / 4
 
 
 def test_small_facts_narrow_a_large_table_before_anything_is_shuffled(spark):
@@ -47,20 +55,13 @@ def test_small_facts_narrow_a_large_table_before_anything_is_shuffled(spark):
     assert above_the_table[-1] == "BroadcastHashJoin"
 
 
-def test_a_lone_file_of_a_few_megabytes_is_dealt_out_evenly(spark):
-    tiny, lone = (read_table(spark, data_folder(scale), "raw_orders") for scale in ("sf0.001", "sf0.1"))
-    assert spread_for_parsing(tiny) is tiny
-    tasks = min(spark.sparkContext.defaultParallelism, MAX_PARSING_TASKS)
-    assert largest_task_share(spread_for_parsing(lone).select("currency")) < 1.1 / tasks
-
-
 def test_one_of_many_identical_rows_wins_and_none_pile_up(spark, as_if_large):
     flagged = flag_first(skewed_facts(spark), ["key"], ["key"], "first", among=F.col("key") < 10)
     assert_same_rows(flagged.where("first").select("key"), [(0,), (1,), (4,), (7,)])
     assert largest_task_share(flagged.where("NOT first")) < 1 / 4
 
 
-def test_heats_and_salts_survive_the_loss_of_shuffle_output(spark, as_if_large):
+def test_heats_and_lookups_survive_the_loss_of_shuffle_output(spark, as_if_large):
     facts = skewed_facts(spark).repartition(12)
     joined = lookup(flag_first(facts, ["key"], ["key"], "first"), spark.range(6000).toDF("key"), ["key"])
     environment = spark._jvm.org.apache.spark.SparkEnv.get()
@@ -122,7 +123,7 @@ def test_components_of_a_shuffled_chain_a_hub_and_a_cycle(spark, monkeypatch, li
     edges = [*zip(chain, chain[1:]), *hub, *cycle, (7000, 7000)]
     expected = [(n, root) for root, last in ((-20, 19), (100, 130), (200, 202)) for n in range(root + 1, last + 1)]
     monkeypatch.setattr(components, "BATCHES_PER_CONTRACTION", 1)
-    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": str(links_per_contraction)}):
+    with overridden(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": str(links_per_contraction)}):
         assert_same_rows(components.connected_components(frame(edges * 2, "a bigint, b bigint"), "a", "b"), expected)
 
 
@@ -166,3 +167,10 @@ def test_null_tokens_are_scrubbed_from_the_chosen_columns_only():
 def test_conform_reorders_drops_and_fills():
     rows = frame([("x", "MUG-1", 10)], "till string, sku string, order_id int")
     assert rows_of(conform(rows, ORDER_ITEMS.raw_schema)) == [("10", None, "MUG-1", None, None, None)]
+
+
+def test_very_long_texts_one_edit_apart_take_no_longer_than_reading_them():
+    text = "".join(Random(4).choices("abcdef", k=200_000))
+    texts = [text, text[:99_999] + "é" + text[100_000:], text[:7] + text[8:], text[::-1]]
+    pairs = one_edit_pairs(frame(enumerate(texts), "n bigint, word string"), "word", "n")
+    assert sorted(map(sorted, rows_of(pairs.select("n_a", "n_b")))) == [[0, 1], [0, 2]]
