@@ -8,7 +8,9 @@ import pytest
 
 from tallyhouse.queries import intake, streams
 from tallyhouse.schemas import CUSTOMERS, ENTITIES, ORDER_ITEMS, ORDERS
+from tallyhouse.session import overridden
 from tallyhouse.sources.csv_records import parse_csv_files, read_csv
+from tallyhouse.sources.csv_splits import WrongFile
 from tallyhouse.sources.json_records import read_jsonl
 from tallyhouse.sources.landing import landed_records
 from tallyhouse.sources.tables import read_table
@@ -130,19 +132,46 @@ def test_the_ledger_of_streamed_files(spark, files, folder):
     assert_same_rows(streams.stream_landing_files(spark, folder), expected)
 
 
-@pytest.mark.parametrize(
-    ("text", "multiline"),
-    [
-        (f'{MARK}sku,till,order_id\n" a,""b""\nc ",T1,0012\n\nNA,,\nshort\n1,2,3,4\n', True),
-        (f'{MARK}"sku",till,order_id\r\n"a,b\\",T1,0012\r\nshort\r\n1,2,3,4\r\n', True),
-        (f'{MARK}"sku",till,order_id\r\n"a,b\\",T1,0012\r\nshort\r\n1,2,3,4\r\n', False),
-        ("", True),
-    ],
-)
-def test_csv_files_on_disk(spark, tmp_path, text, multiline):
-    (tmp_path / "lines.csv").write_bytes(text.encode())
-    found = read_csv(spark, str(tmp_path / "lines.csv"), ORDER_ITEMS.columns, multiline)
-    assert_same_rows(found, [("lines.csv", *record) for record in records(ORDER_ITEMS, text)])
+def test_headers_that_join_to_one_text_give_one_row(spark, tmp_path):
+    headers = ['"customer_id,email"', "customer_id,email"]
+    files = [(header, date(2025, 1, 1), "customers", header) for header in headers]
+    drift = intake.file_header_drift(spark, write_tables(tmp_path, landing_files=files))
+    assert rows_of(drift.select("header", "file_count", "extra_columns")) == [("customer_id,email", 2, ())]
+
+
+def read_from_disk(spark, folder, texts):
+    """The records of these files as Spark reads them, and as Python does."""
+    for number, text in enumerate(texts):
+        (folder / f"{number}.csv").write_bytes(text.encode())
+    expected = [(f"{number}.csv", *row) for number, text in enumerate(texts) for row in records(ORDER_ITEMS, text)]
+    return read_csv(spark, str(folder), ORDER_ITEMS.columns), expected
+
+
+def test_csv_files_on_disk_are_each_read_by_their_own_header(spark, tmp_path):
+    texts = [text for text in CSV_FILES if not text.startswith("Order_ID")]
+    texts += [f'{MARK}sku,"ti\nll",order_id\n" a,""b""\nc ",T1,0012\n\nNA,,\nshort\n1,2,3,4\n', "sku\nsku\nsku"]
+    assert_same_rows(*read_from_disk(spark, tmp_path, texts))
+
+
+def test_a_csv_file_with_quoted_line_breaks_is_read_by_many_tasks(spark, tmp_path):
+    breaks = ["", "\r\n", '\n""\n', "\n" * 900]
+    lines = [f'{number},"x{breaks[number % 3 if number % 150 else 3]}y"\r\n' for number in range(600)]
+    tiny = {"spark.sql.files.maxPartitionBytes": "400", "spark.sql.execution.arrow.maxRecordsPerBatch": "7"}
+    with overridden(spark, tiny):
+        found, expected = read_from_disk(spark, tmp_path, ["\n" * 500 + "order_id,sku\r\n" + "".join(lines)])
+        assert_same_rows(found, expected)
+        assert largest_task_share(found) < 1 / 10
+
+
+def test_a_misplaced_quote_makes_a_record_malformed(spark, tmp_path):
+    found, _ = read_from_disk(spark, tmp_path, ['sku\nsound\n5" nail\n6" nail\n"cut off'])
+    assert_same_rows(found.select("sku", "malformed"), [("sound", False), (None, True), (None, True)])
+
+
+def test_an_empty_csv_file_has_no_records_and_a_foreign_one_is_refused(spark, tmp_path):
+    assert_same_rows(*read_from_disk(spark, tmp_path, [""]))
+    with pytest.raises(WrongFile, match="0.csv"):
+        read_from_disk(spark, tmp_path, ["a,b\n1,2"])
 
 
 def test_json_lines_on_disk(spark, tmp_path):
