@@ -78,6 +78,17 @@ def utc_month(instant: Column | str) -> Column:
     return F.trunc(utc_date(instant), "month")
 
 
+def month_label(instant: Column | str) -> Column:
+    """The instant's UTC month as `YYYY-MM`."""
+    return F.substring_index(utc_date(instant).cast("string"), "-", 2)
+
+
+def utc_text(instant: Column | str) -> Column:
+    """The instant in ISO 8601, such as `2025-03-01T08:00:00Z`."""
+    wall_clock = F.expr("TIMESTAMP_NTZ '1970-01-01'") + F.unix_micros(instant) * F.expr("INTERVAL '0.000001' SECOND")
+    return F.concat(F.replace(wall_clock.cast("string"), F.lit(" "), F.lit("T")), F.lit("Z"))
+
+
 def utc_week(instant: Column | str) -> Column:
     """The Monday of the instant's week."""
     return F.trunc(utc_date(instant), "week")

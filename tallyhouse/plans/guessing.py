@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import strip
+from tallyhouse.functions.time_formats import month_number
 from tallyhouse.functions.times import MONTH_NAMES, YEAR_PATTERN, parse_date, utc_date, utc_midnight
 from tallyhouse.plans.intake import cells
 from tallyhouse.schemas import Tables
@@ -49,9 +50,26 @@ ZONE_OFFSETS = {
     "WAT": "+01:00",
 }
 
-# Captures hour, minute, second, the a or p of am and pm, and the zone.
-_TIME = r"(?i)(?<![\d:+])(\d\d?)[:h](\d\d)(?::(\d\d(?:\.\d{1,6})?)\d*)?\s*(?:([ap])\.?m\b\.?)?\s*([a-z+-][\w/:+-]*)?"
-_OFFSET = r"\A(?:UTC|GMT)?[+-](?:\d|(?:0\d|1[0-7])(?::?[0-5]\d)?)\z"
+_WEEKDAYS = "Monday Tuesday Wednesday Thursday Friday Saturday Sunday".split()
+
+# What may stand around a date and a time without bearing on them.
+_FILLER = rf"(?i)\b(?:{'|'.join([*_WEEKDAYS, *(day[:3] for day in _WEEKDAYS)])}|at|on)\b\.?|[,()]|\bT(?=\d)"
+
+# Logs put the year last: `Tue Mar 25 14:30:00 UTC 2025`.
+_YEAR_LAST = rf"(?i)\b({_MONTH_NAME} \d\d?) (\d.*) {_YEAR}\z"
+
+# Captures hour, minute, second, the a or p of am and pm, and the zone. An hour may stand alone only with am or pm.
+_TIME = (
+    r"(?i)\A(\d\d?)(?:[:h.](\d\d)(?::([0-5]\d(?:\.\d{1,6})?)(?:(?<=\.\d{6})\d+)?)?|(?= ?[ap]\.?m))"
+    r" ?(?:([ap])\.?m\b\.?)? ?([a-z+-].*)?\z"
+)
+
+# Signs that a text has a time or a zone.
+_TIME_WORDS = ["noon", "midday", "morning", "afternoon", "evening", "night", "Z", "UTC", "GMT", *ZONE_OFFSETS]
+_TIME_LIKE = rf"(?i)\d|/|\b(?:[ap]\.?m|{'|'.join(_TIME_WORDS)})\b"
+
+# Captures the sign, hours and minutes of an offset.
+_OFFSET = r"(?i)\A(?:UTC|GMT)? ?([+-])(0?\d|1[0-7]|18(?!:?(?!00)\d))(?::?([0-5]\d))?\z"
 
 # Day 0 of the serial numbers that spreadsheets write in place of dates.
 _SPREADSHEET_EPOCH = "1899-12-30"
@@ -60,21 +78,24 @@ _SPREADSHEET_EPOCH = "1899-12-30"
 def guess_times(rows: DataFrame, column: str) -> DataFrame:
     """Add `form`, `guessed_date` (as written) and `guessed_ts` (an instant), all null where nothing fits.
 
-    Words around a date are ignored. A time in an unknown zone is not guessed.
+    Mere words around a date are ignored. If a time or zone is there but cannot be read, only the date is guessed.
     """
     text = F.col("_text")
-    parts = rows.withColumn("_text", strip(column)).withColumns(
-        {
-            "_date": F.coalesce(*[_date_parts(text, form, *spelling) for form, spelling in DATE_FORMS.items()]),
-            "_time": F.array(*[F.regexp_extract(text, _TIME, group) for group in range(1, 6)]),
-            "_counted": _counted_time(text),
-        }
+    tidy = F.regexp_replace(strip(column), r"\p{IsWhite_Space}+", " ")
+    dates = [_date_parts(text, rank, form, *spelling) for rank, (form, spelling) in enumerate(DATE_FORMS.items())]
+    rest = F.trim(F.regexp_replace(F.regexp_replace("_date.rest", _FILLER, " "), " +", " "))
+    parts = (
+        rows.withColumn("_text", F.regexp_replace(tidy, _YEAR_LAST, "$1 $4 $3"))
+        .withColumn("_date", F.least(*dates))
+        .withColumn("_rest", F.regexp_replace(rest, r"\A(\d\d)(\d\d)(\d\d)(?!\d)", "$1:$2:$3"))
+        .withColumn("_time", F.array(*[F.regexp_extract("_rest", _TIME, group) for group in range(1, 6)]))
     )
     date = ["_date.y", "_date.m", "_date.d"]
     instant = F.try_make_timestamp(*date, *_clock(F.col("_time")), _zone(rows.sparkSession, F.col("_time")[4]))
-    written = _guess(F.col("_date.form"), F.concat_ws("-", *date).try_cast("date"), instant)
-    guess = parts.withColumn("_guess", F.coalesce("_counted", F.when(F.col("_date").isNotNull(), written)))
-    found = F.col("_guess.guessed_ts").isNotNull()
+    all_read = F.col("_rest").rlike(_TIME) | ~F.col("_rest").rlike(_TIME_LIKE)
+    written = _guess(F.col("_date.form"), F.concat_ws("-", *date).try_cast("date"), F.when(all_read, instant))
+    guess = parts.withColumn("_guess", F.coalesce(_counted_time(text), F.when(F.col("_date").isNotNull(), written)))
+    found = F.col("_guess.guessed_date").isNotNull()
     return guess.withColumn("_guess", F.when(found, F.col("_guess"))).select(*rows.columns, "_guess.*")
 
 
@@ -86,20 +107,23 @@ def guess_rejected_times(tables: Tables, columns: Mapping[str, Sequence[str]]) -
     return guess_times(texts, "raw_text")
 
 
-def _date_parts(text: Column, form: str, pattern: str, order: str) -> Column:
-    pattern = rf"(?i)(?<![\d:]){pattern}(?![\d:])"
-    year, month, day = (F.regexp_extract(text, pattern, order.index(part) + 1) for part in "ymd")
+def _date_parts(text: Column, rank: int, form: str, pattern: str, order: str) -> Column:
+    """The first date of this form with the `rest` of the text. Such structs sort by place, then by likelihood."""
+    pattern = rf"(?is)\A(.*?)(?<![\d:]){pattern}(?![\d:])(.*)"
+    before, after = F.regexp_extract(text, pattern, 1), F.regexp_extract(text, pattern, 5)
+    year, month, day = (F.regexp_extract(text, pattern, order.index(part) + 2) for part in "ymd")
     if _MONTH_NAME in pattern:
-        month = F.find_in_set(F.lower(month.substr(1, 3)), F.lit(",".join(_SHORT_MONTHS)))
-    numbers = [value.cast("int").alias(part) for part, value in zip("ymd", (year, month, day))]
-    return F.when(text.rlike(pattern), F.struct(F.lit(form).alias("form"), *numbers))
+        month = month_number(month)
+    fields = {"at": F.length(before), "rank": F.lit(rank), "form": F.lit(form), "rest": F.concat_ws(" ", before, after)}
+    fields |= {part: value.cast("int") for part, value in zip("ymd", (year, month, day))}
+    return F.when(text.rlike(pattern), F.struct(*[value.alias(name) for name, value in fields.items()]))
 
 
 def _clock(time: Column) -> list[Column]:
     """Hour, minute and second from the groups of `_TIME`; midnight if there is no time."""
     hour, minute, second = (F.concat(F.lit("0"), time[group]) for group in range(3))
     hour, half = hour.cast("int"), F.lower(time[3])
-    hour = F.when(half == "a", hour % 12).when(half == "p", hour % 12 + 12).otherwise(hour)
+    hour = F.when(half == "", hour).when(hour.between(1, 12), hour % 12 + F.when(half == "p", 12).otherwise(0))
     return [hour, minute.cast("int"), second.cast("decimal(16,6)")]
 
 
@@ -107,9 +131,11 @@ def _zone(spark: SparkSession, written: Column) -> Column:
     """A zone that Spark is sure to accept, or null: even its `try_` functions fail on an unknown one."""
     regions = spark.sparkContext._jvm.String.join(",", spark.sparkContext._jvm.java.time.ZoneId.getAvailableZoneIds())
     abbreviations = F.map_from_arrays(F.lit(list(ZONE_OFFSETS)), F.lit(list(ZONE_OFFSETS.values())))
+    sign, hours, minutes = (F.regexp_extract(written, _OFFSET, group) for group in (1, 2, 3))
     return (
         F.when(F.upper(written).isin("", "Z", "UTC", "GMT"), "UTC")
-        .when(written.rlike(_OFFSET) | (F.find_in_set(written, F.lit(regions)) > 0), written)
+        .when(written.rlike(_OFFSET), F.concat(sign, F.lpad(hours, 2, "0"), F.lpad(minutes, 2, "0")))
+        .when(F.find_in_set(written, F.lit(regions)) > 0, written)
         .otherwise(F.try_element_at(abbreviations, F.upper(written)))
     )
 

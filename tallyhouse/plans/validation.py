@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import parse_id, parse_number, to_price, to_quantity, to_total
 from tallyhouse.functions.text import empty_to_null, is_email, parse_flag, strip_lower, strip_upper
-from tallyhouse.functions.times import parse_date, parse_instant
-from tallyhouse.operators.dedup import flag_first
+from tallyhouse.functions.time_formats import parse_date_in, parse_instant_in
+from tallyhouse.operators.dedup import first_per_key, flag_first
 from tallyhouse.operators.frames import stack
 from tallyhouse.operators.joins import flag_matching
 from tallyhouse.operators.quarantine import Rule, first_failure, stamp
@@ -43,6 +43,8 @@ class Options:
 
     allow_null_country_code: bool = True
     default_currency: str = "ZAR"
+    # Tried in order on dates and times that the standard forms do not read; see `functions.time_formats`.
+    time_formats: Sequence[str] = ()
 
 
 DEFAULTS = Options()
@@ -55,6 +57,8 @@ class Verdicts:
     entity: Entity
     typed: DataFrame
     rules: Sequence[Rule]
+    # The clean rows by a cheaper way than deciding on all rows, if there is one.
+    survivors: DataFrame | None = None
 
     @cached_property
     def rows(self) -> DataFrame:
@@ -76,7 +80,8 @@ class Verdicts:
         return Verdicts(self.entity, self.typed, [*self.rules, *rules])
 
     def clean(self, *extra: str) -> DataFrame:
-        return self.rows.where(F.col(REASON).isNull()).select(*self.entity.columns, *extra)
+        passing = self.rows.where(F.col(REASON).isNull()) if self.survivors is None else self.survivors
+        return passing.select(*self.entity.columns, *extra)
 
     def rejected(self, *extra: Column | str) -> DataFrame:
         """The failing rows as they arrived, with their reason."""
@@ -87,14 +92,14 @@ class Verdicts:
         return stamp(self.rejected(self.source.alias(SOURCE_FILE)), ingested_at)
 
 
-def type_customers(raw: DataFrame) -> DataFrame:
+def type_customers(raw: DataFrame, options: Options = DEFAULTS) -> DataFrame:
     """Convert every row, rejecting none. What cannot be read becomes null; other columns pass through."""
-    return _convert(raw, CUSTOMERS, _customer_conversions())
+    return _convert(raw, CUSTOMERS, _customer_conversions(tuple(options.time_formats)))
 
 
 def type_orders(raw: DataFrame, options: Options = DEFAULTS) -> DataFrame:
     """As `type_customers`. The sign of the total is noted before rounding, which would hide -0.001."""
-    return _convert(raw, ORDERS, _order_conversions(options.default_currency))
+    return _convert(raw, ORDERS, _order_conversions(options.default_currency, tuple(options.time_formats)))
 
 
 def type_order_items(raw: DataFrame) -> DataFrame:
@@ -116,23 +121,23 @@ def _id(column: str) -> Column:
 
 
 @cache
-def _customer_conversions() -> dict[str, Column]:
+def _customer_conversions(time_formats: tuple[str, ...]) -> dict[str, Column]:
     return {
         "customer_id": _id("customer_id"),
         "email": strip_lower("email"),
-        "signup_date": parse_date(F.col("signup_date")),
+        "signup_date": parse_date_in(F.col("signup_date"), time_formats),
         "country_code": empty_to_null(strip_upper("country_code")),
         "is_active": parse_flag("is_active"),
     }
 
 
 @cache
-def _order_conversions(default_currency: str) -> dict[str, Column]:
+def _order_conversions(default_currency: str, time_formats: tuple[str, ...]) -> dict[str, Column]:
     total = parse_number(F.col("total_amount"))
     return {
         "order_id": _id("order_id"),
         "customer_id": _id("customer_id"),
-        "order_ts": parse_instant(F.col("order_ts")),
+        "order_ts": parse_instant_in(F.col("order_ts"), time_formats),
         "status": strip_lower("status"),
         "total_amount": to_total(total),
         "total_not_negative": total >= 0,
@@ -161,7 +166,7 @@ def screen_customers(raw: DataFrame, options: Options = DEFAULTS) -> Verdicts:
     ]
     if not options.allow_null_country_code:
         rules.append(Rule("missing_country_code", F.col("country_code").isNotNull()))
-    return Verdicts(CUSTOMERS, type_customers(raw), rules)
+    return Verdicts(CUSTOMERS, type_customers(raw, options), rules)
 
 
 def validate_customers(raw: DataFrame, options: Options = DEFAULTS, scope: Sequence[str] = ()) -> Verdicts:
@@ -173,8 +178,10 @@ def validate_customers(raw: DataFrame, options: Options = DEFAULTS, scope: Seque
     passed = first_failure(screened.rules).isNull()
     # Ties go down to the raw text and its file, so that the winner never depends on the input order.
     queue = ["signup_date", "customer_id", *[f"{RAW}.{name}" for name in CUSTOMERS.columns], screened.source]
-    rows = flag_first(screened.typed, [*scope, "email"], [*map(F.asc_nulls_last, queue)], "holds_email", among=passed)
-    return Verdicts(CUSTOMERS, rows, [*screened.rules, Rule("duplicate_email", F.col("holds_email"))])
+    key, order = [*scope, "email"], [*map(F.asc_nulls_last, queue)]
+    rows = flag_first(screened.typed, key, order, "holds_email", among=passed)
+    winners = first_per_key(screened.rows.where(F.col(REASON).isNull()), key, order)
+    return Verdicts(CUSTOMERS, rows, [*screened.rules, Rule("duplicate_email", F.col("holds_email"))], winners)
 
 
 def validate_orders(
@@ -232,7 +239,7 @@ def validate_export(export: Tables, options: Options = DEFAULTS, through: Entity
 def type_export(export: Tables, options: Options = DEFAULTS) -> Tables:
     """The export converted but not validated."""
     return {
-        "customers": type_customers(export["customers"]).select(*CUSTOMERS.columns),
+        "customers": type_customers(export["customers"], options).select(*CUSTOMERS.columns),
         "orders": type_orders(export["orders"], options).select(*ORDERS.columns),
         "order_items": type_order_items(export["order_items"]).select(*ORDER_ITEMS.columns),
     }

@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import money_mean, parse_id, parse_number, to_price, to_quantity, to_total
 from tallyhouse.functions.text import is_email, parse_flag, strip
+from tallyhouse.functions.time_formats import BadTimeFormat, parse_date_in, parse_instant_in
 from tallyhouse.functions.times import parse_date, parse_instant, time_literal, utc_date, utc_week
 from tallyhouse.plans.guessing import guess_times
 from tallyhouse.queries.intake import guess_free_form_times
-from tests.support import at, data_folder, frame, rows_of, settings
+from tallyhouse.session import overridden
+from tests.support import at, data_folder, frame, rows_of
 
 
 def assert_reads(function, expected: dict, unreadable=()):
@@ -45,14 +47,14 @@ def test_numbers(spark, ansi):
     numbers = {"5.": "5", ".5": "0.5", " +7\t": "7", "125e-2": "1.25", "1E3": "1000", "5e-19": "1e-18", "4e-19": "0"}
     numbers |= {"0e99": "0", "1e-999999999": "0", "9" * 20: "9" * 20, "0" * 50 + "1": "1"}
     unreadable = [None, "", ".", "e5", "NaN", "inf", "12,50", "1d", "1 2", "0x10", "١٢", "1e20", "1e9999999999"]
-    with settings(spark, {"spark.sql.ansi.enabled": ansi}):
+    with overridden(spark, {"spark.sql.ansi.enabled": ansi}):
         assert_reads(parse_number, {text: Decimal(value) for text, value in numbers.items()}, unreadable)
 
 
 @pytest.mark.parametrize("ansi", ["true", "false"])
 def test_ids_are_whole_and_fit_64_bits(spark, ansi):
     ids = {"007": 7, "7.0": 7, "-0.0": 0, "1e2": 100, str(2**63 - 1): 2**63 - 1, str(-(2**63)): -(2**63)}
-    with settings(spark, {"spark.sql.ansi.enabled": ansi}):
+    with overridden(spark, {"spark.sql.ansi.enabled": ansi}):
         assert_reads(parse_id, ids, ["7.5", "1e-17", "1e-18", str(2**63), "#REF"])
 
 
@@ -145,6 +147,30 @@ def test_guesses_recover_what_other_formats_wrote():
     assert dict(rows_of(guesses.select("text", "guessed_ts"))) == expected
 
 
+def test_a_time_is_guessed_in_full_or_not_at_all():
+    times = {
+        "14:30": ["20250325T143000Z", "25.03.2025 14.30", "Tue Mar 25 14:30:00 UTC 2025", "tue,  25-MAR-2025, 2.30 PM"],
+        "14:00": ["25 Mar 2025 2pm", "2 pm on 25 Mar 2025"],
+        "12:30": ["25 Mar 2025 14:30 (SAST)", "25 Mar 2025 14:30 GMT +02:00", "2025.3.25 7h00 utc-5:30"],
+        "10:30": ["25.3.2025 10.30"],
+        "00:00": ["25 Mar 2025 12am", "25 Mar 2025 18:00 +18", "Tue 25 Mar 2025"],
+        None: [f"25 Mar 2025 {rest}" for rest in ("13:30 am", "14", "noon", "SAST", "14:30 +18:30", "14:30:60")],
+    }
+    expected = [(text, date(2025, 3, 25), time and at(f"2025-03-25T{time}")) for time in times for text in times[time]]
+    guesses = guess_times(frame([row[:1] for row in expected], "text string"), "text")
+    assert rows_of(guesses.select("text", "guessed_date", "guessed_ts")) == expected
+
+
+def test_listed_formats_must_fit_wholly_and_validly():
+    formats = ["D Mon YYYY h:mm ±hh:mm", "YYYYMMDD"]
+    read = {"5 MAR 2025 1:00 +18:00": at("2025-03-04T07:00"), "\t20250305": at("2025-03-05")}
+    unread = ["5 Mar 2025 24:00 +00:00", "5 Mar 2025 1:00 +18:01", "20250230", "16770305", "2025035"]
+    assert_reads(lambda text: parse_instant_in(text, formats), read, unread)
+    assert_reads(lambda text: parse_date_in(text, formats), {"5 Mar 2025 1:00 +18:00": date(2025, 3, 5)}, unread)
+    with pytest.raises(BadTimeFormat):
+        parse_date_in(F.lit(""), ["DD.MM"])
+
+
 def test_only_rejected_times_are_guessed(spark):
     guesses = guess_free_form_times(spark, data_folder("sf0.001"))
     strict, forms = zip(*rows_of(guesses.select(parse_instant(F.col("raw_text")), "form")))
