@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.times import utc_now
+from tallyhouse.functions.times import utc_now, utc_text
 from tallyhouse.schemas import INGESTED_AT, REASON, SOURCE_FILE
 
 
@@ -55,6 +55,17 @@ def stamp(quarantined: DataFrame, ingested_at: datetime | None = None) -> DataFr
     return quarantined.withColumn(INGESTED_AT, F.lit(ingested_at or utc_now()))
 
 
+def as_text(rows: DataFrame) -> DataFrame:
+    """Every column as text. Instants are written in UTC, whatever the session's time zone."""
+    return rows.select(*_texts(rows))
+
+
+def _texts(rows: DataFrame) -> list[Column]:
+    return [
+        (utc_text(name) if data_type == "timestamp" else F.col(name).cast("string")).alias(name)
+        for name, data_type in rows.dtypes
+    ]
+
+
 def _as_quarantined(rows: DataFrame, reason: Column, source: Column) -> DataFrame:
-    as_text = [F.col(name).cast("string") for name in rows.columns]
-    return rows.select(*as_text, reason.alias(REASON), source.alias(SOURCE_FILE))
+    return rows.select(*_texts(rows), reason.alias(REASON), source.alias(SOURCE_FILE))

@@ -152,3 +152,9 @@ def test_the_first_failed_rule_names_the_reason():
 def test_a_whole_batch_can_be_quarantined():
     assert rows_of(quarantine_all(typed_rows().select("id"), "why", "file")) == [(n, "why", "file") for n in "123"]
     assert rows_of(quarantine_all(typed_rows().limit(0), "why", "file")) == []
+
+
+def test_quarantined_instants_are_written_in_utc():
+    instants = frame([(at("2025-03-01T08:00"),), (at("1969-12-31T23:59:59.5"),), (None,)], "sent timestamp")
+    texts = [("2025-03-01T08:00:00Z",), ("1969-12-31T23:59:59.5Z",), (None,)]
+    assert_same_rows(quarantine_all(instants, "reason", "source").select("sent"), texts)
