@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.numbers import line_value, money_mean, money_sum, or_zero
 from tallyhouse.functions.times import utc_date
 from tallyhouse.operators.frames import stack
-from tallyhouse.operators.joins import orphans
+from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ranks import top_ranks
 from tallyhouse.schemas import ENTITIES, INGESTED_AT, ORDER_STATUSES, REASON, WAREHOUSE_SCHEMAS, Tables
 
@@ -101,20 +101,19 @@ def duplicate_emails(customers: DataFrame) -> DataFrame:
 
     The ids of an email share one row. `accounts.email_holders` lists them one per row, for any number of holders.
     """
-    return (
-        customers.groupBy("email")
-        .agg(
-            F.count("*").alias("duplicate_count"),
-            F.sort_array(F.collect_list(F.struct("signup_date", "customer_id")))["customer_id"].alias("customer_ids"),
-            F.min("signup_date").alias("earliest_signup"),
-            F.max("signup_date").alias("latest_signup"),
-        )
-        .where("duplicate_count > 1")
+    shared = customers.groupBy("email").count().where("count > 1").select("email")
+    holders = lookup(customers, shared, ["email"], "left_semi")
+    return holders.groupBy("email").agg(
+        F.count("*").alias("duplicate_count"),
+        F.sort_array(F.collect_list(F.struct("signup_date", "customer_id")))["customer_id"].alias("customer_ids"),
+        F.min("signup_date").alias("earliest_signup"),
+        F.max("signup_date").alias("latest_signup"),
     )
 
 
 def orders_missing_customer(customers: DataFrame, orders: DataFrame) -> DataFrame:
-    return orphans(orders.drop("currency"), customers, ["customer_id"])
+    missing = lookup(orders, customers.select("customer_id"), ["customer_id"], "left_anti")
+    return missing.select(*orders.drop("currency").columns)
 
 
 def invalid_order_items(items: DataFrame) -> DataFrame:

@@ -5,7 +5,8 @@ import re
 import pytest
 
 from tallyhouse.queries import catalogue
-from tests.support import AS_IF_LARGE, data_folder, settings
+from tallyhouse.session import overridden
+from tests.support import AS_IF_LARGE, data_folder
 
 # The JVM never compiles a method with more bytecode than this, and interpreting it is many times slower.
 JIT_METHOD_LIMIT = 8000
@@ -14,7 +15,7 @@ JIT_METHOD_LIMIT = 8000
 @pytest.fixture
 def explain(spark, capsys):
     def plan(name, mode="formatted", session_settings=None):
-        with settings(spark, session_settings or {}):
+        with overridden(spark, session_settings or {}):
             catalogue()[name](spark, data_folder("sf0.001")).explain(mode)
         return capsys.readouterr().out
 
@@ -69,3 +70,25 @@ def test_rank_limits_apply_before_the_shuffle(explain):
 def test_generated_parsing_code_is_small_enough_to_be_compiled(explain, name, size):
     code = explain(name, "codegen", {"spark.sql.adaptive.enabled": "false", **size})
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < JIT_METHOD_LIMIT
+
+
+def test_a_filter_on_orders_without_customer_reaches_the_scan_of_a_large_table(spark, as_if_large, capsys):
+    missing = catalogue()["dq_orders_missing_customer"](spark, data_folder("sf0.001"))
+    missing.where("status = 'placed'").explain("formatted")
+    plan = capsys.readouterr().out
+    assert "EqualTo(status,placed)" in plan and plan.count("stored_orders.parquet") == 1
+
+
+def test_clean_customers_take_one_shuffle_after_a_partial_limit(explain):
+    plan = explain("customers_clean", "simple", AS_IF_LARGE)
+    assert plan.count("Exchange") == 1 and "1, Partial" in plan
+
+
+def test_the_audit_scans_each_table_twice(explain):
+    plan = explain("warehouse_audit", session_settings=AS_IF_LARGE)
+    assert [plan.count(f"stored_{name}.parquet") for name in ("customers", "orders", "order_items")] == [2, 2, 2]
+
+
+def test_only_shared_emails_are_collected(explain):
+    plan = explain("dq_duplicate_emails", "simple", AS_IF_LARGE)
+    assert plan.rindex("collect_list") < plan.index("LeftSemi")
