@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.times import utc_date
+from tallyhouse.functions.times import month_label
 from tallyhouse.schemas import ORDERS
 from tallyhouse.sources.store import TableStore
 
@@ -45,7 +45,7 @@ def read_months(store: TableStore, months: Sequence[str] | None = None) -> DataF
 
 
 def _with_month(orders: DataFrame) -> DataFrame:
-    return orders.withColumn(MONTH, F.substring(utc_date("order_ts").cast("string"), 1, len("YYYY-MM")))
+    return orders.withColumn(MONTH, month_label("order_ts"))
 
 
 def _of_months(folders: Sequence[str], months: Sequence[str] | None) -> list[str]:

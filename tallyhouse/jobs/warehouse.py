@@ -6,15 +6,16 @@ from collections.abc import Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tallyhouse.functions.times import month_label
 from tallyhouse.operators.frames import conform
-from tallyhouse.plans.adhoc import register, relation, run_sql
-from tallyhouse.schemas import WAREHOUSE_SCHEMAS, Tables
+from tallyhouse.plans.adhoc import relation, run_sql
+from tallyhouse.plans.view_definitions import view_definitions
+from tallyhouse.schemas import CUSTOMERS, ORDER_ITEMS, ORDERS, WAREHOUSE_SCHEMAS, Tables
+from tallyhouse.sources.catalog import define_views, short_digest, table_query
 from tallyhouse.sources.folders import Folder
-from tallyhouse.sources.store import Snapshot, Table, TableStore
-
-# The session setting that names the warehouse behind the session's SQL views.
-_REGISTERED = "spark.tallyhouse.registeredWarehouse"
+from tallyhouse.sources.store import Layout, Snapshot, Table, TableStore
 
 
 class ConfirmationRequired(RuntimeError):
@@ -24,6 +25,18 @@ class ConfirmationRequired(RuntimeError):
 class Warehouse(TableStore):
     """A table store that always has the six warehouse tables."""
 
+    # In place of a database's indexes. A merge rewrites only the periods that hold a changed row.
+    layouts = {
+        CUSTOMERS.name: Layout(CUSTOMERS.key, lambda: F.year("signup_date")),
+        ORDERS.name: Layout(("customer_id", "order_ts"), lambda: month_label("order_ts")),
+        ORDER_ITEMS.name: Layout(("sku",)),
+    }
+
+    @property
+    def database(self) -> str:
+        """The database in Spark's catalog under which `open` shows this warehouse."""
+        return f"tallyhouse_{short_digest(self.location)}"
+
     def snapshot(self) -> Snapshot:
         snapshot = super().snapshot()
         snapshot.tables = {name: Table(schema) for name, schema in WAREHOUSE_SCHEMAS.items()} | snapshot.tables
@@ -31,28 +44,44 @@ class Warehouse(TableStore):
 
     def publish(self, snapshot: Snapshot) -> bool:
         published = super().publish(snapshot)
-        if published and self.spark.conf.get(_REGISTERED, None) == self.location:
-            register(six_tables(snapshot))
+        if published and self.spark.catalog.databaseExists(self.database):
+            self._point_names_at_tables()
         return published
 
-    def init(self) -> None:
-        """Create the tables that are missing and give the session all tables and views under their names.
-
-        The names follow every later commit made in this session. Repeating this changes no data.
-        """
-        self.spark.conf.set(_REGISTERED, self.location)
+    def init(self) -> str:
+        """Create the tables unless they exist, and `open` the warehouse. Repeating this changes no data."""
         with self.change() as change:
-            if change.base.version:
-                register(six_tables(change.base))
-            else:
+            if not change.base.version:
                 change.commit()
+        return self.open()
 
-    def tables(self) -> Tables:
-        """The six tables, all from the newest committed state."""
+    def open(self) -> str:
+        """Make sure that the catalog has the six tables and eight views, and return the name of their database.
+
+        Every session that shares the catalog sees them, and a commit from any of those repoints them. Spark's
+        built-in catalog lasts as long as the application; a metastore lasts beyond it.
+        """
+        self._committed()
+        folder = (self.folder / "catalog").replace("\\", "\\\\").replace("'", "\\'")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION '{folder}'")
+        self._point_names_at_tables()
+        define_views(self.spark, self.database, view_definitions(self.database))
+        return self.database
+
+    def _point_names_at_tables(self) -> None:
+        tables = self.snapshot().tables
+        define_views(self.spark, self.database, {name: table_query(tables[name]) for name in WAREHOUSE_SCHEMAS})
+
+    def _committed(self) -> Snapshot:
         snapshot = self.snapshot()
         if not snapshot.version:
             raise FileNotFoundError(f"There is no warehouse at {self.location}; initialise or load it first.")
-        return six_tables(snapshot)
+        return snapshot
+
+    def tables(self) -> Tables:
+        """The six tables, all from the newest committed state."""
+        snapshot = self._committed()
+        return {name: snapshot[name] for name in WAREHOUSE_SCHEMAS}
 
     def read(self, name: str) -> DataFrame:
         """The current rows of a table or view."""
@@ -83,7 +112,3 @@ class Warehouse(TableStore):
             change.clear_all()
             if (change.tables, change.marks) != (change.base.tables, change.base.marks):
                 change.commit()
-
-
-def six_tables(snapshot: Snapshot) -> Tables:
-    return {name: snapshot[name] for name in WAREHOUSE_SCHEMAS}

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import json
 import re
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 from typing import Any
 
 from pyspark.errors import ParseException
@@ -14,8 +15,8 @@ from tallyhouse.schemas import WAREHOUSE_SCHEMAS, Tables
 
 RELATIONS = (*WAREHOUSE_SCHEMAS, *VIEWS)
 
-# The plan nodes through which a SELECT can run a program or call into the JVM.
-_RUNS_CODE = re.compile(r"\bScriptTransformation\b|\b(?:try_reflect|reflect|java_method)\(")
+# The plan node and the expression through which a SELECT can run a program or call into the JVM.
+_RUNS_CODE = {"ScriptTransformation", "CallMethodViaReflection"}
 
 
 class NotReadOnly(ValueError):
@@ -27,12 +28,6 @@ def relation(tables: Tables, name: str) -> DataFrame:
     return VIEWS[name](tables) if name in VIEWS else tables[name]
 
 
-def register(tables: Tables, names: Iterable[str] = RELATIONS) -> None:
-    """Make tables and views known to `spark.sql` as temporary views."""
-    for name in names:
-        relation(tables, name).createOrReplaceTempView(name)
-
-
 def run_sql(spark: SparkSession, tables: Tables, text: str, parameters: Mapping[str, Any] | None = None) -> DataFrame:
     """Answer one query, with `:name` markers bound to `parameters`.
 
@@ -48,8 +43,19 @@ def run_sql(spark: SparkSession, tables: Tables, text: str, parameters: Mapping[
         raise NotReadOnly("Only queries are allowed, not statements that change data or settings.") from None
 
     words = set(re.findall(r"\w+", text.lower()))
-    register(tables, [name for name in RELATIONS if name in words])
-    answer = spark.sql(text, args=dict(parameters or {}))
-    if _RUNS_CODE.search(answer._jdf.queryExecution().analyzed().toString()):
+    named = {name: relation(tables, name) for name in RELATIONS if name in words}
+    # The names are bound in a WITH clause, so they mean nothing outside this query.
+    bindings = ", ".join(f"{name} AS (FROM {{{name}}})" for name in named)
+    bound = f"WITH {bindings} ({text.replace('{', '{{').replace('}', '}}')}\n)" if named else text
+    answer = spark.sql(bound, args=dict(parameters or {}), **named)
+    if _RUNS_CODE & _node_types(answer):
         raise NotReadOnly("Queries may not run scripts or call Java methods.")
     return answer
+
+
+def _node_types(query: DataFrame) -> set[str]:
+    """The types of all nodes and expressions in the analysed plan, subqueries included."""
+    found = set()
+    plan = query._jdf.queryExecution().analyzed().toJSON()
+    json.loads(plan, object_hook=lambda node: found.add(str(node.get("class")).rpartition(".")[2]))
+    return found

@@ -3,7 +3,7 @@
 Spark commits one folder at a time, but a load must publish six tables at once. So data is only ever written to new
 folders, and a small numbered manifest lists the folders that make up each table:
 
-    <location>/data/change-<id>/<table>/part-*.parquet
+    <location>/data/change-<id>/<table>/[period=2025-03/]part-*.parquet
     <location>/commits/0000000007.json
 
 Readers follow the newest manifest and never see what a stopped job left behind. Several writers at once need a file
@@ -14,13 +14,14 @@ from __future__ import annotations
 
 import json
 from bisect import bisect_left
-from collections.abc import Iterator, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from copy import deepcopy
 from functools import partial
 from typing import Any, NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -30,12 +31,15 @@ from tallyhouse.operators.sizing import source_bytes
 from tallyhouse.session import in_parallel
 from tallyhouse.sources.folders import Folder, OwnFolder, write_and_read
 
-# `compact` leaves a table alone up to this many folders, beyond which Spark starts a job just to list them.
+# `compact` leaves a period alone up to this many folders, beyond which Spark starts a job just to list them.
 MAX_FOLDERS = 32
+MERGED_FILE_BYTES = 2**27
 
 # In a manifest this stands for the store's own location, so that a store can be moved or copied.
 _HERE = "./"
 
+_PERIOD = "period"
+
 
 class ConcurrentChange(RuntimeError):
     """Another writer committed first, so whatever this one checked may no longer hold."""
@@ -46,6 +50,30 @@ class Table(NamedTuple):
     folders: tuple[str, ...] = ()
 
 
+class Layout(NamedTuple):
+    """How a table is written: each file in the order `sort_by`, and in one folder for each value of `period`.
+
+    Nothing is shuffled for this, so the tasks that hold a dominant period all write their own share of it.
+    """
+
+    sort_by: tuple[str, ...] = ()
+    period: Callable[[], Column] | None = None
+
+    def write(self, rows: DataFrame, path: str, outer: Sequence[str] = ()) -> DataFrame:
+        """Write rows to a new folder, within subfolders by the `outer` columns, and return them as read back."""
+        names, subfolders = rows.columns, list(outer)
+        if self.period:
+            rows, subfolders = rows.withColumn(_PERIOD, self.period()), [*outer, _PERIOD]
+        in_order = rows.sortWithinPartitions(*subfolders, *self.sort_by) if self.sort_by else rows
+        return write_and_read(in_order, path, subfolders).select(*names)
+
+
+def period_of(folder: str) -> str | None:
+    """The period that all rows of a table's folder belong to, if it has one."""
+    name = folder.rpartition("/")[2]
+    return name.partition("=")[2] if name.startswith(f"{_PERIOD}=") else None
+
+
 class Snapshot(Mapping[str, DataFrame]):
     """One state of a store: its tables by name, and the `marks` in which jobs note their progress."""
 
@@ -130,9 +158,22 @@ class Change:
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Write rows for a table and return them as read back. A change writes each table at most once."""
-        path = self.folder / name
-        self.attach(name, rows.schema, path)
-        return write_and_read(rows, path)
+        self.attach(name, rows.schema)
+        written = self.write(name, rows)
+        self.attach_written(name, name)
+        return written
+
+    def write(self, name: str, rows: DataFrame, outer: Sequence[str] = ()) -> DataFrame:
+        """Write rows in a table's layout without adding them to it."""
+        return self._store.layouts.get(name, Layout()).write(rows, self.folder / name, outer)
+
+    def attach_written(self, name: str, subfolder: str) -> None:
+        """Add what `write` put into a subfolder to a table, each period as a folder of its own."""
+        if self._store.layouts.get(name, Layout()).period:
+            parts = [f"{subfolder}/{entry}" for entry in self.folder.names(subfolder) if period_of(entry)]
+        else:
+            parts = [subfolder] if self.folder.exists(subfolder) else []
+        self.attach(name, self.tables[name].schema, *[self.folder / part for part in parts])
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         self.clear(name)
@@ -161,6 +202,8 @@ class Change:
 class TableStore:
     """A folder of tables. It holds no state of its own, so any number of objects and processes may share it."""
 
+    layouts: Mapping[str, Layout] = {}
+
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.folder = Folder(spark, location)
@@ -188,14 +231,19 @@ class TableStore:
         return written
 
     def compact(self, max_folders: int = MAX_FOLDERS) -> None:
-        """Merge the smallest folders of each table that has too many. No row changes."""
+        """Merge the smallest folders of each table, or period of one, that has too many. Sorted runs stay sorted."""
         with self.change() as change:
             state = change.base
             for name, (_, folders) in state.tables.items():
-                if len(folders) > max_folders:
-                    small = _worth_merging({folder: source_bytes(state.read(name, [folder])) for folder in folders})
+                periods, small = defaultdict(list), []
+                for folder in folders:
+                    periods[period_of(folder)].append(folder)
+                for crowded in (group for group in periods.values() if len(group) > max_folders):
+                    small += _worth_merging({folder: source_bytes(state.read(name, [folder])) for folder in crowded})
+                if small:
+                    rows = state.read(name, small)
                     change.detach(name, small)
-                    change.append(name, state.read(name, small).hint("rebalance"))
+                    change.append(name, rows.coalesce(source_bytes(rows) // MERGED_FILE_BYTES + 1))
             if change.tables != state.tables:
                 change.commit()
 
