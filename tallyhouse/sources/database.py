@@ -33,12 +33,17 @@ class Dialect(NamedTuple):
     comparable_text: str
     has_zones: bool = True
     units_per_character: int = 1
+    longest_comparable: int | None = None
+
+
+class ValueTooLong(ValueError):
+    """The database has no type that could hold a value and still enforce its constraints."""
 
 
 POSTGRESQL = Dialect("TEXT", "TEXT")
 
 # Derby has no zoned type, so it is given UTC wall-clock times. It measures text in UTF-16 units.
-DERBY = Dialect("CLOB", "VARCHAR(32672)", has_zones=False, units_per_character=2)
+DERBY = Dialect("CLOB", "VARCHAR(32672)", has_zones=False, units_per_character=2, longest_comparable=32672)
 
 DIALECTS = {"postgresql": POSTGRESQL, "derby": DERBY}
 
@@ -156,6 +161,8 @@ def bulk_load(
 
     `tables` lists parents before their children.
     """
+    for table, rows in tables.items():
+        _refuse_long_text(table, rows, constraints[table], database.dialect)
     run = uuid4().hex[:12]
     staging = {table: f"staging_{run}_{table}" for table in tables}
     with transaction(spark, database) as session:
@@ -181,6 +188,14 @@ def bulk_load(
                 session.run(f"DROP TABLE {name}")
 
 
+def _refuse_long_text(table: str, rows: DataFrame, constraints: Constraints, dialect: Dialect) -> None:
+    """The cast out of the staging table would cut such a value short without a word."""
+    compared = [name for name, data_type in rows.dtypes if data_type == "string" and constraints.compares(name)]
+    for name in compared if dialect.longest_comparable else []:
+        if not rows.where(F.length(F.encode(name, "UTF-16BE")) > 2 * dialect.longest_comparable).isEmpty():
+            raise ValueTooLong(f"{table}.{name} has a value that does not fit {dialect.comparable_text}.")
+
+
 def _staging_table_sql(name: str, schema: StructType, dialect: Dialect) -> str:
     columns = ", ".join(f"{column.name} {column_type(column, dialect)}" for column in schema)
     origin = "file_hash BIGINT, row_index BIGINT, arrival BIGINT GENERATED ALWAYS AS IDENTITY"
@@ -190,15 +205,15 @@ def _staging_table_sql(name: str, schema: StructType, dialect: Dialect) -> str:
 def stage_rows(rows: DataFrame, key: Sequence[str], database: Database, staging_table: str) -> int:
     """Copy rows into a staging table and return their number.
 
-    Each goes with its place in its Parquet file, which tells a rewritten row from a true repeat. They go in key order,
-    in which the database builds its indexes fastest.
+    Each goes with its place in its Parquet file, which tells a rewritten row from a true repeat. Each task sends
+    its rows in key order, in which the database builds its indexes fastest.
     """
     placed = rows.selectExpr("*", "xxhash64(_metadata.file_path) AS file_hash", "_metadata.row_index")
     if not database.dialect.has_zones:
         instants = [column.name for column in rows.schema if isinstance(column.dataType, TimestampType)]
         since_epoch = "TIMESTAMP_NTZ '1970-01-01 00:00:00' + unix_micros({}) * INTERVAL '0.000001' SECOND"
         placed = placed.withColumns({name: F.expr(since_epoch.format(name)) for name in instants})
-    writer = (placed.orderBy(*key) if key else placed).write
+    writer = (placed.sortWithinPartitions(*key) if key else placed).write
     writer.jdbc(database.url, staging_table, mode="append", properties=WRITE_OPTIONS | dict(database.options))
     return rows.count()
 

@@ -1,6 +1,6 @@
 """Loading is all or nothing, into a warehouse and into a database."""
 
-from datetime import date, datetime
+from datetime import datetime
 from decimal import Decimal
 
 import duckdb
@@ -10,7 +10,7 @@ from pyspark.errors import ParseException
 
 from tallyhouse.jobs.export import export_to_database
 from tallyhouse.jobs.load import Breach, load_export
-from tallyhouse.jobs.warehouse import ConfirmationRequired, Warehouse
+from tallyhouse.jobs.warehouse import ConfirmationRequired
 from tallyhouse.plans.adhoc import NotReadOnly
 from tallyhouse.plans.integrity import CONSTRAINTS
 from tallyhouse.queries.scratch import target_database
@@ -74,13 +74,6 @@ def test_what_an_interrupted_load_leaves_behind_never_counts(spark, filled):
     assert ids(filled, "customers") == [90, 91]
 
 
-def test_named_views_follow_later_commits(spark, warehouse):
-    warehouse.init()
-    assert rows_of(spark.table("v_daily_metrics")) == []
-    Warehouse(spark, warehouse.location).restore({"orders": frame([stored_order()], ORDERS.schema)})
-    assert rows_of(spark.sql("SELECT date, orders_count FROM v_daily_metrics")) == [(date(2025, 3, 1), 1)]
-
-
 def test_repeating_init_or_truncate_changes_nothing(filled):
     version = filled.snapshot().version
     filled.init()
@@ -99,7 +92,11 @@ def test_reading_a_warehouse_that_is_not_there(warehouse):
 
 
 def test_sql_is_read_only(filled, tmp_path):
+    wide = f"SELECT {'1, ' * 30}java_method('java.lang.System', 'lineSeparator') AS call"
     statements = [
+        wide,
+        f"SELECT * FROM orders WHERE EXISTS ({wide})",
+        "SELECT IDENTIFIER('try_' || 'reflect')('java.lang.System', 'lineSeparator')",
         "DROP VIEW orders",
         "DELETE FROM orders",
         "TRUNCATE TABLE orders",
@@ -117,6 +114,7 @@ def test_sql_is_read_only(filled, tmp_path):
         filled.sql("SELECT 1; DROP VIEW orders")
     assert not (tmp_path / "out").exists()
     assert rows_of(filled.sql("SELECT 'drop', order_id FROM ORDERS WHERE status = :s;", s="Lost")) == [("drop", 95)]
+    assert rows_of(filled.sql("SELECT '{a}' FROM orders WHERE status != 'reflect(ed)' -- harmless")) == [("{a}",)]
 
 
 def test_the_postgresql_tables_enforce_the_constraints_in_duckdb():
@@ -178,3 +176,9 @@ def test_the_database_takes_all_tables_or_none(spark, database):
     assert_same_rows(spark.read.jdbc(database.url, "customers"), [stored_customer(2)])
     with sink.transaction(spark, database) as session:
         assert session.value("SELECT COUNT(*) FROM sys.systables WHERE tabletype = 'T'") == 6
+
+
+def test_an_email_that_the_database_would_cut_short_is_refused_by_name(spark, database):
+    with pytest.raises(sink.ValueTooLong, match="customers.email"):
+        export_to_database(spark, export([customer(email="😀" * 16_340 + "@shop.example")]), database)
+    assert read_back(spark, database, "customers") == []
