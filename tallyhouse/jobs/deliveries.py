@@ -8,8 +8,9 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,7 +35,7 @@ DAY = "delivery_date"
 # A backlog is worked off this many days at a time. Each day takes one bit of a 64-bit mask.
 DAYS_PER_PASS = 31
 
-_LOADED = "loaded_deliveries"
+_LOADED, _LOADED_FILES = "loaded_deliveries", "loaded_delivery_files"
 _STORED_BIT = 1
 
 
@@ -42,6 +43,7 @@ _STORED_BIT = 1
 class Delivery:
     """What became of one day: `loaded`, or refused as `unreadable`, `violation` or `conflict`.
 
+    A loaded day is `changed` if its files are no longer those that were loaded; the difference is not stored.
     `rows_offered` is by table and empty for an unreadable day. `rows_stored` is by entity, after this day. `causes`
     tell whoever has to mend a refused day where to look.
     """
@@ -52,18 +54,26 @@ class Delivery:
     causes: Sequence[str] = ()
 
 
+class _Sent(NamedTuple):
+    """What came for one day: its entities, and the number of its files with a fingerprint of their paths."""
+
+    entities: list[str]
+    files: list[int]
+
+
 def load_deliveries(files: DataFrame, warehouse: Warehouse, options: Options = DEFAULTS) -> dict[date, Delivery]:
     """Append every sound day of `files` to the warehouse, oldest first, going on after days that are refused.
 
     Loaded days are recorded in the same commit as their rows, so another run skips them and reports what it recorded.
     Refused days are tried again, since their files may have been mended.
     """
-    entities_sent = dict(known_files(files).groupBy(DAY).agg(F.collect_set("entity")).collect())
-    recorded = warehouse.snapshot().marks.get(_LOADED, {})
-    deliveries = {day: Delivery(**recorded[str(day)]) for day in entities_sent if str(day) in recorded}
-    pending = sorted(entities_sent.keys() - deliveries.keys())
+    sent, marks = _sent_by_day(files), warehouse.snapshot().marks
+    if undated := sent.pop(None, None):
+        log.warning("%d files are in no date folder and are not loaded", undated.files[0])
+    deliveries = {day: _as_recorded(marks, day, sent[day]) for day in sent if str(day) in marks.get(_LOADED, {})}
+    pending = sorted(sent.keys() - deliveries.keys())
     for start in range(0, len(pending), DAYS_PER_PASS):
-        days = {day: entities_sent[day] for day in pending[start : start + DAYS_PER_PASS]}
+        days = {day: sent[day] for day in pending[start : start + DAYS_PER_PASS]}
         with warehouse.change() as change:
             deliveries |= _load_days(change, files, days, options)
     return dict(sorted(deliveries.items()))
@@ -82,15 +92,30 @@ def delivery_ledger(spark: SparkSession, deliveries: dict[date, Delivery]) -> Da
     return summary_frame(spark, lines, f"{DAY} date, entity string, outcome string, {counts}")
 
 
-def _load_days(
-    change: Change, files: DataFrame, entities_sent: dict[date, list[str]], options: Options
-) -> dict[date, Delivery]:
-    """Stage the days of `entities_sent` together, then decide on them in order."""
-    files = files.where(F.col(DAY).isin(*map(time_literal, entities_sent)))
+def _sent_by_day(files: DataFrame) -> dict[date | None, _Sent]:
+    # Only the path from the date folder on counts, so that the landing folder may move.
+    path = F.regexp_replace("file_path", r".*/(?=\d{4}-\d\d-\d\d/)", "")
+    fingerprint = F.array(F.count("*"), F.bit_xor(F.xxhash64(path)))
+    days = known_files(files).groupBy(DAY).agg(F.collect_set("entity"), fingerprint)
+    return {day: _Sent(*sent) for day, *sent in days.collect()}
+
+
+def _as_recorded(marks: dict, day: date, sent: _Sent) -> Delivery:
+    delivery, loaded = Delivery(**marks[_LOADED][str(day)]), marks.get(_LOADED_FILES, {}).get(str(day), sent.files)
+    if loaded == sent.files:
+        return delivery
+    cause = f"its {sent.files[0]} files are not the {loaded[0]} that were loaded"
+    log.warning("The delivery of %s has changed: %s", day, cause)
+    return replace(delivery, outcome="changed", causes=[cause])
+
+
+def _load_days(change: Change, files: DataFrame, sent: dict[date, _Sent], options: Options) -> dict[date, Delivery]:
+    """Stage the days of `sent` together, then decide on them in order."""
+    files = files.where(F.col(DAY).isin(*map(time_literal, sent)))
     staging = Staging(change, options, scope=[DAY])
     for entity in ENTITIES:
         staging.validate(entity, landed_records(files, entity).withColumnRenamed("file_path", SOURCE_FILE))
-    bits = {day: _STORED_BIT << place for place, day in enumerate(entities_sent, start=1)}
+    bits = {day: _STORED_BIT << place for place, day in enumerate(sent, start=1)}
     tally, findings, overlaps, rows_stored, _ = in_parallel(
         staging.spark,
         [
@@ -103,7 +128,7 @@ def _load_days(
     )
 
     deliveries, loaded = {}, _STORED_BIT
-    for day, entities in entities_sent.items():
+    for day, (entities, fingerprint) in sent.items():
         report = LoadReport.from_tally(line for line in tally if line[DAY] == day)
         unsent = [f"{entity.name}: no file" for entity in ENTITIES if entity.name not in entities]
         causes = {
@@ -122,6 +147,7 @@ def _load_days(
             deliveries[day] = Delivery("loaded", report.rows_offered, rows_stored)
             staging.admit(day)
             change.marks.setdefault(_LOADED, {})[str(day)] = asdict(deliveries[day])
+            change.marks.setdefault(_LOADED_FILES, {})[str(day)] = fingerprint
     if loaded != _STORED_BIT:
         staging.commit()
     return deliveries

@@ -53,6 +53,13 @@ def test_days_are_judged_in_order_and_a_restart_loads_none_twice(warehouse, monk
     assert_same_rows(warehouse.sql(sources), [("3/orders.jsonl",), ("1/order_items.csv",)])
 
 
+def test_files_that_land_after_their_day_was_loaded_or_without_a_date_are_reported(warehouse, caplog):
+    first = [*delivery(1, [customer("1")]), ("stray/customers.csv", None, "customers", "")]
+    assert outcomes(first, warehouse) == [("loaded", 1)] and "1 files are in no date folder" in caplog.text
+    second_branch = [(f"south/{path}", *rest) for path, *rest in delivery(1, [customer("2")])]
+    assert outcomes(first + second_branch, warehouse) == [("changed", 1, "its 6 files are not the 3 that were loaded")]
+
+
 def test_sample_deliveries_against_loading_them_one_by_one(spark, tmp_path):
     files = rows_of(run_duckdb(data_folder("sf0.01"), "FROM landing_files"))
     keys_sql = f"""
