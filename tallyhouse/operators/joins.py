@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.sizing import is_small
 
+# The most ranges that `near_keys` puts into one filter.
+MAX_KEY_RANGES = 32
+
 
 def lookup(facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join `facts` to a `dimension` that has at most one row per key.
@@ -40,6 +43,20 @@ def _splittable_join(facts: DataFrame, dimension: DataFrame, on: list[str], how:
     return left.join(right, [*on, "_digest"], how).drop("_digest")
 
 
+def near_keys(rows: DataFrame, keys: DataFrame, name: str) -> DataFrame:
+    """Narrow `rows` to a few ranges of a whole-number column that hold all `keys`.
+
+    The ranges reach the scan, so of a table that is stored in this order, little else is read.
+    """
+    keys = keys.select(name).where(F.col(name).isNotNull())
+    low, high = keys.agg(F.min(name), F.max(name)).first()
+    if low is None:
+        return rows.limit(0)
+    width_bits = ((high - low) // (MAX_KEY_RANGES - 1)).bit_length()
+    ranges = keys.groupBy(F.shiftright(name, width_bits)).agg(F.min(name), F.max(name)).collect()
+    return rows.where(" OR ".join(f"{name} >= {first} AND {name} <= {last}" for _, first, last in ranges))
+
+
 def distinct_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows.select(*key).distinct()
 

@@ -40,7 +40,7 @@ def stream_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_close_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's figures, final after three days of grace, with the number of messages that came too late."""
-    return closing.day_ledger(_catch_up(closing.close_days, *_orders_and_customers(spark, data_dir)))
+    return closing.day_ledger(closing.close_days(*_orders_and_customers(spark, data_dir), empty_store(spark)))
 
 
 def stream_earliest_signup(spark: SparkSession, data_dir: str) -> DataFrame:

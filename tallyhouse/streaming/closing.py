@@ -3,22 +3,23 @@
 The stream's clock is the newest `sent_at` it has seen. A day closes when the clock passes the day's end by the grace
 period. An order is frozen when the first day that it was ever booked on closes, and counts by its newest version up to
 then. Usable messages for a closed day or a frozen order go to a table of late rows, so none is lost.
+
+Batches only fill an inbox, and the clock moves once the stream has caught up. So messages that were waiting together
+never make each other late, however the backlog is cut into batches.
 """
 
 from __future__ import annotations
 
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.numbers import or_zero
 from tallyhouse.functions.times import to_micros, utc_date, utc_midnight
 from tallyhouse.operators.dedup import drop_repeats
 from tallyhouse.operators.frames import cached, stack
-from tallyhouse.operators.joins import flag_matching, lookup
+from tallyhouse.operators.joins import flag_matching, lookup, near_keys
 from tallyhouse.plans.changes import ENVELOPE, judge_order_messages, latest
 from tallyhouse.plans.validation import DEFAULTS, Options
 from tallyhouse.plans.views import daily_figures
@@ -27,6 +28,7 @@ from tallyhouse.sources.folders import spooled
 from tallyhouse.sources.store import Change, Snapshot, TableStore
 from tallyhouse.streaming.sink import Lookup, as_of_now, start_stream
 
+INBOX = "received_messages"
 CLOSED_DAYS = "closed_days"
 CLOSED_ORDERS = "closed_orders"
 OPEN_ORDERS = "open_orders"
@@ -35,33 +37,42 @@ UNUSABLE_MESSAGES = "unusable_messages"
 
 GRACE = timedelta(days=3)
 
-# The mark that holds the clock. Like the `closes` and `freezes` columns, it is in microseconds since 1970.
-_CLOCK = "closing_clock"
+# The marks for the clock and for where it moves next. Like `closes` and `freezes`, they are microseconds since 1970.
+_CLOCK, _NEWEST = "closing_clock", "newest_received"
 
 
 def close_days(
-    feed: DataFrame,
-    customers: Lookup,
-    store: TableStore,
-    grace: timedelta = GRACE,
-    options: Options = DEFAULTS,
-    every: str | None = None,
-) -> StreamingQuery:
-    apply = partial(_close_batch, customers=customers, grace=grace, options=options)
-    return start_stream(drop_repeats(feed, "message_id"), store, "close_days", apply, every)
-
-
-def _close_batch(batch: DataFrame, change: Change, customers: Lookup, grace: timedelta, options: Options) -> None:
-    newest = batch.agg(F.unix_micros(F.max("sent_at"))).first()[0]
-    if newest is not None:
-        change.marks[_CLOCK] = max(newest, change.marks.get(_CLOCK, newest))
-
-    messages = judge_order_messages(batch, as_of_now(customers), options)
+    feed: DataFrame, customers: Lookup, store: TableStore, grace: timedelta = GRACE, options: Options = DEFAULTS
+) -> Snapshot:
+    """Take in all messages that are waiting in the stream `feed`, then close the days that are due.
+
+    Run this as often as days should be looked at; it resumes where it stopped.
+    """
+
+    def receive(batch: DataFrame, change: Change) -> None:
+        if (newest := batch.agg(F.unix_micros(F.max("sent_at"))).first()[0]) is not None:
+            change.marks[_NEWEST] = max(newest, change.marks.get(_NEWEST, newest))
+        messages = judge_order_messages(batch, as_of_now(customers), options)
+        with cached(messages.rows):
+            change.append_all({INBOX: messages.clean(*ENVELOPE), UNUSABLE_MESSAGES: messages.rejected(*ENVELOPE)})
+
+    start_stream(drop_repeats(feed, "message_id"), store, "close_days", receive).awaitTermination()
+    with store.change() as change:
+        if INBOX in change.base and change.tables[INBOX].folders:
+            _book_inbox(change, grace)
+            change.commit()
+    return store.snapshot()
+
+
+def _book_inbox(change: Change, grace: timedelta) -> None:
+    if moments := [change.marks[mark] for mark in (_CLOCK, _NEWEST) if mark in change.marks]:
+        change.marks[_CLOCK] = max(moments)
     closes = F.unix_micros(utc_midnight(utc_date("order_ts") + 1)) + to_micros(grace)
-    usable = messages.clean(*ENVELOPE).withColumns({"closes": closes, "freezes": closes})
-    with cached(messages.rows), spooled(_flag_late(usable, change.base)) as flagged:
+    usable = change.base[INBOX].withColumns({"closes": closes, "freezes": closes})
+    with spooled(_flag_late(usable, change.base)) as flagged:
         booked = latest(flagged.where("NOT late"), "order_id").select(*usable.columns)
         is_closed = F.col("closes") <= F.lit(change.marks.get(_CLOCK))
+        change.clear(INBOX)
         change.clear(OPEN_ORDERS)
         change.append_all(
             {
@@ -69,7 +80,6 @@ def _close_batch(batch: DataFrame, change: Change, customers: Lookup, grace: tim
                 CLOSED_ORDERS: booked.where(is_closed).select(*ORDERS.columns),
                 CLOSED_DAYS: daily_figures(booked.where(is_closed)),
                 LATE_MESSAGES: flagged.where("late").select(*ORDERS.columns, *ENVELOPE, "closes"),
-                UNUSABLE_MESSAGES: messages.rejected(*ENVELOPE),
             }
         )
 
@@ -77,10 +87,10 @@ def _close_batch(batch: DataFrame, change: Change, customers: Lookup, grace: tim
 def _flag_late(arrived: DataFrame, books: Snapshot) -> DataFrame:
     """The arrived versions and the open orders, each with its order's `freezes` time and whether it is `late`.
 
-    A version is judged by when it was sent, or by the clock before this batch if that is further on.
+    A version is judged by when it was sent, or by the clock of the previous run if that is further on.
     """
     if _CLOCK in books.marks:
-        arrived = flag_matching(arrived, books[CLOSED_ORDERS], ORDERS.key, "counted")
+        arrived = flag_matching(arrived, near_keys(books[CLOSED_ORDERS], arrived, "order_id"), ORDERS.key, "counted")
         arrived = arrived.withColumn("seen", F.greatest(F.unix_micros("sent_at"), F.lit(books.marks[_CLOCK])))
         versions = arrived.unionByName(_seen_when_sent(books[OPEN_ORDERS]))
     else:

@@ -11,17 +11,17 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyhouse.functions.times import micros_between, to_micros
 from tallyhouse.operators.dedup import drop_repeats
 from tallyhouse.operators.frames import cached, stack
-from tallyhouse.operators.joins import lookup, orphans
+from tallyhouse.operators.joins import flag_matching, lookup, orphans
 from tallyhouse.plans.validation import DEFAULTS, Options, screen_customers
 from tallyhouse.schemas import REASON
 from tallyhouse.sources.store import Change, Snapshot, TableStore
-from tallyhouse.streaming.sink import KeyedTable, Lookup, as_of_now, start_stream
+from tallyhouse.streaming.sink import KeyedTable, Lookup, as_of_now, batch_mark, start_stream
 
 EARLIEST_SIGNUPS = KeyedTable("earliest_signups", ["email"])
 HOURLY_REJECTS = KeyedTable("hourly_rejects", ["hour_start"])
 ALERT_LOG = "reject_alerts"
-FIRST_HEARD = KeyedTable("customers_first_heard", ["customer_id"])
-HELD_ORDERS = KeyedTable("held_orders", ["message_id"])
+FIRST_HEARD = KeyedTable("customers_first_heard", ["customer_id"], found_by="customer_id")
+HELD_ORDERS = KeyedTable("held_orders", ["message_id"], found_by="customer_id")
 
 
 def track_earliest_signups(
@@ -55,7 +55,10 @@ def track_earliest_signups(
 
 
 def watch_rejects(feed: DataFrame, store: TableStore, percent: int = 5, every: str | None = None) -> StreamingQuery:
-    """Keep each UTC hour's share of rejected messages, and log an hour whenever it changes and is above `percent`."""
+    """Keep each UTC hour's share of rejected messages, with an alert while it is above `percent`.
+
+    Every change to an hour that has an alert, or had one until then, is logged with the number of its `batch`.
+    """
     verdicts = screen_customers(feed).rows.select("message_id", "sent_at", REASON)
     hours = (
         drop_repeats(verdicts, "message_id")
@@ -72,7 +75,10 @@ def watch_rejects(feed: DataFrame, store: TableStore, percent: int = 5, every: s
 
     def record(changed_hours: DataFrame, change: Change) -> None:
         HOURLY_REJECTS.upsert(change, changed_hours)
-        change.append(ALERT_LOG, changed_hours.where("alert"))
+        before = HOURLY_REJECTS.read(change.base) if HOURLY_REJECTS.name in change.base else changed_hours.limit(0)
+        news = flag_matching(changed_hours, before.where("alert"), ["hour_start"], "had").where("alert OR had")
+        batch = F.lit(change.marks[batch_mark("watch_rejects")]).cast("bigint")
+        change.append(ALERT_LOG, news.drop("had").withColumn("batch", batch))
 
     return start_stream(hours, store, "watch_rejects", record, every, "update")
 

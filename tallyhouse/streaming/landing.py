@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from contextlib import ExitStack
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,9 +12,9 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyhouse.operators.frames import cached, union_all
 from tallyhouse.operators.joins import orphans
 from tallyhouse.schemas import ENTITIES, MALFORMED, Entity
-from tallyhouse.sources.landing import known_files, landed_records
+from tallyhouse.sources.landing import empty_landing_files, known_files, landed_records, stream_landing_folder
 from tallyhouse.sources.store import Change, TableStore
-from tallyhouse.streaming.sink import start_stream
+from tallyhouse.streaming.sink import Lookup, as_of_now, start_stream
 
 LEDGER = "file_ledger"
 
@@ -22,12 +23,25 @@ def staging_table(entity: Entity) -> str:
     return f"staged_{entity.name}"
 
 
-def stage_files(files: DataFrame, store: TableStore, every: str | None = None) -> StreamingQuery:
+def stage_files(
+    files: DataFrame, store: TableStore, every: str | None = None, unseen: Lookup | None = None
+) -> StreamingQuery:
     """Append each new file's records, as text, to its entity's staging table, and note the file in the ledger.
 
     A file with any malformed record stages nothing. A path that is in the ledger already is not read again.
+    `unseen` has files that the stream does not show; each batch takes the new ones along.
     """
-    return start_stream(known_files(files), store, "stage_files", _stage_batch, every)
+
+    def stage(batch: DataFrame, change: Change) -> None:
+        _stage_batch(batch if unseen is None else batch.unionByName(known_files(as_of_now(unseen))), change)
+
+    return start_stream(known_files(files), store, "stage_files", stage, every)
+
+
+def stage_folder(folder: str, store: TableStore, every: str | None = None) -> StreamingQuery:
+    """`stage_files` for a landing folder, files of zero bytes included. Files must appear there whole."""
+    empty_files = partial(empty_landing_files, store.spark, folder)
+    return stage_files(stream_landing_folder(store.spark, folder), store, every, empty_files)
 
 
 def _stage_batch(files: DataFrame, change: Change) -> None:

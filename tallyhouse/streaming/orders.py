@@ -25,7 +25,7 @@ from tallyhouse.streaming.sink import KeyedTable, Lookup, as_of_now, start_strea
 
 CLEAN_MESSAGES = "clean_order_messages"
 REJECTED_MESSAGES = "rejected_order_messages"
-CURRENT_ORDERS = KeyedTable("current_orders", ORDERS.key)
+CURRENT_ORDERS = KeyedTable("current_orders", ORDERS.key, found_by="order_id")
 DAILY_FIGURES = "daily_figures"
 
 
@@ -61,7 +61,7 @@ def track_orders(
         versions = usable.withColumn("version_count", F.lit(1))
         known = versions.limit(0)
         if CURRENT_ORDERS.name in change.base:
-            known = CURRENT_ORDERS.read(change.base, batch.select(*ORDERS.key))
+            known = CURRENT_ORDERS.read(change.base, batch)
         with spooled(_fold_versions(versions.unionByName(known))) as current:
             steps = [partial(CURRENT_ORDERS.upsert, change, current), partial(_move_figures, change, current, known)]
             in_parallel(store.spark, steps)

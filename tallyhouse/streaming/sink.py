@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.operators.dedup import first_per_key
-from tallyhouse.operators.joins import matching
+from tallyhouse.operators.joins import matching, near_keys
 from tallyhouse.session import set_if_unset
 from tallyhouse.sources.folders import spooled
 from tallyhouse.sources.store import Change, Snapshot, TableStore
@@ -51,7 +51,7 @@ def start_stream(
     The stream runs at the interval `every` (such as `1 minute`), or else stops once it has caught up. Its checkpoint
     lies in the store, so starting it again under the same name resumes it.
     """
-    mark, checkpoint = f"last_batch_of_{name}", f"streams/{name}"
+    mark, checkpoint = batch_mark(name), f"streams/{name}"
     if mark in store.snapshot().marks and not store.folder.exists(checkpoint):
         raise FileNotFoundError(f"The checkpoint of {name} is gone. Rebuild its tables in a new location.")
 
@@ -63,8 +63,8 @@ def start_stream(
             if number < last:
                 raise RuntimeError(f"The checkpoint of {name} is at batch {number}, but its tables hold batch {last}.")
             if number > last:
-                apply(written, change)
                 change.marks[mark] = number
+                apply(written, change)
                 change.commit()
         store.compact()
 
@@ -74,6 +74,11 @@ def start_stream(
         return writer.foreachBatch(on_batch).start()
 
 
+def batch_mark(name: str) -> str:
+    """The mark that holds the number of a stream's latest batch, also while that batch is being applied."""
+    return f"last_batch_of_{name}"
+
+
 def as_of_now(table: Lookup) -> DataFrame:
     return table() if callable(table) else table
 
@@ -93,27 +98,35 @@ class KeyedTable:
     """A table with one current row per key, updated without rewriting it for every batch.
 
     New rows are appended with their commit's number, and readers take each key's newest. Superseded rows are dropped
-    when the table has doubled, so every row is rewritten only a few times on average.
+    when the table has doubled, so every row is rewritten only a few times on average. Rows are stored in the order of
+    the id that batches find them by, so that a batch reads only the ranges that it touches.
     """
 
     name: str
     key: Sequence[str]
+    found_by: str | None = None
 
-    def read(self, snapshot: Snapshot, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those that match a row of `keys`, whose columns must be ones that never change."""
-        return self._newest(snapshot[self.name], keys).drop(_COMMIT)
+    def read(self, snapshot: Snapshot, batch: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those whose `found_by` id, which must never change, occurs in `batch`."""
+        rows = snapshot[self.name]
+        if batch is not None:
+            rows = matching(near_keys(rows, batch, self.found_by), batch, [self.found_by])
+        return self._newest(rows).drop(_COMMIT)
 
     def upsert(self, change: Change, rows: DataFrame) -> None:
         """Make `rows`, which hold each key once, the current ones."""
         rows = rows.withColumn(_COMMIT, F.lit(change.base.version + 1).cast("bigint"))
         size = change.marks.setdefault(f"size_of_{self.name}", {"compacted": 0, "appended": 0})
         if self.name not in change.base:
-            size.update(compacted=change.append(self.name, rows).count())
+            size.update(compacted=change.append(self.name, self._in_order(rows)).count())
         elif size["appended"] > size["compacted"]:
             merged = self._newest(change.base[self.name].unionByName(rows))
-            size.update(compacted=change.replace(self.name, merged).count(), appended=0)
+            size.update(compacted=change.replace(self.name, self._in_order(merged)).count(), appended=0)
         else:
-            size["appended"] += change.append(self.name, rows).count()
+            size["appended"] += change.append(self.name, self._in_order(rows)).count()
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        return first_per_key(rows, self.key, [F.desc(_COMMIT)])
 
-    def _newest(self, rows: DataFrame, keys: DataFrame | None = None) -> DataFrame:
-        return first_per_key(rows if keys is None else matching(rows, keys, keys.columns), self.key, [F.desc(_COMMIT)])
+    def _in_order(self, rows: DataFrame) -> DataFrame:
+        return rows.orderBy(self.found_by, *self.key) if self.found_by else rows

@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallyhouse.schemas import CUSTOMERS, ORDERS
-from tallyhouse.sources.landing import stream_landing_folder
+from tallyhouse.session import overridden
 from tallyhouse.sources.store import TableStore
 from tallyhouse.sources.tables import INPUT_SCHEMAS, read_table, stream_parquet, stream_table, table_path
 from tallyhouse.streaming import closing, customers, landing, orders
@@ -20,13 +20,14 @@ from tests.support import (
     frame,
     order,
     rows_of,
-    settings,
+    rows_scanned,
     stored_customer,
     write_parquet,
     write_tables,
 )
 
 BATCHES = 3
+ROWS_PER_PARQUET_PAGE = 20_000
 
 
 class CrashingStore(TableStore):
@@ -44,7 +45,7 @@ class CrashingStore(TableStore):
 
 @pytest.fixture(autouse=True)
 def few_state_partitions(spark):
-    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+    with overridden(spark, {"spark.sql.shuffle.partitions": "2"}):
         yield
 
 
@@ -93,7 +94,44 @@ def test_reject_alerts(run_in_batches, awkward_folder):
     tables = run_in_batches(customers.watch_rejects, "customer_feed")
     hours = customers.HOURLY_REJECTS.read(tables)
     assert_matches_sql(hours, "stream_reject_alerts", awkward_folder)
-    assert set() < set(rows_of(hours.where("alert"))) <= set(rows_of(tables[customers.ALERT_LOG]))
+    assert set() < set(rows_of(hours.where("alert"))) <= set(rows_of(tables[customers.ALERT_LOG].drop("batch")))
+
+
+def test_the_alert_log_tells_when_an_alert_ends(spark, store, tmp_path):
+    (tmp_path / "feed").mkdir()
+    for batch, emails in enumerate([["broken"], ["a@shop.example"] * 19, ["a@shop.example"]]):
+        rows = [(100 * batch + n, at("2025-03-01"), *customer(1, email)) for n, email in enumerate(emails)]
+        write_parquet(tmp_path / "feed" / f"{batch}.parquet", rows, CUSTOMERS.feed_schema)
+        feed = stream_parquet(spark, str(tmp_path / "feed"), CUSTOMERS.feed_schema)
+        customers.watch_rejects(feed, store).awaitTermination()
+    log = store.snapshot()[customers.ALERT_LOG].select("batch", "message_count", "alert")
+    assert_same_rows(log, [(0, 1, True), (1, 20, False)])
+
+
+def test_what_a_small_batch_reads_does_not_grow_with_the_stored_rows(spark, tmp_path):
+    scanned = []
+    for size in (200_000, 1_000_000):
+        with TableStore(spark, str(tmp_path / str(size))).change() as change:
+            orders.CURRENT_ORDERS.upsert(change, spark.range(size).selectExpr(f"id * 7 % {size} AS order_id"))
+            known = orders.CURRENT_ORDERS.read(change.commit(), frame([(5,), (size - 5,), (None,)], "order_id bigint"))
+        assert known.count() == 2
+        scanned.append(rows_scanned(known))
+    assert max(scanned) <= 2 * ROWS_PER_PARQUET_PAGE
+
+
+def test_a_backlog_closes_the_same_days_in_one_batch_and_in_many(spark, awkward_folder, tmp_path):
+    (tmp_path / "feed").mkdir()
+    messages = pq.read_table(table_path(awkward_folder, "order_feed"))
+    for part in range(BATCHES):
+        pq.write_table(messages[part::BATCHES], tmp_path / "feed" / f"{part}.parquet")
+    ledgers = []
+    for files in (BATCHES, 1):
+        feed = spark.readStream.schema(ORDERS.feed_schema).load(f"{tmp_path}/feed", maxFilesPerTrigger=files)
+        store = TableStore(spark, str(tmp_path / f"books {files}"))
+        books = closing.close_days(feed, read_table(spark, awkward_folder, "stored_customers"), store)
+        assert books.version == BATCHES // files + 1
+        ledgers.append(sorted(rows_of(closing.day_ledger(books))))
+    assert ledgers[0] == ledgers[1] and any(orders_count for _, _, orders_count, *_ in ledgers[0])
 
 
 def test_awaiting_customers(run_in_batches, awkward_folder):
@@ -151,7 +189,7 @@ def test_a_day_is_published_once_and_later_messages_are_diverted(spark, store, t
         ]
         write_parquet(feed / f"{rows[0][0]}.parquet", rows * 2, ORDERS.feed_schema)
         stream = stream_parquet(spark, str(feed), ORDERS.feed_schema)
-        closing.close_days(stream, known, store, grace=timedelta(days=1)).awaitTermination()
+        closing.close_days(stream, known, store, grace=timedelta(days=1))
         return sorted((day.day, *figures) for day, *figures in rows_of(closing.day_ledger(store.snapshot())))
 
     first = [(1, "1T10:00", 10, 1, "1"), (2, "2T23:59", 10, 1, "2"), (3, "1T11:00", 11, 1, "4"), (4, "1", 12, 1, "x")]
@@ -174,7 +212,7 @@ def test_landed_files_are_staged_once_despite_crashes(spark, store, tmp_path):
         path.write_text(text)
 
     def run(target):
-        landing.stage_files(stream_landing_folder(spark, str(tmp_path / "landing")), target).awaitTermination()
+        landing.stage_folder(str(tmp_path / "landing"), target).awaitTermination()
 
     land("2025-01-01/north/customers.csv", "customer_id\n1\n1\n")
     land("2025-01-01/north/notes.txt", "not a delivery")
@@ -184,7 +222,6 @@ def test_landed_files_are_staged_once_despite_crashes(spark, store, tmp_path):
     # The second record is made up with a surplus field.
     land("2025-01-02/north/customers.csv", "customer_id\n2\n3,4\n")
     land("2025-01-02/north/orders.jsonl", "\n")
-    # Spark hides a file of zero bytes from a stream, so this one gets no line in the ledger.
     land("2025-01-02/north/order_items.csv", "")
     run(store)
 
@@ -192,4 +229,5 @@ def test_landed_files_are_staged_once_despite_crashes(spark, store, tmp_path):
     assert_same_rows(tables["staged_customers"].select("customer_id"), [("1",), ("1",)])
     first, second = date(2025, 1, 1), date(2025, 1, 2)
     ledger = [(first, "customers", 2, 0, 2), (second, "customers", 2, 1, 0), (second, "orders", 0, 0, 0)]
+    ledger.append((second, "order_items", 0, 0, 0))
     assert_same_rows(tables[landing.LEDGER].drop("file_path"), ledger)
