@@ -44,8 +44,8 @@ def test_pages_come_back_exactly(spark, tmp_path, as_if_large):
         kind = ("revisit", first, None) if page_id is not None and page_id > first else ("response", None, payload)
         expected.append((page_id, len(payload), digest(payload), *kind))
     records = read_records(read_index(spark, f"{tmp_path}/by record"))
-    sizes = "payload_bytes", "payload_digest"
-    assert_same_rows(records.select(page_id_of("record_id"), *sizes, "record_type", page_id_of("refers_to"), "payload"), expected)
+    facts = "payload_bytes", "payload_digest", "record_type"
+    assert_same_rows(records.select(page_id_of("record_id"), *facts, page_id_of("refers_to"), "payload"), expected)
 
 
 def test_small_payloads_need_not_be_revisited(spark, tmp_path):
