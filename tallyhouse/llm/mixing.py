@@ -98,7 +98,7 @@ def take_copies(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """
 
     def identity(rows: DataFrame, size: Column) -> Column:
-        return F.struct(rows["doc_id"].alias("id"), rows["source"].alias("source"), size.alias("size")).alias("doc")
+        return F.to_json(F.struct(rows["doc_id"].alias("id"), rows["source"].alias("of"), size.alias("n"))).alias("doc")
 
     copies = plan.where("copies > 0").groupBy(identity(plan, plan["size"])).agg(F.sum("copies").alias("copies"))
     rows = docs.select(identity(docs, word_count(docs["text"])), F.struct(docs["*"]).alias("row"))
