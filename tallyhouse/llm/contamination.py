@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import Ragged, ranges, slices
 from tallyhouse.llm.shingles import shingle_sets
-from tallyhouse.llm.storage import save_result
+from tallyhouse.llm.storage import save_result, use_small_batches
 from tallyhouse.operators.frames import union_all
 
 MATCHES_TYPE = "array<struct<item_id: long, item_shingles: long, shared_shingles: long>>"
@@ -69,6 +69,7 @@ def find_contamination(docs: DataFrame, items: DataFrame, search: ContainmentSea
     holds nothing and is in nothing. Null ids are passed on. A repeated document is reported each time, and a repeated
     item once. Other columns are ignored, and if either table is empty, so is the result.
     """
+    use_small_batches(docs.sparkSession)
     found = [docs.select("doc_id", F.inline(matches)) for matches in _matches_by_block(items, search)]
     if len(found) > 1:
         found = [save_result(block, "contamination") for block in found]

@@ -135,7 +135,9 @@ def _search_shards(texts: DataFrame, distinct: DataFrame, window: int, sharding:
     budget = sharding.memory_bytes
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return ShardSearch(batches, window, Disk(spill, budget)).repeated_spans()
+        yield from ShardSearch(batches, window, Disk(spill, budget)).repeated_spans()
+        # The worker outlives the task, and would keep the queues' memory through later stages.
+        pa.default_memory_pool().release_unused()
 
     def filled(content: Column) -> Column:
         def fill(segment: Column) -> Column:

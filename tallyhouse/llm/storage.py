@@ -9,7 +9,7 @@ from uuid import uuid4
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.session import overridden
+from tallyhouse.session import overridden, set_if_unset
 from tallyhouse.sources.folders import scratch_folder, scratch_path, write_and_read
 
 Save = Callable[[DataFrame, str], DataFrame]
@@ -21,6 +21,11 @@ WRITE_SETTINGS = {
 }
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Unless the session says otherwise, hand texts to Python a few megabytes at a time. Both sides hold copies."""
+    set_if_unset(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"})
+
+
 def save_result(rows: DataFrame, label: str) -> DataFrame:
     """Compute `rows` into a table under `spark.checkpoint.dir` that lasts until the application ends."""
     return _save(rows, scratch_path(rows.sparkSession, label))
@@ -34,6 +39,7 @@ def workspace(spark: SparkSession) -> Iterator[Save]:
 
 
 def _save(rows: DataFrame, path: str) -> DataFrame:
+    use_small_batches(rows.sparkSession)
     with overridden(rows.sparkSession, WRITE_SETTINGS):
         return write_and_read(rows, path)
 
