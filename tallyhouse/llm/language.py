@@ -12,6 +12,9 @@ import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.expressions import json_literal
+from tallyhouse.llm.storage import use_small_batches
+
 UNDETERMINED = "und"
 
 # A text is encoded in pieces of this size. In a longer piece, its own start would outweigh the dictionary.
@@ -43,18 +46,20 @@ class LanguageModel:
         """
         rows = labelled.where(F.col("lang").isNotNull() & _has_letter("text"))
         rows = rows.select("lang", F.xxhash64("text").alias("draw"), "text")
-        place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-        chosen = rows.select("lang", "draw").distinct().withColumn("place", place).where(F.col("place") <= sample_docs)
-        # One row beyond the bound is enough to show that there are too many labels.
-        chosen = F.broadcast(chosen.limit(sample_docs * max_languages + 1))
-        excerpts = rows.join(chosen, ["lang", "draw"], "left_semi")
-        excerpts = excerpts.select("lang", "draw", F.substring("text", 1, EXCERPT_CHARS)).distinct()
+        counts = rows.groupBy("lang").agg(F.approx_count_distinct("draw")).take(max_languages + 1)
+        if len(counts) > max_languages:
+            raise ValueError(f"The labels name more than {max_languages} languages.")
+
+        # Only draws low enough to stand a chance are ranked, so a dominant language does not pile up in one task.
+        chances = json_literal({lang: 2 * sample_docs / count for lang, count in counts}, "map<string, double>")
+        drawn = rows.where(F.col("draw") / 2.0**64 + 0.5 <= chances[F.col("lang")])
+        excerpts = drawn.withColumn("text", F.substring("text", 1, EXCERPT_CHARS)).distinct()
+        place = F.row_number().over(Window.partitionBy("lang").orderBy("draw")).alias("place")
+        chosen = excerpts.select("lang", place, "text").where(F.col("place") <= sample_docs)
 
         samples = defaultdict(list)
-        for lang, _, excerpt in sorted(excerpts.collect()):
+        for lang, _, excerpt in sorted(chosen.collect()):
             samples[lang].append(excerpt)
-        if len(samples) > max_languages:
-            raise ValueError(f"The labels name more than {max_languages} languages.")
         return cls({lang: _wording(" ".join(texts))[:dictionary_bytes] for lang, texts in samples.items()})
 
     def guess(self, text: Column, min_margin: float = 0.02) -> Column:
@@ -90,11 +95,13 @@ def identify_languages(docs: DataFrame, model: LanguageModel, min_margin: float
 
     Only `text` bears on a guess, so null ids, repeated rows and other columns change nothing. No rows give no rows.
     """
+    use_small_batches(docs.sparkSession)
     return docs.select("doc_id", model.guess(docs["text"], min_margin).alias("guess")).select("doc_id", "guess.*")
 
 
 def drop_unidentified(docs: DataFrame, model: LanguageModel, min_margin: float = 0.02) -> DataFrame:
     """The rows whose language is not rejected, unchanged."""
+    use_small_batches(docs.sparkSession)
     return docs.where(~model.guess(docs["text"], min_margin)["rejected"])
 
 
