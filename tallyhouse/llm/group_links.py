@@ -52,8 +52,12 @@ def spanning_links(planned: DataFrame, evidence: Sequence[str], judge: Judge, sa
     first = save(first.withColumns({name: F.when(is_split, F.col(name)) for name in evidence}), "blocks")
 
     split = first.where(is_split & (F.col("block") == own_block)).withColumn("label", F.col("root")).drop("root")
-    second = _connect_tiles(_loose_against_blocks(split, save), judge)
-    return first.select("label", "root").union(second.select("label", "root")).where("label != root")
+    second = save(_links(_connect_tiles(_loose_against_blocks(split, save), judge)), "tiles")
+    return _links(first).union(second)
+
+
+def _links(connected: DataFrame) -> DataFrame:
+    return connected.select("label", "root").where("label != root")
 
 
 def _block_of(blocks: Column) -> Column:
