@@ -14,6 +14,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,13 +25,16 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.arrays import Ragged, offsets_of, ranges, runs, slices
 from tallyhouse.llm.shingles import extend, word_hashes
 from tallyhouse.llm.storage import save_result, workspace
-from tallyhouse.operators.frames import union_all
+from tallyhouse.operators.frames import stack
 from tallyhouse.operators.sizing import shuffle_partitions
 
-_PACKET_KEY = "n int, part int, block long"
+_PACKETS = "part long, block long, steps binary, counts binary"
+_TOTALS = "part long, block long, totals binary"
 
 
-def backoff_scores(docs: DataFrame, order: int = 3, factor: float = 0.4, block_words: int = 2**20) -> DataFrame:
+def backoff_scores(
+    docs: DataFrame, order: int = 3, factor: float = 0.4, block_words: int = 2**20, fan_in: int = 2**12
+) -> DataFrame:
     """For each row of `docs`: `doc_id`, `n_words`, `n_backoffs`, `log10_score` and `perplexity`.
 
     A word scores the relative frequency of the longest n-gram ending in it, of up to `order` words, times `factor` for
@@ -40,17 +44,20 @@ def backoff_scores(docs: DataFrame, order: int = 3, factor: float = 0.4, block_w
 
     A null or blank text has no words, a score of 0 and no perplexity. Texts of any length are scored whole. Each row
     is a document whatever its `doc_id`, so repeated rows predict each other. Other columns are ignored, and an empty
-    table gives no rows. `block_words` sizes the blocks and hash partitions, and does not change the result.
+    table gives no rows. `block_words` sizes the work of a task and `fan_in` bounds the packets that it takes; neither
+    changes the result.
     """
-    if order < 1 or not 0 < factor <= 1:
-        raise ValueError("order must be at least 1, and factor above 0 and at most 1.")
+    if order < 1 or fan_in < 2 or not 0 < factor <= 1:
+        raise ValueError("order must be at least 1, fan_in at least 2, and factor above 0 and at most 1.")
     with workspace(docs.sparkSession) as save:
         blocks = save(_blocks(docs, block_words), "blocks")
         corpus_words = blocks.agg(F.sum("words")).first()[0] or 0
-        parts = max(corpus_words // block_words, shuffle_partitions(docs))
+        full_blocks = math.ceil(corpus_words / block_words)
+        parts = min(max(full_blocks, shuffle_partitions(docs)), fan_in)
         # One length after the other, so that only one length's shuffle files are on disk at a time.
-        counts = union_all(save(_join_to_counts(_explode(blocks, n, parts)), "counts") for n in range(1, order + 1))
-        scores = _sum_per_document(blocks, counts, order, factor, corpus_words)
+        lengths = range(1, order + 1)
+        counts = {n: _join_to_counts(_explode(blocks, n, parts), parts, full_blocks, fan_in, save) for n in lengths}
+        scores = _sum_per_document(blocks, stack(counts, "n"), order, factor, corpus_words)
         mean = F.try_divide("log10_score", "n_words")
         return save_result(scores.withColumn("perplexity", F.pow(10, -mean)), "scores")
 
@@ -94,43 +101,79 @@ def _ngrams(block: dict, n: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _explode(blocks: DataFrame, n: int, parts: int) -> DataFrame:
-    """A packet per block and hash partition: the sorted hashes of its n-grams as differences, and their counts."""
-
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(len(batch))):
-            hashes, counts = np.unique(_ngrams(block, n)[1], return_counts=True)
-            part = ((hashes >> 32) * parts >> 32).astype(np.int32)
-            starts, lengths = runs(part)
-            cuts = [slice(start, start + length) for start, length in zip(starts, lengths)]
-            steps = np.diff(hashes, prepend=np.uint64(0))
-            steps[starts] = hashes[starts]
-            packets = {
-                "n": np.full(len(cuts), n, np.int32),
-                "part": part[starts],
-                "block": np.full(len(cuts), block["block"]),
-                "steps": pa.array([_pack(steps[cut]) for cut in cuts], pa.binary()),
-                "counts": pa.array([_pack(counts[cut]) for cut in cuts], pa.binary()),
-            }
-            yield pa.record_batch(packets)
-
-    return blocks.drop("doc_ids").mapInArrow(explode, f"{_PACKET_KEY}, steps binary, counts binary")
-
-
-def _join_to_counts(packets: DataFrame) -> DataFrame:
+            yield _packets(block["block"], *np.unique(_ngrams(block, n)[1], return_counts=True), parts)
+
+    return blocks.drop("doc_ids").mapInArrow(explode, _PACKETS)
+
+
+def _packets(block: int, hashes: np.ndarray, counts: np.ndarray, parts: int) -> pa.RecordBatch:
+    """A block's packet for each hash partition: its sorted hashes there as differences, and their counts."""
+    part = ((hashes >> 32) * parts >> 32).view(np.int64)
+    starts, lengths = runs(part)
+    cuts = [slice(start, start + length) for start, length in zip(starts, lengths)]
+    steps = np.diff(hashes, prepend=np.uint64(0))
+    steps[starts] = hashes[starts]
+    packed = [pa.array([_pack(column[cut]) for cut in cuts], pa.binary()) for column in (steps, counts)]
+    return pa.record_batch([part[starts], np.full(len(cuts), block), *packed], ["part", "block", "steps", "counts"])
+
+
+class _CountTable(NamedTuple):
+    """The summed counts of some packets' n-grams, and for each packet the rows of the table that it joins to."""
+
+    hashes: np.ndarray
+    counts: np.ndarray
+    rows: list[np.ndarray]
+
+    @classmethod
+    def of(cls, packets: pa.Table) -> _CountTable:
+        hashes = [np.cumsum(_unpack(steps)) for steps in packets["steps"].to_pylist()]
+        counts = np.concatenate([_unpack(counts) for counts in packets["counts"].to_pylist()])
+        table = pa.array(np.concatenate(hashes).view(np.uint64)).dictionary_encode()
+        rows = table.indices.to_numpy()
+        by_packet = np.split(rows, offsets_of(list(map(len, hashes)))[1:-1])
+        return cls(table.dictionary.to_numpy(), np.bincount(rows, counts).astype(np.int64), by_packet)
+
+    def joined_to(self, packets: pa.Table) -> pa.Table:
+        totals = pa.array([_pack(self.counts[rows]) for rows in self.rows])
+        return packets.select(["part", "block"]).append_column("totals", totals)
+
+
+def _join_to_counts(packets: DataFrame, parts: int, blocks: int, fan_in: int, save: Save) -> DataFrame:
     """Each packet's n-grams with their counts in the whole corpus, in the packet's own order and so without hashes.
 
     A hash partition of the count table is built and joined in the same task, which spares it a shuffle of its own.
+    Beyond `fan_in` blocks, more partitions would only make packets tiny. Teams of blocks then add up their counts
+    first, and each team asks for its totals as one block, in finer partitions.
     """
+    if blocks <= fan_in:
+        joined = packets.groupBy("part").applyInArrow(lambda own: _CountTable.of(own).joined_to(own), _TOTALS)
+        return save(joined, "totals")
+    teams = math.ceil(blocks / fan_in)
+    finer = min(teams, fan_in)
+
+    def ask(own: pa.Table) -> pa.Table:
+        hashes, counts, _ = _CountTable.of(own)
+        order = np.argsort(hashes)
+        return pa.table(_packets(own["team"][0].as_py(), hashes[order], counts[order], parts * finer))
+
+    def hand_down(own: pa.Table, answers: pa.Table) -> pa.Table:
+        table = _CountTable.of(own)
+        table.counts[np.argsort(table.hashes)] = _totals(answers, "finer_part")
+        return table.joined_to(own)
+
+    with workspace(packets.sparkSession) as save_briefly:
+        packets = save_briefly(packets.withColumn("team", F.pmod(F.xxhash64("block"), F.lit(teams))), "packets")
+        by_team = packets.groupBy("part", "team")
+        answers = _join_to_counts(by_team.applyInArrow(ask, _PACKETS), parts * finer, teams, fan_in, save_briefly)
+        answers = answers.selectExpr(f"part DIV {finer} AS part", "block AS team", "part AS finer_part", "totals")
+        return save(by_team.cogroup(answers.groupBy("part", "team")).applyInArrow(hand_down, _TOTALS), "totals")
 
-    def join(partition: pa.Table) -> pa.Table:
-        hashes = [np.cumsum(_unpack(steps)) for steps in partition["steps"].to_pylist()]
-        counts = np.concatenate([_unpack(counts) for counts in partition["counts"].to_pylist()])
-        table_rows = pa.array(np.concatenate(hashes)).dictionary_encode().indices.to_numpy()
-        count_table = np.bincount(table_rows, counts).astype(np.int64)
-        joined = np.split(count_table[table_rows], offsets_of(list(map(len, hashes)))[1:-1])
-        return partition.select(["n", "part", "block"]).append_column("totals", pa.array(map(_pack, joined)))
 
-    return packets.groupBy("n", "part").applyInArrow(join, f"{_PACKET_KEY}, totals binary")
+def _totals(packets: pa.Table, *order: str) -> np.ndarray:
+    in_order = packets.sort_by([(name, "ascending") for name in order])
+    return np.concatenate([np.zeros(0, np.int64), *map(_unpack, in_order["totals"].to_pylist())])
 
 
 def _sum_per_document(blocks: DataFrame, counts: DataFrame, order: int, factor: float, corpus_words: int) -> DataFrame:
@@ -138,8 +181,7 @@ def _sum_per_document(blocks: DataFrame, counts: DataFrame, order: int, factor:
         (block,) = documents.drop_columns("doc_ids").to_pylist()
         lengths = _unpack(block["lengths"])
         owners = np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)
-        packets = packets.sort_by([("n", "ascending"), ("part", "ascending")])
-        totals = np.concatenate([np.zeros(0, np.int64), *map(_unpack, packets["totals"].to_pylist())])
+        totals = _totals(packets, "n", "part")
 
         context_counts = np.maximum(corpus_words - lengths, 1)[owners]
         frequencies, backoffs = 1 / context_counts, np.zeros(len(owners), np.int16)

@@ -26,11 +26,13 @@ def test_a_case_worked_by_hand():
     assert blank == (3, 0, 0, 0.0, None)
 
 
-@pytest.mark.parametrize(("order", "block_words"), [(3, 2**20), (1, 2**20), (5, 3000)])
-def test_scores_equal_brute_force(order, block_words):
+@pytest.mark.parametrize(
+    ("order", "sizes"), [(3, {}), (1, {}), (5, {"block_words": 3000}), (2, {"block_words": 1000, "fan_in": 4})]
+)
+def test_scores_equal_brute_force(order, sizes):
     texts = [*ODD_TEXTS, "ha " * 9000, prose(0, 30_000, "ab"), *(prose(seed, seed * 5, "abc") for seed in range(40))]
     rows = [*enumerate(texts), (99, "said twice"), (99, "said twice"), (None, "ha ha said ha")]
-    assert_scores(backoff_scores(documents(rows), order, block_words=block_words), rows, order)
+    assert_scores(backoff_scores(documents(rows), order, **sizes), rows, order)
 
 
 def test_empty_table_and_tables_without_evidence():
