@@ -20,8 +20,12 @@ UNDETERMINED = "und"
 # A text is encoded in pieces of this size. In a longer piece, its own start would outweigh the dictionary.
 PIECE_BYTES = 2**12
 
-# A dictionary takes no more than this from one text, so that it holds many.
-EXCERPT_CHARS = 2**10
+# The encoder seeks no match in the last bytes of its input, and stores a piece as it is unless that saves several
+# bytes. Without this tail, which is cheap in every language, a short text would come out the same size in all.
+_TAIL = b" " + bytes(32)
+
+# From the zstandard format: the type code of compressed blocks and literals, and the width of the literals' two sizes.
+_COMPRESSED, _LITERAL_SIZE_BITS = 2, (10, 10, 14, 18)
 
 GUESS_TYPE = "lang_pred string, score double, margin double, rejected boolean"
 
@@ -37,12 +41,18 @@ class LanguageModel:
 
     @classmethod
     def fit(
-        cls, labelled: DataFrame, sample_docs: int = 512, dictionary_bytes: int = 2**17, max_languages: int = 256
+        cls,
+        labelled: DataFrame,
+        sample_docs: int = 512,
+        excerpt_chars: int = 2**10,
+        dictionary_bytes: int = 2**17,
+        max_languages: int = 256,
     ) -> LanguageModel:
         """Learn from the `text` and `lang` of at most `sample_docs` distinct texts per language, chosen by hash.
 
-        Each gives an excerpt of `EXCERPT_CHARS` characters, until the dictionary is full. Rows without a label or
-        without a letter teach nothing, and copies count once. More than `max_languages` labels are refused.
+        Each gives up to `excerpt_chars` characters from anywhere in it, until the dictionary is full, so that neither
+        one long text nor the headers of many can fill it. Rows without a label or without a letter teach nothing, and
+        copies count once. More than `max_languages` labels are refused.
         """
         rows = labelled.where(F.col("lang").isNotNull() & _has_letter("text"))
         rows = rows.select("lang", F.xxhash64("text").alias("draw"), "text")
@@ -53,7 +63,8 @@ class LanguageModel:
         # Only draws low enough to stand a chance are ranked, so a dominant language does not pile up in one task.
         chances = json_literal({lang: 2 * sample_docs / count for lang, count in counts}, "map<string, double>")
         drawn = rows.where(F.col("draw") / 2.0**64 + 0.5 <= chances[F.col("lang")])
-        excerpts = drawn.withColumn("text", F.substring("text", 1, EXCERPT_CHARS)).distinct()
+        start = F.pmod("draw", F.greatest(F.length("text") - excerpt_chars, F.lit(0)) + 1).cast("int") + 1
+        excerpts = drawn.withColumn("text", F.substring("text", start, excerpt_chars)).distinct()
         place = F.row_number().over(Window.partitionBy("lang").orderBy("draw")).alias("place")
         chosen = excerpts.select("lang", place, "text").where(F.col("place") <= sample_docs)
 
@@ -121,8 +132,23 @@ def _encoder(dictionary: bytes, level: int) -> zstandard.ZstdCompressor:
 
 
 def _size(encoder: zstandard.ZstdCompressor, content: bytes) -> int:
-    starts = range(0, len(content), PIECE_BYTES)
-    return sum(len(encoder.compress(content[start : start + PIECE_BYTES])) for start in starts)
+    pieces = (content[start : start + PIECE_BYTES] for start in range(0, len(content), PIECE_BYTES))
+    frames = (encoder.compress(b" " + piece + _TAIL) for piece in pieces)
+    return sum(len(frame) + _saved_on_literals(frame) for frame in frames)
+
+
+def _saved_on_literals(frame: bytes) -> int:
+    """The bytes that Huffman coding saved in a frame of one block, by its headers (RFC 8878, 3.1.1.2 and 3.1.1.3).
+
+    This saving comes from the text's own letters and is largest where a dictionary fits worst, so it must not count.
+    """
+    start = zstandard.frame_header_size(frame)
+    block_type, literals = frame[start] >> 1 & 3, int.from_bytes(frame[start + 3 : start + 8], "little")
+    if block_type != _COMPRESSED or literals & 3 != _COMPRESSED:
+        return 0
+    width = _LITERAL_SIZE_BITS[literals >> 2 & 3]
+    plain, packed = (literals >> 4) % 2**width, (literals >> 4 + width) % 2**width
+    return plain - packed
 
 
 def _smallest(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

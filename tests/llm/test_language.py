@@ -25,8 +25,8 @@ def test_held_out_accuracy_on_sample_documents(spark):
     rows = document_languages(spark, data_folder("sf0.01")).collect()
     hits = [row.lang_pred == truth[row.doc_id] for row in rows if row.held_out]
     assert len(rows) == len(truth) and 0.2 < len(hits) / len(rows) < 0.3
-    assert sum(hits) / len(hits) > 0.97
-    assert sum(row.rejected for row in rows) / len(rows) < 0.03
+    assert sum(hits) / len(hits) > 0.99
+    assert sum(row.rejected for row in rows) / len(rows) < 0.005
     assert all(0 <= row.score <= 1 for row in rows)
 
 
@@ -34,6 +34,17 @@ def test_the_whole_of_a_long_text_decides(model):
     assert guesses(model, [prose(50, 2000, LETTERS["aa"]) + prose(51, 40_000, LETTERS["zz"])]) == [("zz", 1.0, False)]
 
 
+def test_texts_of_a_few_words_are_told_apart(model):
+    texts = [" ".join(prose(3, 150, LETTERS[lang]).split()[70:72]) for lang in LETTERS]
+    assert [(lang, rejected) for lang, _, rejected in guesses(model, texts)] == [("aa", False), ("zz", False)]
+
+
+def test_dictionaries_are_not_filled_by_a_header_that_all_texts_share():
+    rows = [(seed, "header " * 200 + prose(seed, 2000, LETTERS["aa"]), "aa") for seed in range(20)]
+    words = LanguageModel.fit(documents(rows)).dictionaries["aa"].split()
+    assert words.count(b"header") < len(words) / 3
+
+
 def test_texts_without_letters_are_undetermined(model):
     assert guesses(model, [None, "", " 12 ?! 🙂"]) == [("und", 0.0, True)] * 3
 
