@@ -18,6 +18,7 @@ from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from copy import deepcopy
 from functools import partial
+from pathlib import PurePosixPath
 from typing import Any, NamedTuple
 from urllib.parse import unquote
 
@@ -94,11 +95,15 @@ class Snapshot(Mapping[str, DataFrame]):
 
     def folders_holding(self, name: str, keys: DataFrame) -> Sequence[str]:
         """The folders of a table that may hold one of the keys; all of them if in doubt."""
+        return self.folders_where(name, lambda rows: matching(rows, keys, keys.columns))
+
+    def folders_where(self, name: str, choose: Callable[[DataFrame], DataFrame]) -> Sequence[str]:
+        """The folders of a table that may hold a row which `choose` keeps; all of them if in doubt."""
         folders = self.tables[name].folders
         if len(folders) < 2:
             return folders
         home = F.regexp_replace("_metadata.file_path", "/part-[^/]*$", "").alias("home")
-        homes = matching(self[name].select(*keys.columns, home), keys, keys.columns).select("home").distinct()
+        homes = choose(self[name].select("*", home)).select("home").distinct()
         found = {unquote(row.home) for row in homes.collect()}
         return [folder for folder in folders if folder in found] if found.issubset(folders) else folders
 
@@ -257,9 +262,22 @@ class TableStore:
         return self.folder.publish_text(_manifest_name(snapshot.version), manifest)
 
     def unused_folders(self) -> list[str]:
-        """Folders of replaced tables and stopped or still running jobs, for an operator to look over and clear."""
-        used = {part for table in self.snapshot().tables.values() for path in table.folders for part in path.split("/")}
-        return [self.folder / f"data/{name}" for name in self.folder.names("data") if name not in used]
+        """Folders of replaced tables or periods and of stopped or running jobs, for an operator to check and clear."""
+        tables = self.snapshot().tables.values()
+        used = {PurePosixPath(path.removeprefix(self.folder / "")) for table in tables for path in table.folders}
+        partly_used = {parent for path in used for parent in path.parents}
+
+        def entries(folder: PurePosixPath) -> list[PurePosixPath]:
+            return [folder / name for name in self.folder.names(str(folder)) if name != "_SUCCESS"]
+
+        def unused(folder: PurePosixPath) -> Iterator[str]:
+            for entry in entries(folder):
+                if entry in partly_used:
+                    yield from unused(entry)
+                elif entry not in used and entries(entry):
+                    yield self.folder / str(entry)
+
+        return list(unused(PurePosixPath("data")))
 
     def _newest_version(self) -> int:
         """Versions have no gaps, so a few probes find the last one without listing a stream's many commits."""
