@@ -61,7 +61,7 @@ class Warehouse(TableStore):
         Every session that shares the catalog sees them, and a commit from any of those repoints them. Spark's
         built-in catalog lasts as long as the application; a metastore lasts beyond it.
         """
-        self._committed()
+        self.committed()
         folder = (self.folder / "catalog").replace("\\", "\\\\").replace("'", "\\'")
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION '{folder}'")
         self._point_names_at_tables()
@@ -72,7 +72,8 @@ class Warehouse(TableStore):
         tables = self.snapshot().tables
         define_views(self.spark, self.database, {name: table_query(tables[name]) for name in WAREHOUSE_SCHEMAS})
 
-    def _committed(self) -> Snapshot:
+    def committed(self) -> Snapshot:
+        """Like `snapshot`, but a location that holds no warehouse is refused instead of being taken as empty."""
         snapshot = self.snapshot()
         if not snapshot.version:
             raise FileNotFoundError(f"There is no warehouse at {self.location}; initialise or load it first.")
@@ -80,7 +81,7 @@ class Warehouse(TableStore):
 
     def tables(self) -> Tables:
         """The six tables, all from the newest committed state."""
-        snapshot = self._committed()
+        snapshot = self.committed()
         return {name: snapshot[name] for name in WAREHOUSE_SCHEMAS}
 
     def read(self, name: str) -> DataFrame:
