@@ -16,6 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.equal_rows import number_equal_rows
 from tallyhouse.llm.expressions import let, word_count
 from tallyhouse.llm.storage import Save, save_result, workspace
 from tallyhouse.operators.frames import union_all
@@ -66,8 +67,8 @@ def plan_mix(
     Every source comes within half a document of its target from `source_targets`. The same rows and `seed` give the
     same copies, however they are partitioned. A node of the tree holds about `fan_in` documents.
 
-    A document without words is not taken. Each row is a document whatever its `doc_id`, and repeated rows may get
-    different copies. An empty table gives no rows.
+    A document without words is not taken. Each row is a document whatever its `doc_id`, so repeated rows spread
+    over the tree like any others and may get different copies. An empty table gives no rows.
     """
     if fan_in < 2:
         raise ValueError("fan_in must be at least 2.")
@@ -75,12 +76,14 @@ def plan_mix(
         counts = sizes.groupBy(F.struct("source").alias("key")).agg(F.count("*").alias("nodes"))
         targets = source_targets(sizes, weights, budget, max_copies).withColumn("key", F.struct("source"))
         targets = save(targets.join(counts, "key"), "targets")
-        units = sizes.select("doc_id", "size", F.struct("source").alias("key")).join(targets, "key")
+        units = number_equal_rows(sizes.select("doc_id", "source", "size"), "twin")
+        units = units.select("doc_id", "twin", "size", F.struct("source").alias("key")).join(targets, "key")
 
         rate = F.when(F.col("size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
         units = units.select(
             F.struct("source", "source_size", "target", "nodes").alias("of"),
             "doc_id",
+            "twin",
             "size",
             F.floor(rate).alias("copies"),
             ((rate - F.floor(rate)) * F.col("size")).alias("mass"),
@@ -113,9 +116,9 @@ def _round_up_the_tree(units: DataFrame, largest: int, seed: int, fan_in: int, s
     decided, level = [], 0
     while fan_in**level < largest:
         level += 1
-        leaf = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "size"), F.col("of.nodes"))
-        coin = F.xxhash64(F.lit(seed), F.lit(level), "doc_id", "size") / 2.0**64 + 0.5
-        entrant = F.struct(leaf.alias("leaf"), coin.alias("coin"), "doc_id", "size", "copies", "mass")
+        leaf = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "twin", "size"), F.col("of.nodes"))
+        coin = F.xxhash64(F.lit(seed), F.lit(level), "doc_id", "twin", "size") / 2.0**64 + 0.5
+        entrant = F.struct(leaf.alias("leaf"), coin.alias("coin"), "doc_id", "twin", "size", "copies", "mass")
         nodes = units.groupBy("of", F.floor(leaf / fan_in**level).alias("node"))
         nodes = nodes.agg(F.sort_array(F.collect_list(entrant)).alias("entrants"))
         units = save(nodes.select("of", F.inline(_duels(F.col("entrants")))).drop("leaf", "coin"), "duels")

@@ -2,7 +2,9 @@ from collections import Counter, defaultdict
 from itertools import cycle
 
 import pytest
+from pyspark.sql import functions as F
 
+from tallyhouse.llm import mixing
 from tallyhouse.llm.mixing import cycling_weights, document_sizes, plan_mix, source_targets, take_copies
 from tallyhouse.llm.queries import source_mix, standard_mix
 from tests.llm.corpus import ODD_TEXTS, documents, plain_words, prose, sample_table
@@ -66,6 +68,17 @@ def test_a_deep_tree_keeps_the_total_and_each_chance_and_reruns_agree():
     assert chosen(sizes.repartition(5), 1) == first != chosen(sizes, 2)
 
 
+def test_a_flood_of_one_row_is_spread_over_the_tree(monkeypatch):
+    def small_duels(entrants, duels=mixing._duels):
+        return F.when(F.size(entrants) < 200, duels(entrants)).otherwise(F.raise_error("A node is crowded."))
+
+    monkeypatch.setattr(mixing, "_duels", small_duels)
+    sizes = frame([(None, "only", 10)] * 1500 + [(number, "only", 10) for number in range(500)], SIZES)
+    plan = plan_mix(sizes, frame([("only", 1.0)], WEIGHTS), budget=0.3).collect()
+    assert len(plan) == 2000 and sum(row.copies for row in plan) == 600
+    assert 400 < sum(row.copies for row in plan if row.doc_id is None) < 500
+
+
 def test_targets_worked_by_hand():
     sizes = frame([(1, "a", 10), (2, "b", 40), (3, "c", 150), (4, "unweighted", 0)], SIZES)
     weights = frame([("a", 5.0), ("b", 2.0), ("c", 1.0), ("absent", 9.0)], WEIGHTS)
