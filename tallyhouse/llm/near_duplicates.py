@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from tallyhouse.llm.arrays import Ragged, slices
+from tallyhouse.llm.equal_rows import distinct_texts
 from tallyhouse.llm.group_links import Judge, plan_blocks, spanning_links
 from tallyhouse.llm.odd_sketch import OddSketcher
 from tallyhouse.llm.shingles import shared_count, shingle_sets
@@ -50,7 +51,7 @@ def near_duplicate_groups(
 
         weight = F.least(F.greatest(F.col("n_bytes") / BLOCK_BYTES, F.lit(1 / block_docs)), F.lit(0.5))
         members = clusters.join(distinct, "doc_id").select("group", "doc_id", "sketch", weight.alias("weight"))
-        planned = plan_blocks(save(members, "candidates"), save).join(texts, "doc_id")
+        planned = plan_blocks(save(members, "candidates"), save).join(distinct_texts(texts, save), "doc_id")
         links = spanning_links(planned, ["sketch", "text"], _by_full_sets(sketcher, shingle_words), save)
 
         firsts = distinct.select("digest", F.col("doc_id").alias("first"))

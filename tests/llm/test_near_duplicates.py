@@ -4,6 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from tallyhouse.llm import near_duplicates as grouping
 from tallyhouse.llm.arrays import Ragged, whole_groups
 from tallyhouse.llm.group_links import plan_blocks, spanning_links
 from tallyhouse.llm.near_duplicates import near_duplicate_groups
@@ -50,6 +51,18 @@ def test_a_hot_group_is_split_and_gives_no_more_links_than_needed():
     assert_same_rows(connected_components(links, "label", "root"), [(number, 0) for number in range(1, 3000)])
 
 
+def test_a_flood_of_one_row_is_compared_once(monkeypatch):
+    def counted_links(planned, *arguments):
+        compared.append(planned.count())
+        return spanning_links(planned, *arguments)
+
+    compared = []
+    monkeypatch.setattr(grouping, "spanning_links", counted_links)
+    groups = near_duplicate_groups(documents([(1, edited(prose(1, 150), 1, 1)), *[(2, prose(1, 150))] * 900]))
+    assert_same_rows(groups.select("doc_id", "component_id"), [(1, 1), *[(2, 1)] * 900])
+    assert compared[-1] == 2
+
+
 def test_hashed_shingles_agree_with_plain_ones():
     texts = [*ODD_TEXTS, "a b c d", "a b c d e", "A b  c\nd e f"]
     texts += ["x" * 99, "x" * 98 + "y", "abcdefgh12345678", "12345678abcdefgh"]
