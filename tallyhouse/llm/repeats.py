@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import Ragged, columns
+from tallyhouse.llm.equal_rows import distinct_texts
 from tallyhouse.llm.expressions import let
 from tallyhouse.llm.segments import LONGEST_WINDOW, SHORTEST_WINDOW, ShardSearch, find_segments, merge_spans
 from tallyhouse.llm.spill import Disk
@@ -54,12 +55,13 @@ def with_repeats(docs: DataFrame, min_bytes: int = 200, sharding: Sharding = Sha
     """
     if not SHORTEST_WINDOW <= min_bytes <= LONGEST_WINDOW:
         raise ValueError(f"min_bytes must be between {SHORTEST_WINDOW} and {LONGEST_WINDOW}.")
-    texts = docs.select(_identity(docs).alias("doc"), F.col("text").cast("binary").alias("content"))
+    texts = _contents(docs)
     with workspace(docs.sparkSession) as save, scratch_folder(docs.sparkSession, "spill") as spill:
         places, distinct = _recurring_segments(texts, min_bytes, np.zeros(0, np.int64), save)
         if len(crowded := _crowded_anchors(distinct, sharding.segments_per_anchor)):
             places, distinct = _recurring_segments(texts, min_bytes, crowded, save)
-        covered = save(_search_shards(texts, distinct, min_bytes, sharding, spill.path), "covered")
+        sources = _contents(distinct_texts(docs, save))
+        covered = save(_search_shards(sources, distinct, min_bytes, sharding, spill.path), "covered")
         spans = save_result(_spans_by_document(places, covered), "repeats")
     repeats = F.coalesce(spans["repeats"], F.array().cast(SPANS_TYPE))
     others = docs.drop("repeats")
@@ -101,7 +103,11 @@ def outside_spans(text: Column | str, spans: Column | str, whole_characters: boo
 
 def _identity(docs: DataFrame) -> Column:
     """What tells documents apart even if ids are missing or repeat."""
-    return F.struct(docs["doc_id"].alias("id"), F.hash(docs["text"]).alias("check"))
+    return F.struct(docs["doc_id"].alias("id"), F.xxhash64(docs["text"]).alias("check"))
+
+
+def _contents(docs: DataFrame) -> DataFrame:
+    return docs.select(_identity(docs).alias("doc"), F.col("text").cast("binary").alias("content"))
 
 
 def _recurring_segments(texts: DataFrame, window: int, crowded: np.ndarray, save: Save) -> tuple[DataFrame, DataFrame]:
@@ -160,5 +166,5 @@ def _spans_by_document(places: DataFrame, covered: DataFrame) -> DataFrame:
         return pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(len(spans) + 1)).astype(np.int32), joined)
 
     span = F.expr("struct(start + begin AS start, start + end + reach AS end)")
-    found = places.join(covered, ["anchor", "digest"]).groupBy("doc").agg(F.collect_list(span).alias("spans"))
+    found = places.join(covered, ["anchor", "digest"]).groupBy("doc").agg(F.collect_set(span).alias("spans"))
     return found.select("doc", F.arrow_udf(merged, SPANS_TYPE)(F.sort_array("spans")).alias("repeats"))

@@ -2,6 +2,7 @@ import hashlib
 
 import pytest
 
+from tallyhouse.llm import repeats
 from tallyhouse.llm.queries import repeated_strings
 from tallyhouse.llm.repeats import Sharding, remove_repeats, with_repeats
 from tests.llm.corpus import ODD_TEXTS, documents, edited, outside, plain_repeats, prose, sample_table
@@ -52,6 +53,19 @@ def test_removal_keeps_other_columns_and_whole_characters():
     assert_same_rows(cleaned, [(doc_id, text, *rest[doc_id]) for doc_id, text in texts.items()])
 
 
+def test_a_flood_of_one_row_enters_the_shards_once(monkeypatch):
+    def counted_search(texts, *arguments, search=repeats._search_shards):
+        searched.append(texts.count())
+        return search(texts, *arguments)
+
+    searched = []
+    monkeypatch.setattr(repeats, "_search_shards", counted_search)
+    found = with_repeats(documents([(1, prose(41, 50)), *[(2, PASSAGE)] * 900]))
+    expected = [(1, (), ()), *[(2, (0,), (len(PASSAGE.encode()),))] * 900]
+    assert_same_rows(found.select("doc_id", "repeats.start", "repeats.end"), expected)
+    assert searched == [2]
+
+
 def test_empty_table():
     assert with_repeats(documents([])).isEmpty()
 
