@@ -79,6 +79,12 @@ def test_a_flood_of_one_row_is_spread_over_the_tree(monkeypatch):
     assert 400 < sum(row.copies for row in plan if row.doc_id is None) < 500
 
 
+def test_only_ascii_white_space_parts_words():
+    rows = [(code, f"a{chr(code)}b") for code in [*range(0x102), 0x2003, 0x2028, 0x3000, 0x10FFFF]]
+    sizes = document_sizes(documents(rows)).select("doc_id", "size")
+    assert_same_rows(sizes, [(code, len(plain_words(text))) for code, text in rows])
+
+
 def test_targets_worked_by_hand():
     sizes = frame([(1, "a", 10), (2, "b", 40), (3, "c", 150), (4, "unweighted", 0)], SIZES)
     weights = frame([("a", 5.0), ("b", 2.0), ("c", 1.0), ("absent", 9.0)], WEIGHTS)
