@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import math
 import re
+import string
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -23,8 +24,8 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.expressions import json_literal, let, words
 from tallyhouse.llm.licence_texts import NAMES, NOTICES, Template
 
-# Anything but ASCII punctuation, white space and control characters.
-LICENCE_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Letters, digits and all beyond ASCII. Java tests listed characters many times faster than a union of ranges.
+LICENCE_WORD = f"[{string.ascii_lowercase}{string.digits}\x80-\U0010ffff]+"
 
 # A template is indexed under the rarer half of its words, within these bounds.
 FEWEST_INDEX_WORDS, MOST_INDEX_WORDS = 2, 8

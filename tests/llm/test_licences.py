@@ -1,7 +1,7 @@
 import pytest
 
 from tallyhouse.llm.licence_texts import NAMES, NOTICES, Template
-from tallyhouse.llm.licences import LICENCE_WORD, LicenceIndex, scan_licences
+from tallyhouse.llm.licences import LicenceIndex, scan_licences
 from tallyhouse.llm.queries import document_licences
 from tests.llm.corpus import ODD_TEXTS, documents, plain_words, prose, sample_table
 from tests.support import assert_same_rows, rows_of
@@ -11,7 +11,7 @@ MIT_GRANT = NOTICES[0].text
 
 
 def plain_names(doc_id, text):
-    words = plain_words(text, LICENCE_WORD)
+    words = plain_words(text, r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
     starts = range(len(words))
     found = [(at, label) for at in starts for label, name in PHRASES.items() if words[at : at + len(name)] == name]
     places, labels = [at for at, _ in found], ",".join(sorted({label for _, label in found}))
@@ -33,6 +33,7 @@ def test_names_are_found_as_by_brute_force(spark, tmp_path):
         "submit license, MİT license, mit licensed, mit\u00a0license, general the public license",
         f"{prose(1, 50_000)} Apache License",
         "mit license " * 3000,
+        *(f"mit{chr(code)}license" for code in [*range(0x102), 0x2003, 0xFFFF, 0x10000, 0x10FFFF]),
     ]
     rows = [*sample_table("documents", "doc_id", "text"), *enumerate(texts, 1000), *[(None, "mit license")] * 2]
     documents(rows).write.parquet(f"{tmp_path}/documents.parquet")
