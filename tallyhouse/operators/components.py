@@ -1,7 +1,8 @@
-"""Connected components by alternating large-star and small-star steps.
+"""Connected components by alternating small-star and large-star steps.
 
 See Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The number of steps grows with the
-logarithm of a chain's length, and the number of edges never grows.
+logarithm of a chain's length, and the number of edges never grows. Here the small star also contracts whatever else
+a task happens to hold, and one summary of the nodes serves both the large star and the test for being done.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
-from tallyhouse.sources.folders import new_scratch_folder, spooled, write_and_read
+from tallyhouse.sources.folders import new_scratch_folder, write_and_read
 
 # How many Arrow batches of edges (10,000 rows each by default) a task contracts at a time.
 BATCHES_PER_CONTRACTION = 200
@@ -24,48 +25,54 @@ BATCHES_PER_CONTRACTION = 200
 def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     """For each `node` that is not the smallest of its component, that smallest node as `root`. Nodes are bigints."""
     links = edges.select(F.greatest(left, right).alias("node"), F.least(left, right).alias("root"))
-    home = new_scratch_folder(edges.sparkSession, "links")
-    links = write_and_read(_contract_within_tasks(links.where("node != root").distinct()), home.path)
-    while not _only_stars(links):
-        outdated, home = home, new_scratch_folder(edges.sparkSession, "links")
-        with spooled(_large_star(links)) as halfway:
-            links = write_and_read(_small_star(halfway), home.path)
-        outdated.discard()
-    return links
+    links, outdated = links.where("node != root"), None
+    while True:
+        home = new_scratch_folder(edges.sparkSession, "links")
+        links = write_and_read(_small_star(links), home / "links")
+        nodes = write_and_read(_linked_nodes(links), home / "nodes")
+        if outdated:
+            outdated.discard()
+        if nodes.where("NOT settled").isEmpty():
+            home.discard("links")
+            return nodes.select("node", F.col("lowest").alias("root"))
+        links, outdated = _large_star(links, nodes), home
 
 
-def _lowest_neighbours(links: DataFrame) -> DataFrame:
-    return links.groupBy("node").agg(F.min("root").alias("lowest"))
-
+def _small_star(links: DataFrame) -> DataFrame:
+    """Link every node, and all its lower neighbours, to the lowest of them or lower.
 
-def _large_star(links: DataFrame) -> DataFrame:
-    """Move the lower end of every link on to its own lowest neighbour."""
-    onward = lookup(links, _lowest_neighbours(links).withColumnRenamed("node", "root"), ["root"], "left")
-    return onward.select("node", F.coalesce("lowest", "root").alias("root")).distinct()
+    Contracting before the shuffle too leaves one link per node and chunk, so a hub does not flood one task.
+    """
+    by_node = _contract_within_tasks(links).repartition("node").sortWithinPartitions("node")
+    return _contract_within_tasks(by_node)
 
 
-def _small_star(links: DataFrame) -> DataFrame:
-    """Link every node, and all its lower neighbours, to the lowest of them."""
-    lowest = _lowest_neighbours(links)
-    neighbours = lookup(links, lowest, ["node"]).where("root != lowest").select("root", "lowest")
-    return lowest.union(neighbours).toDF("node", "root").distinct()
+def _linked_nodes(links: DataFrame) -> DataFrame:
+    """Each `node` that has a lower neighbour, with the `lowest`. It is `settled` if it has no other neighbour."""
+    ends = links.selectExpr("stack(2, node, root, root, node) AS (node, neighbour)")
+    lowest = F.min("neighbour")
+    nodes = ends.groupBy("node").agg(lowest.alias("lowest"), (F.max("neighbour") == lowest).alias("settled"))
+    return nodes.where("lowest < node")
 
 
-def _only_stars(links: DataFrame) -> bool:
-    """Whether every node that has a root takes part in that one link only."""
-    ends = links.selectExpr("stack(2, node, true, root, false) AS (member, has_root)")
-    members = ends.groupBy("member").agg(F.max("has_root").alias("has_root"), F.count("*").alias("links"))
-    return members.where("has_root AND links > 1").isEmpty()
+def _large_star(links: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Move the lower end of every link on to its own lowest neighbour."""
+    onward = lookup(links, nodes.select(F.col("node").alias("root"), "lowest"), ["root"], "left")
+    return onward.select("node", F.coalesce("lowest", "root").alias("root"))
 
 
 def _contract_within_tasks(links: DataFrame) -> DataFrame:
-    """Turn the links that a task happens to hold into stars, in bounded chunks. This saves shuffles, nothing more."""
+    """Turn the links that a task holds into stars, in bounded chunks.
+
+    The link of a chunk's highest node is carried into the next. So if links are sorted, all those of a node meet.
+    """
     chunk_size = BATCHES_PER_CONTRACTION
 
     def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        carried = []
         while chunk := list(islice(batches, chunk_size)):
-            table = pa.Table.from_batches(chunk)
-            nodes, ends = np.unique([table["node"].to_numpy(), table["root"].to_numpy()], return_inverse=True)
+            pairs = np.hstack([[batch["node"].to_numpy(), batch["root"].to_numpy()] for batch in carried + chunk])
+            nodes, ends = np.unique(pairs, return_inverse=True)
             upper, lower = ends.reshape(2, -1)
             roots = np.arange(len(nodes))
             while (roots[upper] != roots[lower]).any():
@@ -73,6 +80,9 @@ def _contract_within_tasks(links: DataFrame) -> DataFrame:
                 while (roots[roots] != roots).any():
                     roots = roots[roots]
             moved = nodes[roots] != nodes
-            yield pa.record_batch([nodes[moved], nodes[roots][moved]], names=["node", "root"])
+            stars = pa.record_batch([nodes[moved], nodes[roots][moved]], names=["node", "root"])
+            carried = [stars[-1:]]
+            yield stars[:-1]
+        yield from carried
 
     return links.mapInArrow(contract, "node bigint, root bigint")
