@@ -127,6 +127,18 @@ def test_components_of_a_shuffled_chain_a_hub_and_a_cycle(spark, monkeypatch, li
         assert_same_rows(components.connected_components(frame(edges * 2, "a bigint, b bigint"), "a", "b"), expected)
 
 
+def test_components_of_a_random_graph_that_no_task_holds_whole(spark, as_if_large):
+    draws, members = Random(3), {node: {node} for node in range(3000)}
+    edges = [tuple(draws.sample(range(3000), 2)) for _ in range(1800)]
+    for left, right in edges:
+        joined = members[left] | members[right]
+        members |= dict.fromkeys(joined, joined)
+    expected = [(node, min(group)) for node, group in members.items() if node != min(group)]
+    with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        scattered = frame(edges, "a bigint, b bigint").repartition(8)
+        assert_same_rows(components.connected_components(scattered, "a", "b"), expected)
+
+
 def one_edit_apart(left: str, right: str) -> bool:
     short, long = sorted((left, right), key=len)
     if len(short) == len(long):
