@@ -60,3 +60,8 @@ def test_stored_keys_are_found_in_one_shuffle(as_if_large):
 def test_appending_does_not_shuffle_the_lines(spark, as_if_large, wide_export):
     with shuffling_little(spark):
         assert_matches_sql(loads.load_append(spark, wide_export), "load_append", wide_export)
+
+
+def test_further_time_formats_do_not_shuffle_the_lines(spark, as_if_large, wide_export):
+    with shuffling_little(spark):
+        assert_matches_sql(loads.load_time_formats(spark, wide_export), "load_time_formats", wide_export)
