@@ -65,3 +65,9 @@ def test_appending_does_not_shuffle_the_lines(spark, as_if_large, wide_export):
 def test_further_time_formats_do_not_shuffle_the_lines(spark, as_if_large, wide_export):
     with shuffling_little(spark):
         assert_matches_sql(loads.load_time_formats(spark, wide_export), "load_time_formats", wide_export)
+
+
+def test_logged_runs_do_not_shuffle_the_lines(spark, as_if_large, wide_export):
+    with shuffling_little(spark):
+        totals = loads.run_history(spark, wide_export).where("step = 'total'").drop("step", "duration_ms")
+        assert_same_rows(totals, [(1, 402, 382, 20, True), (2, 402, 0, 0, False)])
