@@ -3,10 +3,11 @@
 import pytest
 
 from tallyhouse.operators.sizing import bounded_tasks, shuffle_partitions
+from tallyhouse.plans.intake import profile_columns
 from tallyhouse.plans.integrity import offending_keys
 from tallyhouse.schemas import CUSTOMERS, ORDERS
 from tallyhouse.session import overridden
-from tests.support import frame, largest_task_share, stored_customer, stored_order
+from tests.support import assert_same_rows, frame, largest_task_share, stored_customer, stored_order
 
 
 @pytest.fixture(autouse=True)
@@ -40,3 +41,13 @@ def test_the_keys_of_a_large_table_are_counted_by_several_tasks(spark):
     found = offending_keys(tables)
     assert found.count() == found.where("constraint_name = 'primary_key' AND violations = 1").count() == 5000
     assert largest_task_share(found) < 3 / 4
+
+
+def test_the_values_of_a_large_table_are_counted_by_several_tasks(spark):
+    rows = spark.range(0, 1_000_000, numPartitions=1).selectExpr("string(id % 999999) AS code")
+    tracker = spark.sparkContext.statusTracker()
+    earlier = set(tracker.getJobIdsForGroup())
+    assert_same_rows(profile_columns({"codes": rows}), [("codes", "code", 1_000_000, 0, 0, 0, 999_999, 6, "0", 2)])
+    stages = [max(tracker.getJobInfo(job).stageIds) for job in set(tracker.getJobIdsForGroup()) - earlier]
+    # One task of the counting stage only lists the column names.
+    assert max(tracker.getStageInfo(stage).numTasks for stage in stages) > 2
