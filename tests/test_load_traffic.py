@@ -1,6 +1,7 @@
 """A large load must not shuffle its records just to learn which of them have a parent."""
 
 from contextlib import contextmanager
+from datetime import date
 from functools import partial
 from random import Random
 
@@ -63,8 +64,14 @@ def test_appending_does_not_shuffle_the_lines(spark, as_if_large, wide_export):
 
 
 def test_further_time_formats_do_not_shuffle_the_lines(spark, as_if_large, wide_export):
+    expected = [
+        ("customers", "clean", date(2025, 1, 1), 1, 1),
+        ("orders", "clean", date(2025, 3, 1), 1, 1),
+        ("order_items", "clean", None, 380, 380),
+        ("order_items", "missing_order_fk", None, 20, 20),
+    ]
     with shuffling_little(spark):
-        assert_matches_sql(loads.load_time_formats(spark, wide_export), "load_time_formats", wide_export)
+        assert_same_rows(loads.load_time_formats(spark, wide_export), expected)
 
 
 def test_logged_runs_do_not_shuffle_the_lines(spark, as_if_large, wide_export):
